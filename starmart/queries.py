@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import analytics as A
+from starmart.plans import history as H
 from starmart.plans import landing_jobs as L
+from starmart.plans import quality as Qa
 from starmart.plans import reports as R
 from starmart.plans import star as S
 
@@ -120,3 +123,134 @@ def late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.landing_resends(landing(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def _wh(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def conform_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.conform_staged(staged(spark, data_dir))
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.check_primary_key(
+        staged(spark, data_dir), _wh(spark, data_dir, "wh_store"), _wh(spark, data_dir, "wh_supplier")
+    )
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.check_unique(_wh(spark, data_dir, "wh_store"), _wh(spark, data_dir, "wh_supplier"))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.check_foreign_keys(
+        staged(spark, data_dir), _wh(spark, data_dir, "wh_store"), _wh(spark, data_dir, "wh_supplier")
+    )
+
+
+def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.key_conflicts(staged(spark, data_dir))
+
+
+def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.duplicate_sales(staged(spark, data_dir))
+
+
+def staged_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.staged_dedup(staged(spark, data_dir))
+
+
+def staged_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.staged_profile(staged(spark, data_dir))
+
+
+def price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.price_mismatches(staged(spark, data_dir))
+
+
+def sale_outside_product_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.sale_outside_product_life(staged(spark, data_dir))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Qa.category_variants(staged(spark, data_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+def report_top10_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_seller"})
+    return A.report_top10_sellers(t["fact_sales"], t["dim_seller"])
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_product"})
+    return A.top_products_per_category(t["fact_sales"], t["dim_product"])
+
+
+def store_share_of_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_store"})
+    return A.store_share_of_country(t["fact_sales"], t["dim_store"])
+
+
+def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_date"})
+    return A.monthly_revenue_growth(t["fact_sales"], t["dim_date"])
+
+
+def revenue_rollup_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_date"})
+    return A.revenue_rollup_by_period(t["fact_sales"], t["dim_date"])
+
+
+def pet_match_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_customer", "dim_product"})
+    return A.pet_match_revenue(t["fact_sales"], t["dim_customer"], t["dim_product"])
+
+
+def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_store", "dim_date"})
+    return A.store_monthly_revenue(t["fact_sales"], t["dim_store"], t["dim_date"])
+
+
+def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_product"})
+    return A.returns_by_category(t["fact_sales"], t["dim_product"])
+
+
+def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_date"})
+    return A.sales_by_weekday(t["fact_sales"], t["dim_date"])
+
+
+def calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = staged(spark, data_dir)
+    return A.calendar_dates(st, S.dim_date(st))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.customer_rfm(staged(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.customer_cohorts(staged(spark, data_dir))
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.product_pairs(staged(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_product", "dim_customer", "dim_date"})
+    return A.revenue_reconciliation(t)
+
+
+def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.dim_customer_scd2(staged(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.product_price_history(staged(spark, data_dir))
