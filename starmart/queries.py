@@ -15,6 +15,7 @@ from starmart.plans import history as H
 from starmart.plans import landing_jobs as L
 from starmart.plans import quality as Qa
 from starmart.plans import reports as R
+from starmart.plans import sketches as Sk
 from starmart.plans import star as S
 
 
@@ -254,3 +255,24 @@ def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.product_price_history(staged(spark, data_dir))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_date"})
+    return Sk.approx_distinct_customers_by_month(t["fact_sales"], t["dim_date"])
+
+
+def approx_total_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_product"})
+    return Sk.approx_total_quantiles_by_category(t["fact_sales"], t["dim_product"])
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sk.heavy_hitter_products(_star_for(spark, data_dir, set())["fact_sales"])
+
+
+def sample_sales_by_category(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    t = _star_for(spark, data_dir, {"dim_product", "dim_store", "dim_supplier", "dim_date"})
+    return Sk.sample_sales_by_category(t["fact_sales"], t["dim_product"], seed=seed)
