@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
+from starmart.plans import customers as C
 from starmart.plans import history as H
 from starmart.plans import landing_jobs as L
 from starmart.plans import quality as Qa
@@ -276,3 +277,9 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_sales_by_category(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     t = _star_for(spark, data_dir, {"dim_product", "dim_store", "dim_supplier", "dim_date"})
     return Sk.sample_sales_by_category(t["fact_sales"], t["dim_product"], seed=seed)
+
+
+# ---------------------------------------------------------------- customers
+
+def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.customer_entity_resolution(staged(spark, data_dir))
