@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
+from starmart.plans import pipeline as P
+from starmart.plans import warehouse as W
 from starmart.plans import customers as C
 from starmart.plans import history as H
 from starmart.plans import landing_jobs as L
@@ -18,6 +20,8 @@ from starmart.plans import quality as Qa
 from starmart.plans import reports as R
 from starmart.plans import sketches as Sk
 from starmart.plans import star as S
+from starmart.session import default_warehouse
+from starmart.sinks import reports as RS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -283,3 +287,56 @@ def sample_sales_by_category(spark: SparkSession, data_dir: str, seed: int = 42)
 
 def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.customer_entity_resolution(staged(spark, data_dir))
+
+
+# ---------------------------------------------------------------- warehouse loads
+
+def dim_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.dim_store_upsert(staged(spark, data_dir), _wh(spark, data_dir, "wh_store"))
+
+
+def dim_supplier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.dim_supplier_upsert(staged(spark, data_dir), _wh(spark, data_dir, "wh_supplier"))
+
+
+def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.new_fact_rows(
+        staged(spark, data_dir), landing(spark, data_dir),
+        _wh(spark, data_dir, "wh_store"), _wh(spark, data_dir, "wh_supplier"),
+    )
+
+
+def publish_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _star_for(spark, data_dir, {"dim_product", "dim_customer", "dim_date", "dim_store",
+                                         "dim_supplier"})
+    reports = {name: R.build_report(name, tables) for name in R.REPORT_NAMES}
+    return RS.report_schema_table(spark, reports)
+
+
+# ---------------------------------------------------------------- pipelines
+
+def _warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A folder of the session's warehouse for one job over one input folder."""
+    return P.state_folder(default_warehouse(spark), f"{job}:{data_dir.rstrip('/')}")
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.build_star(staged(spark, data_dir), _warehouse_for(spark, data_dir, "star"))
+
+
+def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = P.build_star_frames(staged(spark, data_dir)).tables()
+    return P.build_reports(star, _warehouse_for(spark, data_dir, "reports"))
+
+
+def staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.staged_append(
+        staged(spark, data_dir), landing(spark, data_dir), _warehouse_for(spark, data_dir, "append")
+    )
+
+
+def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.csv_to_reports(
+        staged(spark, data_dir), landing(spark, data_dir),
+        _warehouse_for(spark, data_dir, "refresh"), _warehouse_for(spark, data_dir, "refresh-log"),
+    )
