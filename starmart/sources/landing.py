@@ -193,6 +193,81 @@ def accepted_records(typed: DataFrame, rejected: DataFrame | None = None) -> Dat
     return lookup(typed, bad, ["file_name"], how="left_anti").drop("reason")
 
 
+FILE_SPLIT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
+    ]
+)
+
+
+def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        records = [split_records(body or "")[1:] for body in pdf["body"]]
+        yield pd.DataFrame(
+            {"file_name": pdf["file_name"], "arrived_at": pdf["arrived_at"], "records": records},
+            columns=["file_name", "arrived_at", "records"],
+        )
+
+
+def split_files(landing: DataFrame) -> DataFrame:
+    """One row per file with its records (header skipped) as arrays of field text.
+
+    Keeping a file in one row lets the acceptance of the whole file be decided inside
+    that row, with no grouping, which also works on a stream.
+    """
+    return landing.select("file_name", "arrived_at", "body").mapInPandas(
+        _split_files, FILE_SPLIT_SCHEMA
+    )
+
+
+def _typed_record(fields: Column, index: Column) -> Column:
+    """One record's typed fields, its record number and its reason (null when valid)."""
+    spec = [("id_csv", T.IntegerType())] + STAGED_FIELDS
+    ok = F.size(fields) == LANDING_FIELD_COUNT
+    values, failures = [], []
+    for i, (name, dtype) in enumerate(spec):
+        raw = F.when(ok, fields[i])
+        value, reason = _typed(raw, dtype)
+        values.append(value.cast(dtype).alias(name))
+        if reason:
+            failures.append(F.when(raw.isNotNull() & value.isNull(), F.lit(reason)))
+    reason = F.when(~ok, F.lit("field_count")).otherwise(F.coalesce(*failures))
+    return F.struct((index + 1).cast("int").alias("record_no"), *values, reason.alias("reason"))
+
+
+def type_files(files: DataFrame) -> DataFrame:
+    """Per file: typed records, whether all parse, and the first bad record and reason."""
+    typed = files.select(
+        "file_name", "arrived_at",
+        F.transform("records", lambda r, i: _typed_record(r, i)).alias("typed"),
+    )
+    bad = F.filter("typed", lambda r: r["reason"].isNotNull())
+    return typed.select(
+        "file_name", "arrived_at", "typed",
+        (F.size(bad) == 0).alias("accepted"),
+        F.get(bad, 0).alias("first_bad"),
+    )
+
+
+def accepted_file_records(typed_files: DataFrame) -> DataFrame:
+    """Records of accepted files, one row each, with arrived_at (no reason column)."""
+    rows = typed_files.where("accepted").select(
+        "file_name", "arrived_at", F.explode("typed").alias("r")
+    )
+    fields = ["record_no", "id_csv"] + [n for n, _ in STAGED_FIELDS]
+    return rows.select("file_name", "arrived_at", *[F.col(f"r.{n}").alias(n) for n in fields])
+
+
+def rejected_file_rows(typed_files: DataFrame) -> DataFrame:
+    """Rejected files with their first bad record and its reason."""
+    return typed_files.where(~F.col("accepted")).select(
+        "file_name", "arrived_at", F.col("first_bad.record_no").alias("record_no"),
+        F.col("first_bad.reason").alias("reason"),
+    )
+
+
 # The splitter runs in Python workers; ship it by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
