@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import exact_mean, full_name
+from starmart.plans.star import STAR_TABLES_SQL
 
 # Report names in publishing order.
 REPORT_NAMES = [
@@ -208,3 +209,81 @@ REPORTS = {
 def build_report(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     spec = REPORTS[name]
     return spec.build(tables["fact_sales"], tables[spec.dimension])
+
+
+# Reference SQL (DuckDB) of the nine reports, each over the star tables of
+# `STAR_TABLES_SQL`. Means are rounded to 6 decimals as the reports round them.
+REPORT_TOP10_PRODUCTS_SQL = STAR_TABLES_SQL + """
+SELECT p.product_id, p.name AS product_name, p.category, p.brand,
+       CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       CAST(p.rating AS DOUBLE) AS avg_rating, p.reviews AS reviews_count
+FROM fact_sales f JOIN dim_product p USING (product_id)
+GROUP BY p.product_id, p.name, p.category, p.brand, p.rating, p.reviews
+ORDER BY total_units_sold DESC NULLS LAST, p.product_id LIMIT 10
+"""
+
+REPORT_REVENUE_BY_CATEGORY_SQL = STAR_TABLES_SQL + """
+SELECT p.category, CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       count(*) AS total_sales, round(avg(f.total_price), 6) AS avg_sale_price
+FROM fact_sales f JOIN dim_product p USING (product_id)
+GROUP BY p.category
+"""
+
+REPORT_TOP10_CUSTOMERS_SQL = STAR_TABLES_SQL + """
+SELECT c.customer_id, concat_ws(' ', c.first_name, c.last_name) AS full_name, c.email, c.country,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_spent, count(*) AS purchases_count,
+       round(avg(f.total_price), 6) AS avg_check
+FROM fact_sales f JOIN dim_customer c USING (customer_id)
+GROUP BY c.customer_id, c.first_name, c.last_name, c.email, c.country
+ORDER BY total_spent DESC NULLS LAST, c.customer_id LIMIT 10
+"""
+
+REPORT_CUSTOMERS_BY_COUNTRY_SQL = STAR_TABLES_SQL + """
+SELECT c.country, count(DISTINCT c.customer_id) AS customer_count,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue, round(avg(f.total_price), 6) AS avg_check
+FROM fact_sales f JOIN dim_customer c USING (customer_id)
+GROUP BY c.country
+"""
+
+REPORT_MONTHLY_TRENDS_SQL = STAR_TABLES_SQL + """
+SELECT d.year, d.month, d.month_name, count(*) AS total_orders,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units_sold
+FROM fact_sales f JOIN dim_date d USING (date_id)
+GROUP BY d.year, d.month, d.month_name
+"""
+
+REPORT_QUARTERLY_AVG_ORDER_SQL = STAR_TABLES_SQL + """
+SELECT d.year, d.quarter, round(avg(f.total_price), 6) AS avg_order_size,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue
+FROM fact_sales f JOIN dim_date d USING (date_id)
+GROUP BY d.year, d.quarter
+"""
+
+REPORT_TOP5_STORES_SQL = STAR_TABLES_SQL + """
+SELECT s.store_id, s.name AS store_name, s.city, s.country,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue, count(*) AS orders_count,
+       round(avg(f.total_price), 6) AS avg_check
+FROM fact_sales f JOIN dim_store s USING (store_id)
+GROUP BY s.store_id, s.name, s.city, s.country
+ORDER BY total_revenue DESC NULLS LAST, s.store_id LIMIT 5
+"""
+
+REPORT_TOP5_SUPPLIERS_SQL = STAR_TABLES_SQL + """
+SELECT s.supplier_id, s.name AS supplier_name, s.country,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       round(avg(f.unit_price), 6) AS avg_product_price
+FROM fact_sales f JOIN dim_supplier s USING (supplier_id)
+GROUP BY s.supplier_id, s.name, s.country
+ORDER BY total_revenue DESC NULLS LAST, s.supplier_id LIMIT 5
+"""
+
+REPORT_RATING_VS_SALES_SQL = STAR_TABLES_SQL + """
+SELECT CAST(round(p.rating, 0) AS DOUBLE) AS rating_bucket,
+       count(DISTINCT p.product_id) AS product_count,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       round(avg(f.total_price), 6) AS avg_revenue_per_sale
+FROM fact_sales f JOIN dim_product p USING (product_id)
+GROUP BY 1
+"""

@@ -231,3 +231,86 @@ def build_star_frames(staged: DataFrame, materialize_dims: bool = True) -> Star:
         customer, seller, product = materialize(customer), materialize(seller), materialize(product)
     fact = fact_sales(staged, store, supplier, date)
     return Star(customer, seller, product, store, supplier, date, fact)
+
+
+# Reference SQL (DuckDB, over a view named staged_sales) for the star tables. A prefix
+# of common table expressions: first rows per source id, the keyed dimensions and the
+# fact, with the same survivor rule, key order and rounding as the builders above.
+STAR_TABLES_SQL = """
+WITH
+first_customer AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_customer_id ORDER BY id) AS rn
+                 FROM staged_sales WHERE sale_customer_id IS NOT NULL) WHERE rn = 1),
+dim_customer AS (
+  SELECT sale_customer_id AS customer_id, customer_first_name AS first_name,
+         customer_last_name AS last_name, customer_age AS age, customer_email AS email,
+         customer_country AS country, customer_postal_code AS postal_code,
+         customer_pet_type AS pet_type, customer_pet_name AS pet_name,
+         customer_pet_breed AS pet_breed
+  FROM first_customer),
+first_seller AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_seller_id ORDER BY id) AS rn
+                 FROM staged_sales WHERE sale_seller_id IS NOT NULL) WHERE rn = 1),
+dim_seller AS (
+  SELECT sale_seller_id AS seller_id, seller_first_name AS first_name,
+         seller_last_name AS last_name, seller_email AS email, seller_country AS country,
+         seller_postal_code AS postal_code
+  FROM first_seller),
+first_product AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_product_id ORDER BY id) AS rn
+                 FROM staged_sales WHERE sale_product_id IS NOT NULL) WHERE rn = 1),
+dim_product AS (
+  SELECT sale_product_id AS product_id, product_name AS name, product_category AS category,
+         CAST(round(product_price, 2) AS DECIMAL(10,2)) AS price, product_quantity AS quantity,
+         CAST(round(product_weight, 2) AS DECIMAL(10,2)) AS weight, product_color AS color,
+         product_size AS size, product_brand AS brand, product_material AS material,
+         product_description AS description,
+         CAST(round(product_rating, 1) AS DECIMAL(3,1)) AS rating, product_reviews AS reviews,
+         product_release_date AS release_date, product_expiry_date AS expiry_date,
+         pet_category
+  FROM first_product),
+first_store AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store_name, store_city ORDER BY id) AS rn
+                 FROM staged_sales) WHERE rn = 1),
+dim_store AS (
+  SELECT CAST(row_number() OVER (ORDER BY store_name NULLS FIRST, store_city NULLS FIRST) AS BIGINT)
+           AS store_id,
+         store_name AS name, store_location AS location, store_city AS city,
+         store_state AS state, store_country AS country, store_phone AS phone,
+         store_email AS email
+  FROM first_store),
+first_supplier AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY supplier_name ORDER BY id) AS rn
+                 FROM staged_sales) WHERE rn = 1),
+dim_supplier AS (
+  SELECT CAST(row_number() OVER (ORDER BY supplier_name NULLS FIRST) AS BIGINT) AS supplier_id,
+         supplier_name AS name, supplier_contact AS contact, supplier_email AS email,
+         supplier_phone AS phone, supplier_address AS address, supplier_city AS city,
+         supplier_country AS country
+  FROM first_supplier),
+dim_date AS (
+  SELECT CAST(row_number() OVER (ORDER BY full_date NULLS FIRST) AS BIGINT) AS date_id,
+         full_date,
+         CAST(day(full_date) AS INTEGER) AS day, CAST(month(full_date) AS INTEGER) AS month,
+         CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+         monthname(full_date) AS month_name, CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week
+  FROM (SELECT DISTINCT sale_date AS full_date FROM staged_sales)),
+fact_sales AS (
+  SELECT s.id AS sale_id, s.sale_customer_id AS customer_id, s.sale_seller_id AS seller_id,
+         s.sale_product_id AS product_id, st.store_id, sp.supplier_id, d.date_id,
+         s.sale_quantity AS quantity,
+         CAST(round(s.sale_total_price, 2) AS DECIMAL(10,2)) AS total_price,
+         CAST(round(s.product_price, 2) AS DECIMAL(10,2)) AS unit_price
+  FROM staged_sales s
+  LEFT JOIN dim_store st ON s.store_name = st.name AND s.store_city = st.city
+  LEFT JOIN dim_supplier sp ON s.supplier_name = sp.name
+  LEFT JOIN dim_date d ON s.sale_date = d.full_date)
+"""
+
+DIM_CUSTOMER_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_customer"
+DIM_SELLER_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_seller"
+DIM_PRODUCT_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_product"
+DIM_STORE_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_store"
+DIM_SUPPLIER_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_supplier"
+DIM_DATE_SQL = STAR_TABLES_SQL + "SELECT * FROM dim_date"
+FACT_SALES_SQL = STAR_TABLES_SQL + "SELECT * FROM fact_sales"
