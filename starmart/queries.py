@@ -14,6 +14,7 @@ from starmart.plans import analytics as A
 from starmart.plans import pipeline as P
 from starmart.plans import warehouse as W
 from starmart.plans import customers as C
+from starmart.plans import demand as DM
 from starmart.plans import history as H
 from starmart.plans import landing_jobs as L
 from starmart.plans import quality as Qa
@@ -340,3 +341,11 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         staged(spark, data_dir), landing(spark, data_dir),
         _warehouse_for(spark, data_dir, "refresh"), _warehouse_for(spark, data_dir, "refresh-log"),
     )
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.customer_segments(staged(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DM.demand_forecast(staged(spark, data_dir))
