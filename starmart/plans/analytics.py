@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import calendar_attributes, day_name, exact_mean, full_name, money
 from starmart.plans.reports import per_key_totals, report_monthly_trends, rollup
+from starmart.plans.star import STAR_TABLES_SQL
 
 
 def _revenue() -> F.Column:
@@ -336,3 +337,115 @@ def revenue_reconciliation(tables: dict[str, DataFrame]) -> DataFrame:
             F.col("report_revenue").isNull() & F.col("covered_revenue").isNull(),
         ).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB) of the analytics over the star, each over the star tables of
+# `STAR_TABLES_SQL`, and over staged_sales directly for the customer views.
+TOP10_SELLERS_SQL = STAR_TABLES_SQL + """
+SELECT s.seller_id, concat_ws(' ', s.first_name, s.last_name) AS full_name, s.country,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue, count(*) AS sales,
+       CAST(sum(f.quantity) AS BIGINT) AS units
+FROM fact_sales f JOIN dim_seller s USING (seller_id)
+GROUP BY s.seller_id, s.first_name, s.last_name, s.country
+ORDER BY total_revenue DESC NULLS LAST, s.seller_id LIMIT 10
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = STAR_TABLES_SQL + """
+SELECT category, CAST(rnk AS INTEGER) AS rank, product_id, product_name, total_revenue FROM (
+  SELECT p.category, p.product_id, p.name AS product_name,
+         CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+         row_number() OVER (PARTITION BY p.category
+                            ORDER BY sum(f.total_price) DESC NULLS LAST, p.product_id) AS rnk
+  FROM fact_sales f JOIN dim_product p USING (product_id)
+  GROUP BY p.category, p.product_id, p.name)
+WHERE rnk <= 3
+"""
+
+STORE_SHARE_OF_COUNTRY_SQL = STAR_TABLES_SQL + """
+SELECT store_id, store_name, country, CAST(rev AS DOUBLE) AS total_revenue,
+       CAST(country_rev AS DOUBLE) AS country_revenue,
+       CASE WHEN country_rev = 0 THEN NULL ELSE CAST(rev AS DOUBLE) / CAST(country_rev AS DOUBLE) END AS share
+FROM (
+  SELECT s.store_id, s.name AS store_name, s.country, sum(f.total_price) AS rev,
+         sum(sum(f.total_price)) OVER (PARTITION BY s.country) AS country_rev
+  FROM fact_sales f JOIN dim_store s USING (store_id)
+  GROUP BY s.store_id, s.name, s.country)
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = STAR_TABLES_SQL + """,
+monthly AS (
+  SELECT d.year, d.month, sum(f.total_price) AS rev
+  FROM fact_sales f JOIN dim_date d USING (date_id) GROUP BY d.year, d.month)
+SELECT m.year, m.month, CAST(m.rev AS DOUBLE) AS total_revenue,
+       CAST(p.rev AS DOUBLE) AS previous_revenue,
+       CASE WHEN p.rev = 0 THEN NULL ELSE CAST((m.rev - p.rev) AS DOUBLE) / CAST(p.rev AS DOUBLE) END AS growth
+FROM monthly m LEFT JOIN monthly p
+  ON p.year * 12 + p.month = m.year * 12 + m.month - 1
+"""
+
+REVENUE_ROLLUP_BY_PERIOD_SQL = STAR_TABLES_SQL + """,
+dated AS (SELECT d.year, d.quarter, d.month, f.total_price FROM fact_sales f JOIN dim_date d USING (date_id))
+SELECT 'month' AS level, year, quarter, month, CAST(sum(total_price) AS DOUBLE) AS total_revenue, count(*) AS sales
+FROM dated GROUP BY year, quarter, month
+UNION ALL
+SELECT 'quarter', year, quarter, NULL, CAST(sum(total_price) AS DOUBLE), count(*) FROM dated GROUP BY year, quarter
+UNION ALL
+SELECT 'year', year, NULL, NULL, CAST(sum(total_price) AS DOUBLE), count(*) FROM dated GROUP BY year
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, CAST(sum(total_price) AS DOUBLE), count(*) FROM dated
+"""
+
+PET_MATCH_REVENUE_SQL = STAR_TABLES_SQL + """
+SELECT c.pet_type, p.pet_category, count(*) AS sales, CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       count(DISTINCT f.customer_id) AS customers
+FROM fact_sales f JOIN dim_customer c USING (customer_id) JOIN dim_product p USING (product_id)
+GROUP BY c.pet_type, p.pet_category
+"""
+
+STORE_MONTHLY_REVENUE_SQL = STAR_TABLES_SQL + """
+SELECT f.store_id, d.year, d.month, CAST(sum(f.total_price) AS DOUBLE) AS total_revenue,
+       count(*) AS sales, CAST(sum(f.quantity) AS BIGINT) AS units
+FROM fact_sales f JOIN dim_store s USING (store_id) JOIN dim_date d USING (date_id)
+GROUP BY f.store_id, d.year, d.month
+"""
+
+RETURNS_BY_CATEGORY_SQL = STAR_TABLES_SQL + """
+SELECT p.category, count(*) FILTER (WHERE f.quantity < 0) AS return_lines,
+       CAST(-sum(f.quantity) FILTER (WHERE f.quantity < 0) AS BIGINT) AS units_returned,
+       CAST(-sum(f.total_price) FILTER (WHERE f.quantity < 0) AS DOUBLE) AS refunded,
+       CAST(count(*) FILTER (WHERE f.quantity < 0) AS DOUBLE) / count(*) AS return_rate
+FROM fact_sales f JOIN dim_product p USING (product_id)
+GROUP BY p.category
+HAVING count(*) FILTER (WHERE f.quantity < 0) > 0
+"""
+
+SALES_BY_WEEKDAY_SQL = STAR_TABLES_SQL + """
+SELECT d.day_of_week, dayname(d.full_date) AS day_name, count(*) AS sales,
+       CAST(sum(f.total_price) AS DOUBLE) AS total_revenue, round(avg(f.total_price), 6) AS avg_sale
+FROM fact_sales f JOIN dim_date d USING (date_id)
+GROUP BY d.day_of_week, dayname(d.full_date)
+"""
+
+CUSTOMER_RFM_SQL = """
+WITH rows AS (SELECT * FROM staged_sales WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL)
+SELECT sale_customer_id AS customer_id, max(sale_date) AS last_purchase,
+       CAST(datediff('day', max(sale_date), (SELECT max(sale_date) FROM rows)) AS INTEGER) AS recency_days,
+       count(*) AS frequency,
+       CAST(sum(CAST(round(sale_total_price, 2) AS DECIMAL(10,2))) AS DOUBLE) AS monetary
+FROM rows GROUP BY sale_customer_id
+"""
+
+CUSTOMER_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT sale_customer_id AS customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month
+  FROM staged_sales WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY cohort_month)
+SELECT f.cohort_month,
+       CAST((year(a.month) * 12 + month(a.month)) - (year(f.cohort_month) * 12 + month(f.cohort_month)) AS INTEGER)
+         AS months_since,
+       count(*) AS active_customers, s.cohort_size,
+       CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM active a JOIN first f USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY f.cohort_month, months_since, s.cohort_size
+"""
