@@ -284,3 +284,100 @@ def category_variants(staged: DataFrame) -> DataFrame:
         spellings.groupBy("normalized").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select("normalized")
     )
     return spellings.join(multi, "normalized").select("normalized", "spelling", "rows")
+
+
+# Reference SQL (DuckDB) of the checks, over views named like the input tables.
+_ALL_BUT_ID = ", ".join(STAGED_COLUMNS)
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'staged_sales.id' AS key_name, CAST(id AS VARCHAR) AS key_value, count(*) AS occurrences
+FROM staged_sales GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'wh_store.store_id', CAST(store_id AS VARCHAR), count(*)
+FROM wh_store GROUP BY store_id HAVING store_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'wh_supplier.supplier_id', CAST(supplier_id AS VARCHAR), count(*)
+FROM wh_supplier GROUP BY supplier_id HAVING supplier_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'staged_sales.sale_customer_id', NULL, count(*) FROM staged_sales
+WHERE sale_customer_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'staged_sales.sale_seller_id', NULL, count(*) FROM staged_sales
+WHERE sale_seller_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'staged_sales.sale_product_id', NULL, count(*) FROM staged_sales
+WHERE sale_product_id IS NULL HAVING count(*) > 0
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'wh_store' AS table_name, name, city, list(store_id ORDER BY store_id) AS ids
+FROM wh_store WHERE name IS NOT NULL AND city IS NOT NULL
+GROUP BY name, city HAVING count(*) > 1
+UNION ALL
+SELECT 'wh_supplier', name, NULL, list(supplier_id ORDER BY supplier_id)
+FROM wh_supplier WHERE name IS NOT NULL
+GROUP BY name HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'store' AS kind, s.store_name AS name, s.store_city AS city, count(*) AS sales, min(s.id) AS first_id
+FROM staged_sales s
+WHERE s.store_name IS NOT NULL AND s.store_city IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM wh_store w WHERE w.name = s.store_name AND w.city = s.store_city)
+GROUP BY s.store_name, s.store_city
+UNION ALL
+SELECT 'supplier', s.supplier_name, NULL, count(*), min(s.id)
+FROM staged_sales s
+WHERE s.supplier_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM wh_supplier w WHERE w.name = s.supplier_name)
+GROUP BY s.supplier_name
+"""
+
+DUPLICATE_SALES_SQL = f"""
+SELECT min(id) AS first_id, count(*) AS copies, list(id ORDER BY id) AS ids
+FROM staged_sales GROUP BY {_ALL_BUT_ID} HAVING count(*) > 1
+"""
+
+STAGED_DEDUP_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_ALL_BUT_ID} ORDER BY id) AS rn FROM staged_sales)
+WHERE rn = 1
+"""
+
+PRICE_MISMATCHES_SQL = """
+SELECT id, quantity, unit_price, total_price, expected,
+       CAST(total_price - expected AS DECIMAL(22,2)) AS difference
+FROM (
+  SELECT id, sale_quantity AS quantity,
+         CAST(round(product_price, 2) AS DECIMAL(10,2)) AS unit_price,
+         CAST(round(sale_total_price, 2) AS DECIMAL(10,2)) AS total_price,
+         CAST(sale_quantity * CAST(round(product_price, 2) AS DECIMAL(10,2)) AS DECIMAL(21,2)) AS expected
+  FROM staged_sales
+  WHERE sale_quantity IS NOT NULL AND product_price IS NOT NULL AND sale_total_price IS NOT NULL)
+WHERE total_price <> expected
+"""
+
+SALE_OUTSIDE_PRODUCT_LIFE_SQL = """
+SELECT id, sale_product_id AS product_id, sale_date, product_release_date AS release_date,
+       product_expiry_date AS expiry_date,
+       CASE WHEN sale_date < product_release_date THEN 'before_release' ELSE 'after_expiry' END AS issue
+FROM staged_sales
+WHERE sale_date IS NOT NULL
+  AND (sale_date < product_release_date OR sale_date > product_expiry_date)
+"""
+
+CATEGORY_VARIANTS_SQL = """
+WITH spellings AS (
+  SELECT lower(trim(product_category)) AS normalized, product_category AS spelling, count(*) AS rows
+  FROM staged_sales WHERE product_category IS NOT NULL GROUP BY product_category)
+SELECT normalized, spelling, rows FROM spellings
+WHERE normalized IN (SELECT normalized FROM spellings GROUP BY normalized HAVING count(*) > 1)
+"""
+
+CONFORM_STAGED_SQL = """
+SELECT id, CAST(round(product_price, 2) AS DECIMAL(10,2)) AS product_price,
+       CAST(round(sale_total_price, 2) AS DECIMAL(10,2)) AS sale_total_price,
+       CAST(round(product_weight, 2) AS DECIMAL(10,2)) AS product_weight,
+       CAST(round(product_rating, 1) AS DECIMAL(3,1)) AS product_rating
+FROM staged_sales
+"""
