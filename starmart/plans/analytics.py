@@ -449,3 +449,30 @@ SELECT f.cohort_month,
 FROM active a JOIN first f USING (customer_id) JOIN sizes s USING (cohort_month)
 GROUP BY f.cohort_month, months_since, s.cohort_size
 """
+
+REVENUE_RECONCILIATION_SQL = STAR_TABLES_SQL + """,
+covered AS (
+  SELECT sum(total_price) AS fact_revenue,
+         sum(total_price) FILTER (WHERE product_id IS NOT NULL) AS by_product,
+         sum(total_price) FILTER (WHERE customer_id IS NOT NULL) AS by_customer,
+         sum(total_price) FILTER (WHERE date_id IS NOT NULL) AS by_date
+  FROM fact_sales),
+reported AS (
+  SELECT 'report_revenue_by_category' AS report_name, 'product' AS dim,
+         (SELECT sum(f.total_price) FROM fact_sales f JOIN dim_product USING (product_id)) AS rev
+  UNION ALL SELECT 'report_customers_by_country', 'customer',
+         (SELECT sum(f.total_price) FROM fact_sales f JOIN dim_customer USING (customer_id))
+  UNION ALL SELECT 'report_monthly_trends', 'date',
+         (SELECT sum(f.total_price) FROM fact_sales f JOIN dim_date USING (date_id))
+  UNION ALL SELECT 'report_quarterly_avg_order', 'date',
+         (SELECT sum(f.total_price) FROM fact_sales f JOIN dim_date USING (date_id))
+  UNION ALL SELECT 'report_rating_vs_sales', 'product',
+         (SELECT sum(f.total_price) FROM fact_sales f JOIN dim_product USING (product_id)))
+SELECT r.report_name, CAST(r.rev AS DECIMAL(38,2)) AS report_revenue,
+       CAST(CASE r.dim WHEN 'product' THEN c.by_product WHEN 'customer' THEN c.by_customer
+            ELSE c.by_date END AS DECIMAL(38,2)) AS covered_revenue,
+       CAST(c.fact_revenue AS DECIMAL(38,2)) AS fact_revenue,
+       r.rev IS NOT DISTINCT FROM CASE r.dim WHEN 'product' THEN c.by_product
+            WHEN 'customer' THEN c.by_customer ELSE c.by_date END AS matches
+FROM reported r, covered c
+"""

@@ -42,3 +42,51 @@ def product_price_history(staged: DataFrame) -> DataFrame:
     h = runs_history(rows, "product_id", "sale_date", "id", ["price"], "period")
     return h.select("product_id", "period", "price", "valid_from", "valid_to",
                     F.col("rows").alias("sales"))
+
+
+# Reference SQL (DuckDB, over a view named staged_sales) of the two histories: a row
+# opens a version when its values differ from the previous row of the same key.
+DIM_CUSTOMER_SCD2_SQL = """
+WITH rows AS (
+  SELECT sale_customer_id AS customer_id, sale_date, id,
+         lower(regexp_replace(customer_email, '^\\s+|\\s+$', '', 'g')) AS email,
+         customer_country AS country
+  FROM staged_sales
+  WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL
+    AND customer_email IS NOT NULL AND customer_country IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(email) OVER w = email AND lag(country) OVER w = country THEN 0 ELSE 1 END AS opens
+  FROM rows WINDOW w AS (PARTITION BY customer_id ORDER BY sale_date, id)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY sale_date, id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM marked),
+versions AS (
+  SELECT customer_id, version, min(email) AS email, min(country) AS country, min(sale_date) AS valid_from
+  FROM numbered GROUP BY customer_id, version)
+SELECT customer_id, CAST(version AS INTEGER) AS version, email, country, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) IS NULL AS is_current
+FROM versions
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH rows AS (
+  SELECT sale_product_id AS product_id, sale_date, id,
+         CAST(round(product_price, 2) AS DECIMAL(10,2)) AS price
+  FROM staged_sales
+  WHERE sale_product_id IS NOT NULL AND sale_date IS NOT NULL AND product_price IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(price) OVER w = price THEN 0 ELSE 1 END AS opens
+  FROM rows WINDOW w AS (PARTITION BY product_id ORDER BY sale_date, id)),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY product_id ORDER BY sale_date, id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+  FROM marked),
+periods AS (
+  SELECT product_id, period, min(price) AS price, min(sale_date) AS valid_from, count(*) AS sales
+  FROM numbered GROUP BY product_id, period)
+SELECT product_id, CAST(period AS INTEGER) AS period, price, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY period) AS valid_to, sales
+FROM periods
+"""

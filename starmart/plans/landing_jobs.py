@@ -137,3 +137,17 @@ def skip_recent_resends(landing: DataFrame, window_seconds: int = 7 * 24 * 3600)
     return with_prev.where(F.col("_prev").isNull() | (gap > window_seconds * 1_000_000)).drop(
         "_digest", "_prev"
     )
+
+
+# Reference SQL (DuckDB, over a view named landing_files) of the resend listing.
+LANDING_RESENDS_SQL = """
+SELECT file_name, arrived_at, original_file_name, original_arrived_at,
+       CAST(floor(epoch_us(arrived_at) - epoch_us(original_arrived_at)) // 1000000 AS BIGINT) AS delay_seconds
+FROM (
+  SELECT file_name, arrived_at,
+         first_value(file_name) OVER w AS original_file_name,
+         first_value(arrived_at) OVER w AS original_arrived_at
+  FROM landing_files
+  WINDOW w AS (PARTITION BY body ORDER BY arrived_at, file_name))
+WHERE file_name <> original_file_name
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import money, rating, row_fingerprint
 from starmart.operators.keys import lookup
-from starmart.schema import CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STAGED_COLUMNS
+from starmart.schema import CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STAGED_COLUMNS, STAGED_SCHEMA
 
 
 class ValidationError(Exception):
@@ -381,3 +381,26 @@ SELECT id, CAST(round(product_price, 2) AS DECIMAL(10,2)) AS product_price,
        CAST(round(product_rating, 1) AS DECIMAL(3,1)) AS product_rating
 FROM staged_sales
 """
+
+
+def _conflict_branch(entity: str, key: str, attr: str) -> str:
+    distinct = f"count(DISTINCT {attr}) + max(CASE WHEN {attr} IS NULL THEN 1 ELSE 0 END)"
+    return (
+        f"SELECT '{entity}' AS entity, {key} AS source_id, '{attr}' AS attribute, "
+        f"{distinct} AS distinct_values, count(*) AS rows FROM staged_sales "
+        f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING {distinct} > 1"
+    )
+
+
+KEY_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    _conflict_branch(entity, key, attr)
+    for entity, (key, attrs) in ENTITIES.items()
+    for attr in attrs
+)
+
+STAGED_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"count(*) AS rows, count(*) - count({f.name}) AS null_count, "
+    f"count(DISTINCT {f.name}) AS distinct_count FROM staged_sales"
+    for f in STAGED_SCHEMA.fields
+)
