@@ -476,3 +476,33 @@ SELECT r.report_name, CAST(r.rev AS DECIMAL(38,2)) AS report_revenue,
             WHEN 'customer' THEN c.by_customer ELSE c.by_date END AS matches
 FROM reported r, covered c
 """
+
+PRODUCT_PAIRS_SQL = """
+WITH items AS (
+  SELECT DISTINCT sale_customer_id AS c, sale_date AS d, store_name AS s, store_city AS t,
+         sale_product_id AS p
+  FROM staged_sales
+  WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL AND store_name IS NOT NULL
+    AND store_city IS NOT NULL AND sale_product_id IS NOT NULL),
+support AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+pairs AS (
+  SELECT a.p AS product_a, b.p AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.c = b.c AND a.d = b.d AND a.s = b.s AND a.t = b.t AND a.p < b.p
+  GROUP BY a.p, b.p HAVING count(*) >= 2)
+SELECT product_a, product_b, baskets, sa.n AS support_a, sb.n AS support_b,
+       CAST(baskets AS DOUBLE) / sa.n AS confidence
+FROM pairs JOIN support sa ON sa.p = product_a JOIN support sb ON sb.p = product_b
+"""
+
+CALENDAR_DATES_SQL = STAR_TABLES_SQL + """,
+days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(sale_date) AS TIMESTAMP), CAST(max(sale_date) AS TIMESTAMP),
+                                     INTERVAL 1 DAY)) AS DATE) AS full_date
+  FROM staged_sales)
+SELECT days.full_date, CAST(day(days.full_date) AS INTEGER) AS day,
+       CAST(month(days.full_date) AS INTEGER) AS month, CAST(year(days.full_date) AS INTEGER) AS year,
+       CAST(quarter(days.full_date) AS INTEGER) AS quarter, monthname(days.full_date) AS month_name,
+       CAST(dayofweek(days.full_date) + 1 AS INTEGER) AS day_of_week,
+       d.date_id IS NOT NULL AS has_sales, d.date_id
+FROM days LEFT JOIN dim_date d ON d.full_date = days.full_date
+"""

@@ -20,6 +20,8 @@ ANALYTICS_SQL = {
     "sales_by_weekday": A.SALES_BY_WEEKDAY_SQL,
     "customer_rfm": A.CUSTOMER_RFM_SQL,
     "customer_cohorts": A.CUSTOMER_COHORTS_SQL,
+    "product_pairs": A.PRODUCT_PAIRS_SQL,
+    "calendar_dates": A.CALENDAR_DATES_SQL,
 }
 
 
