@@ -91,3 +91,38 @@ def test_ingest_and_rejects_match_python(spark, request, folder):
     assert got_rejects == want_rejects
     assert len(got_rows) == len(want_rows)
     assert got_rows == want_rows
+
+
+def _utc_day(ts):
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return ts.date()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_late_sales_and_file_summary_match_python(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    files = Q.landing(spark, data).collect()
+    late, summary = set(), {}
+    sale_date_at = 1 + [n for n, _ in STAGED_FIELDS].index("sale_date") + 1
+    total_at = 1 + [n for n, _ in STAGED_FIELDS].index("sale_total_price") + 1
+    for f in files:
+        records, reject = parse_file(f.body)
+        if reject:
+            summary[f.file_name] = (False, None, None, None, None)
+            continue
+        dates = [r[sale_date_at] for r in records if r[sale_date_at] is not None]
+        totals = [r[total_at].quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+                  for r in records if r[total_at] is not None]
+        summary[f.file_name] = (True, len(records), min(dates, default=None), max(dates, default=None),
+                                sum(totals) if totals else None)
+        for r in records:
+            d = r[sale_date_at]
+            if d is not None and (_utc_day(f.arrived_at) - d).days > 7:
+                late.add((f.file_name, r[0], d, (_utc_day(f.arrived_at) - d).days))
+    got_late = {(r.file_name, r.record_no, r.sale_date, r.days_late)
+                for r in Q.late_sales(spark, data).collect()}
+    assert got_late == late
+    got = {r.file_name: (r.accepted, r.records, r.first_sale_date, r.last_sale_date, r.revenue)
+           for r in Q.landing_file_summary(spark, data).collect()}
+    assert got == summary
