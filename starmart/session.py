@@ -44,3 +44,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
+
+
+# Settings the jobs are designed around on a large cluster: adaptive execution (to
+# coalesce small shuffle partitions, split skewed join partitions such as a hot
+# product or store, and turn joins into broadcasts once a side is measured small),
+# input splits and shuffle blocks near 256 MB, and ANSI casts that fail loudly.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.ansi.enabled": "true",
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add `SCALE_SETTINGS` to a session builder; the caller's own settings come after."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
