@@ -11,40 +11,45 @@ from starmart.functions.scalar import utc_date
 from starmart.session import materialize
 from starmart.sources.landing import (
     LANDING_OUTPUT_COLUMNS,
-    accepted_records,
-    rejected_files,
-    split_landing,
-    type_records,
+    accepted_file_records,
+    rejected_file_rows,
+    split_files,
+    type_files,
 )
 
 
 @dataclass
 class ParsedLanding:
-    """Parsed landing files: every typed record (with reason) and the rejected files."""
+    """Parsed landing files: one row per file with its typed records and verdict."""
 
-    typed: DataFrame
-    rejected: DataFrame
+    files: DataFrame
 
     @property
     def accepted(self) -> DataFrame:
-        """Records of accepted files, with arrived_at."""
-        return accepted_records(self.typed, self.rejected)
+        """Records of accepted files, one row each, with arrived_at."""
+        return accepted_file_records(self.files)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Rejected files with the first bad record and its reason."""
+        return rejected_file_rows(self.files)
 
 
 def parse_landing(landing: DataFrame, checkpoint: bool = True) -> ParsedLanding:
-    """Split and type all landing files once.
+    """Split, type and judge every landing file once.
 
-    With `checkpoint`, the typed records are stored in the checkpoint folder, so the
-    Python splitting runs once even though rejects, counts and accepted rows all
-    read them.
+    Each file stays one row, so accepting or rejecting it needs no grouping and no
+    join. A table read as fewer partitions than the cluster has cores is spread out
+    first, so that splitting is not left to a handful of tasks. With `checkpoint`, the
+    typed files are stored in the checkpoint folder, so the Python splitting runs
+    once even though rejects, counts and accepted rows all read them.
     """
-    typed = type_records(split_landing(landing))
-    if checkpoint:
-        typed = materialize(typed)
-    rejected = rejected_files(typed)
-    if checkpoint:
-        rejected = materialize(rejected)
-    return ParsedLanding(typed, rejected)
+    files = landing.select("file_name", "arrived_at", "body")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_name")
+    typed = type_files(split_files(files))
+    return ParsedLanding(materialize(typed) if checkpoint else typed)
 
 
 def landing_ingest(parsed: ParsedLanding) -> DataFrame:

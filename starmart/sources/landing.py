@@ -3,9 +3,10 @@
 A landing row holds one whole CSV file (`file_name`, `arrived_at`, `body`). Files are
 split into records inside the tasks that read them (`mapInPandas`, one pass per file,
 no shuffle), because a record may span lines and Spark's CSV reader cannot be pointed
-at a string column. Typing and validation are plain Spark expressions on the split
-fields, so they run in the JVM. A file is accepted only when every record has all
-fields and every value parses; a rejected file is reported with its first bad record.
+at a string column. A file stays one row, its records an array: typing and validation
+are Spark higher-order functions over that array, so they run in the JVM, and a file
+is accepted (every record has all fields and every value parses) or rejected with its
+first bad record without any grouping. The same plan works on a stream.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.scalar import parse_date_text, parse_decimal_text, parse_int_text
-from starmart.operators.keys import lookup
 from starmart.schema import LANDING_FIELD_COUNT, STAGED_FIELDS
 
 # One field and what ends it: a quoted field ("" is a quote inside it) or an unquoted
@@ -32,16 +32,6 @@ _FIELD = re.compile(
     re.DOTALL,
 )
 
-SPLIT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("record_no", T.IntegerType()),
-        T.StructField("fields", T.ArrayType(T.StringType())),
-    ]
-)
-
-
 def split_records(body: str) -> list[list[str | None]]:
     """Split CSV text into records of fields; the header line is included.
 
@@ -100,36 +90,6 @@ def split_records(body: str) -> list[list[str | None]]:
             return records
 
 
-def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        names, arrivals, numbers, values = [], [], [], []
-        for name, arrived, body in zip(pdf["file_name"], pdf["arrived_at"], pdf["body"]):
-            records = split_records(body or "")
-            for i, rec in enumerate(records[1:], start=1):
-                names.append(name)
-                arrivals.append(arrived)
-                numbers.append(i)
-                values.append(rec)
-        yield pd.DataFrame(
-            {"file_name": names, "arrived_at": arrivals, "record_no": numbers, "fields": values},
-            columns=["file_name", "arrived_at", "record_no", "fields"],
-        )
-
-
-def split_landing(landing: DataFrame) -> DataFrame:
-    """One row per CSV record (header skipped): file_name, arrived_at, record_no, fields.
-
-    Large landing tables are split by the scan into many tasks. A table read as fewer
-    partitions than the cluster has cores is spread out first, so that splitting is
-    not left to a handful of tasks.
-    """
-    files = landing.select("file_name", "arrived_at", "body")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_name")
-    return files.mapInPandas(_split_batches, SPLIT_SCHEMA)
-
-
 _REASON = {"int": "bad_integer", "decimal": "bad_decimal", "date": "bad_date"}
 
 
@@ -143,56 +103,6 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, str | None]:
     return raw, None
 
 
-def type_records(split: DataFrame) -> DataFrame:
-    """Typed record columns plus `reason`, null when the record is valid.
-
-    reason is 'field_count' when the record does not have exactly 50 fields, else the
-    kind of the leftmost field that does not parse. Empty (null) fields never fail.
-    """
-    fields = [("id_csv", T.IntegerType())] + STAGED_FIELDS
-    ok = F.size("fields") == LANDING_FIELD_COUNT
-    raw = split.select(
-        "file_name", "arrived_at", "record_no", ok.alias("_ok"),
-        *[F.when(ok, F.col("fields")[i]).alias(f"_raw_{i}") for i in range(len(fields))],
-    )
-    typed_cols, failures = [], []
-    for i, (name, dtype) in enumerate(fields):
-        value, reason = _typed(F.col(f"_raw_{i}"), dtype)
-        typed_cols.append(value.cast(dtype).alias(name))
-        if reason:
-            failures.append((i, name, reason))
-    typed = raw.select("file_name", "arrived_at", "record_no", "_ok",
-                       *[F.col(f"_raw_{i}") for i, _, _ in failures], *typed_cols)
-    first_failure = F.coalesce(
-        *[F.when(F.col(f"_raw_{i}").isNotNull() & F.col(name).isNull(), F.lit(reason))
-          for i, name, reason in failures]
-    )
-    reason = F.when(~F.col("_ok"), F.lit("field_count")).otherwise(first_failure)
-    return typed.select("file_name", "arrived_at", "record_no",
-                        *[n for n, _ in fields], reason.alias("reason"))
-
-
-def rejected_files(typed: DataFrame) -> DataFrame:
-    """Files with a bad record: the first bad record and its reason (one row per file)."""
-    return (
-        typed.where(F.col("reason").isNotNull())
-        .groupBy("file_name")
-        .agg(
-            F.first("arrived_at").alias("arrived_at"),
-            F.min_by(F.struct("record_no", "reason"), F.col("record_no")).alias("_bad"),
-        )
-        .select("file_name", "arrived_at", F.col("_bad.record_no").alias("record_no"),
-                F.col("_bad.reason").alias("reason"))
-    )
-
-
-def accepted_records(typed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Records of files without a bad record, without the reason column."""
-    rejected = rejected if rejected is not None else rejected_files(typed)
-    bad = rejected.select("file_name")
-    return lookup(typed, bad, ["file_name"], how="left_anti").drop("reason")
-
-
 FILE_SPLIT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
