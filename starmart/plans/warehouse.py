@@ -138,3 +138,43 @@ def fact_sales_incremental(
         "file_name",
         "record_no",
     )
+
+
+def _upsert_sql(spec: dict, table: str) -> str:
+    """Reference SQL (DuckDB) of `upsert_dimension` for one dimension spec."""
+    id_col = spec["id"]
+    src_keys, keys = list(spec["keys"]), list(spec["keys"].values())
+    attrs = list(spec["attrs"].values())
+    renames = ", ".join(f"{s} AS {t}" for s, t in {**spec["keys"], **spec["attrs"]}.items())
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in src_keys)
+    on = " AND ".join(f"t.{k} = i.{k}" for k in keys)
+    hit = "m._hit IS NOT NULL"
+    new_vals = ", ".join(f"CASE WHEN {hit} THEN m.{a} ELSE w.{a} END AS {a}" for a in attrs)
+    differs = " OR ".join(f"w.{a} IS DISTINCT FROM m.{a}" for a in attrs)
+    order = ", ".join(spec["order"])
+    return f"""
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(src_keys)} ORDER BY id) AS rn
+                 FROM staged_sales WHERE {not_null}) WHERE rn = 1),
+incoming AS (SELECT {renames} FROM firsts),
+targets AS (
+  SELECT {", ".join(keys)}, min({id_col}) AS {id_col} FROM {table}
+  WHERE {" AND ".join(f"{k} IS NOT NULL" for k in keys)} GROUP BY {", ".join(keys)}),
+matched AS (SELECT t.{id_col}, TRUE AS _hit, i.* FROM incoming i JOIN targets t ON {on}),
+kept AS (
+  SELECT w.{id_col}, {", ".join(f"w.{k}" for k in keys)}, {new_vals},
+         CASE WHEN {hit} AND ({differs}) THEN 'updated' ELSE 'unchanged' END AS change
+  FROM {table} w LEFT JOIN matched m ON w.{id_col} = m.{id_col}),
+inserted AS (
+  SELECT CAST((SELECT max({id_col}) FROM {table})
+              + row_number() OVER (ORDER BY {", ".join(f"i.{k}" for k in keys)}) AS BIGINT) AS {id_col},
+         i.*, 'inserted' AS change
+  FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM targets t WHERE {on}))
+SELECT {order}, change FROM kept
+UNION ALL
+SELECT {order}, change FROM inserted
+"""
+
+
+DIM_STORE_UPSERT_SQL = _upsert_sql(STORE_UPSERT, "wh_store")
+DIM_SUPPLIER_UPSERT_SQL = _upsert_sql(SUPPLIER_UPSERT, "wh_supplier")

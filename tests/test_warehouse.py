@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from starmart import queries as Q
+from starmart.plans import warehouse as W
 from starmart.plans.warehouse import dim_store_upsert, dim_supplier_upsert
 from starmart.queries import (
     _wh,
@@ -14,6 +16,7 @@ from starmart.queries import (
 )
 from starmart.sinks.reports import UnsupportedType, create_table_sql, target_type
 from pyspark.sql import types as T
+from tests.oracle import assert_same_rows
 
 STORE_ATTRS = ["location", "state", "country", "phone", "email"]
 
@@ -111,3 +114,11 @@ def test_target_types_refuse_unknown():
         target_type(T.ArrayType(T.IntegerType()), "x")
     ddl = create_table_sql("r", T.StructType([T.StructField("a", T.LongType())]))
     assert ddl.startswith("CREATE TABLE IF NOT EXISTS default.r") and "`a` Nullable(Int64)" in ddl
+
+
+@pytest.mark.parametrize("name", ["dim_store_upsert", "dim_supplier_upsert"])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_upserts_match_sql(spark, request, folder, name):
+    data = request.getfixturevalue(folder)
+    sql = {"dim_store_upsert": W.DIM_STORE_UPSERT_SQL, "dim_supplier_upsert": W.DIM_SUPPLIER_UPSERT_SQL}[name]
+    assert_same_rows(getattr(Q, name)(spark, data), data, sql)
