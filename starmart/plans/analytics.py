@@ -378,7 +378,8 @@ monthly AS (
   FROM fact_sales f JOIN dim_date d USING (date_id) GROUP BY d.year, d.month)
 SELECT m.year, m.month, CAST(m.rev AS DOUBLE) AS total_revenue,
        CAST(p.rev AS DOUBLE) AS previous_revenue,
-       CASE WHEN p.rev = 0 THEN NULL ELSE CAST((m.rev - p.rev) AS DOUBLE) / CAST(p.rev AS DOUBLE) END AS growth
+       CASE WHEN p.rev = 0 THEN NULL
+            ELSE (CAST(m.rev AS DOUBLE) - CAST(p.rev AS DOUBLE)) / CAST(p.rev AS DOUBLE) END AS growth
 FROM monthly m LEFT JOIN monthly p
   ON p.year * 12 + p.month = m.year * 12 + m.month - 1
 """
