@@ -69,12 +69,3 @@ def create_table_sql(table: str, schema: T.StructType, database: str = "default"
         table = f"{database}.{table}"
     cols = ",\n  ".join(f"`{f.name}` {target_type(f.dataType, f.name)}" for f in schema.fields)
     return f"CREATE TABLE IF NOT EXISTS {table} (\n  {cols}\n) ENGINE = MergeTree ORDER BY tuple()"
-
-
-def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Append a report to a prepared JDBC table without transactions.
-
-    The caller creates the table (see `create_table_sql`) and empties it first; the
-    generic JDBC dialect of a column store cannot truncate safely on overwrite.
-    """
-    df.write.option("isolationLevel", "NONE").jdbc(url, table, mode="append", properties=properties)
