@@ -36,7 +36,7 @@ class ParsedLanding:
 
 
 def parse_landing(landing: DataFrame, checkpoint: bool = True) -> ParsedLanding:
-    """Split, type and judge every landing file once.
+    """Split and type every landing file once, accepting or rejecting each.
 
     Each file stays one row, so accepting or rejecting it needs no grouping and no
     join. A table read as fewer partitions than the cluster has cores is spread out

@@ -81,25 +81,49 @@ def _star_for(spark: SparkSession, data_dir: str, dims: set[str]) -> dict[str, D
 
 # ---------------------------------------------------------------- reports
 
-def _report(name: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        spec = R.REPORTS[name]
-        return R.build_report(name, _star_for(spark, data_dir, {spec.dimension}))
-
-    run.__name__ = name
-    run.__doc__ = f"{name} over the star schema built from staged sales."
-    return run
-
-
-report_top10_products = _report("report_top10_products")
-report_revenue_by_category = _report("report_revenue_by_category")
-report_top10_customers = _report("report_top10_customers")
-report_customers_by_country = _report("report_customers_by_country")
-report_monthly_trends = _report("report_monthly_trends")
-report_quarterly_avg_order = _report("report_quarterly_avg_order")
-report_top5_stores = _report("report_top5_stores")
-report_top5_suppliers = _report("report_top5_suppliers")
-report_rating_vs_sales = _report("report_rating_vs_sales")
+def report_top10_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most units sold, with revenue, rating and reviews."""
+    return R.build_report("report_top10_products", _star_for(spark, data_dir, {"dim_product"}))
+
+
+def report_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, sales and mean sale value per product category."""
+    return R.build_report("report_revenue_by_category", _star_for(spark, data_dir, {"dim_product"}))
+
+
+def report_top10_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers who spent the most, with contact, purchases and mean check."""
+    return R.build_report("report_top10_customers", _star_for(spark, data_dir, {"dim_customer"}))
+
+
+def report_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying customers, revenue and mean check per customer country."""
+    return R.build_report("report_customers_by_country", _star_for(spark, data_dir, {"dim_customer"}))
+
+
+def report_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and units per calendar month with sales."""
+    return R.build_report("report_monthly_trends", _star_for(spark, data_dir, {"dim_date"}))
+
+
+def report_quarterly_avg_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale value and revenue per calendar quarter."""
+    return R.build_report("report_quarterly_avg_order", _star_for(spark, data_dir, {"dim_date"}))
+
+
+def report_top5_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stores with the most revenue, with sales and mean check."""
+    return R.build_report("report_top5_stores", _star_for(spark, data_dir, {"dim_store"}))
+
+
+def report_top5_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five suppliers with the most revenue, with their mean unit price."""
+    return R.build_report("report_top5_suppliers", _star_for(spark, data_dir, {"dim_supplier"}))
+
+
+def report_rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, revenue and mean sale value per whole-number rating."""
+    return R.build_report("report_rating_vs_sales", _star_for(spark, data_dir, {"dim_product"}))
 
 
 # ---------------------------------------------------------------- landing files
