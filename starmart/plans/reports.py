@@ -206,6 +206,16 @@ REPORTS = {
 }
 
 
+# Dimension columns each report reads; source-id dimensions are built with only these.
+REPORT_COLUMNS = {
+    "report_top10_products": ["product_id", "name", "category", "brand", "rating", "reviews"],
+    "report_revenue_by_category": ["product_id", "category"],
+    "report_top10_customers": ["customer_id", "first_name", "last_name", "email", "country"],
+    "report_customers_by_country": ["customer_id", "country"],
+    "report_rating_vs_sales": ["product_id", "rating"],
+}
+
+
 def build_report(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     spec = REPORTS[name]
     return spec.build(tables["fact_sales"], tables[spec.dimension])

@@ -111,33 +111,45 @@ FACT_COLUMNS = ["sale_id", "customer_id", "seller_id", "product_id", "store_id",
                 "supplier_id", "date_id", "quantity", "total_price", "unit_price"]
 
 
-def build_dimension(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Project, keep the lowest-id row per natural key, rename, and add a key if asked."""
+def build_dimension(
+    staged: DataFrame, spec: DimensionSpec, columns: list[str] | None = None
+) -> DataFrame:
+    """Project, keep the lowest-id row per natural key, rename, and add a key if asked.
+
+    `columns` (output names) limits the attributes carried. The winning row's values
+    travel packed together through the aggregation, where the optimizer cannot drop
+    unused ones, so a caller that needs few columns should name them: the scan then
+    reads only those.
+    """
+    attributes = spec.attributes
+    if columns is not None:
+        attributes = [a for a in spec.attributes if spec.rename[a] in columns]
     src = staged
     if spec.drop_null_keys:
         src = src.where(F.col(spec.natural_key[0]).isNotNull())
-    dim = first_row_by(src, spec.natural_key, "id", spec.attributes)
-    dim = dim.select(*[F.col(c).alias(spec.rename[c]) for c in spec.natural_key + spec.attributes])
+    dim = first_row_by(src, spec.natural_key, "id", attributes)
+    dim = dim.select(*[F.col(c).alias(spec.rename[c]) for c in spec.natural_key + attributes])
     if spec.generated_key:
         dim = dense_index(dim, [spec.rename[c] for c in spec.natural_key], spec.generated_key)
-    return dim.select(*COLUMN_ORDER[spec.name])
+    return dim.select(*[c for c in COLUMN_ORDER[spec.name] if c in dim.columns])
 
 
-def dim_customer(staged: DataFrame) -> DataFrame:
-    return build_dimension(staged, CUSTOMER)
+def dim_customer(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return build_dimension(staged, CUSTOMER, columns)
 
 
-def dim_seller(staged: DataFrame) -> DataFrame:
-    return build_dimension(staged, SELLER)
+def dim_seller(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return build_dimension(staged, SELLER, columns)
 
 
-def dim_product(staged: DataFrame) -> DataFrame:
+def dim_product(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Products with amounts at warehouse precision; an amount that does not fit fails."""
-    dim = build_dimension(staged, PRODUCT)
-    return dim.withColumns(
-        {"price": money("price", "product price"), "weight": money("weight", "product weight"),
-         "rating": rating("rating")}
-    ).select(*COLUMN_ORDER["dim_product"])
+    dim = build_dimension(staged, PRODUCT, columns)
+    fixed = {"price": money("price", "product price"), "weight": money("weight", "product weight"),
+             "rating": rating("rating")}
+    return dim.withColumns({c: e for c, e in fixed.items() if c in dim.columns}).select(
+        *[c for c in COLUMN_ORDER["dim_product"] if c in dim.columns]
+    )
 
 
 def dim_store(staged: DataFrame) -> DataFrame:

@@ -64,15 +64,19 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.fact_sales(st, S.dim_store(st), S.dim_supplier(st), S.dim_date(st))
 
 
-def _star_for(spark: SparkSession, data_dir: str, dims: set[str]) -> dict[str, DataFrame]:
-    """The fact with only the key lookups the caller needs, plus those dimensions."""
+def _star_for(
+    spark: SparkSession, data_dir: str, dims: set[str], columns: dict[str, list[str]] | None = None
+) -> dict[str, DataFrame]:
+    """The fact with only the key lookups the caller needs, plus those dimensions.
+
+    `columns` names, per source-id dimension, the columns the caller reads, so that
+    the scan of staged sales reads no others.
+    """
     st = staged(spark, data_dir)
-    builders = {
-        "dim_customer": S.dim_customer, "dim_seller": S.dim_seller,
-        "dim_product": S.dim_product, "dim_store": S.dim_store,
-        "dim_supplier": S.dim_supplier, "dim_date": S.dim_date,
-    }
-    tables = {d: builders[d](st) for d in dims}
+    columns = columns or {}
+    pruned = {"dim_customer": S.dim_customer, "dim_seller": S.dim_seller, "dim_product": S.dim_product}
+    keyed = {"dim_store": S.dim_store, "dim_supplier": S.dim_supplier, "dim_date": S.dim_date}
+    tables = {d: pruned[d](st, columns.get(d)) if d in pruned else keyed[d](st) for d in dims}
     tables["fact_sales"] = S.fact_sales(
         st, tables.get("dim_store"), tables.get("dim_supplier"), tables.get("dim_date")
     )
@@ -83,22 +87,34 @@ def _star_for(spark: SparkSession, data_dir: str, dims: set[str]) -> dict[str, D
 
 def report_top10_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most units sold, with revenue, rating and reviews."""
-    return R.build_report("report_top10_products", _star_for(spark, data_dir, {"dim_product"}))
+    return R.build_report(
+        "report_top10_products",
+        _star_for(spark, data_dir, {"dim_product"}, {"dim_product": R.REPORT_COLUMNS["report_top10_products"]}),
+    )
 
 
 def report_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, sales and mean sale value per product category."""
-    return R.build_report("report_revenue_by_category", _star_for(spark, data_dir, {"dim_product"}))
+    return R.build_report(
+        "report_revenue_by_category",
+        _star_for(spark, data_dir, {"dim_product"}, {"dim_product": R.REPORT_COLUMNS["report_revenue_by_category"]}),
+    )
 
 
 def report_top10_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent the most, with contact, purchases and mean check."""
-    return R.build_report("report_top10_customers", _star_for(spark, data_dir, {"dim_customer"}))
+    return R.build_report(
+        "report_top10_customers",
+        _star_for(spark, data_dir, {"dim_customer"}, {"dim_customer": R.REPORT_COLUMNS["report_top10_customers"]}),
+    )
 
 
 def report_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers, revenue and mean check per customer country."""
-    return R.build_report("report_customers_by_country", _star_for(spark, data_dir, {"dim_customer"}))
+    return R.build_report(
+        "report_customers_by_country",
+        _star_for(spark, data_dir, {"dim_customer"}, {"dim_customer": R.REPORT_COLUMNS["report_customers_by_country"]}),
+    )
 
 
 def report_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +139,10 @@ def report_top5_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, revenue and mean sale value per whole-number rating."""
-    return R.build_report("report_rating_vs_sales", _star_for(spark, data_dir, {"dim_product"}))
+    return R.build_report(
+        "report_rating_vs_sales",
+        _star_for(spark, data_dir, {"dim_product"}, {"dim_product": R.REPORT_COLUMNS["report_rating_vs_sales"]}),
+    )
 
 
 # ---------------------------------------------------------------- landing files
@@ -213,12 +232,13 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 def report_top10_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_seller"})
+    t = _star_for(spark, data_dir, {"dim_seller"},
+                  {"dim_seller": ["seller_id", "first_name", "last_name", "country"]})
     return A.report_top10_sellers(t["fact_sales"], t["dim_seller"])
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_product"})
+    t = _star_for(spark, data_dir, {"dim_product"}, {"dim_product": ["product_id", "name", "category"]})
     return A.top_products_per_category(t["fact_sales"], t["dim_product"])
 
 
@@ -238,7 +258,8 @@ def revenue_rollup_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pet_match_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_customer", "dim_product"})
+    t = _star_for(spark, data_dir, {"dim_customer", "dim_product"},
+                  {"dim_customer": ["customer_id", "pet_type"], "dim_product": ["product_id", "pet_category"]})
     return A.pet_match_revenue(t["fact_sales"], t["dim_customer"], t["dim_product"])
 
 
@@ -248,7 +269,7 @@ def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_product"})
+    t = _star_for(spark, data_dir, {"dim_product"}, {"dim_product": ["product_id", "category"]})
     return A.returns_by_category(t["fact_sales"], t["dim_product"])
 
 
@@ -275,7 +296,9 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_product", "dim_customer", "dim_date"})
+    t = _star_for(spark, data_dir, {"dim_product", "dim_customer", "dim_date"},
+                  {"dim_product": ["product_id", "category", "rating"],
+                   "dim_customer": ["customer_id", "country"]})
     return A.revenue_reconciliation(t)
 
 
@@ -295,7 +318,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_total_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_product"})
+    t = _star_for(spark, data_dir, {"dim_product"}, {"dim_product": ["product_id", "category"]})
     return Sk.approx_total_quantiles_by_category(t["fact_sales"], t["dim_product"])
 
 
@@ -304,7 +327,8 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_sales_by_category(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_product", "dim_store", "dim_supplier", "dim_date"})
+    t = _star_for(spark, data_dir, {"dim_product", "dim_store", "dim_supplier", "dim_date"},
+                  {"dim_product": ["product_id", "category"]})
     return Sk.sample_sales_by_category(t["fact_sales"], t["dim_product"], seed=seed)
 
 
