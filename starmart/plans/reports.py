@@ -213,6 +213,8 @@ REPORT_COLUMNS = {
     "report_top10_customers": ["customer_id", "first_name", "last_name", "email", "country"],
     "report_customers_by_country": ["customer_id", "country"],
     "report_rating_vs_sales": ["product_id", "rating"],
+    "report_top5_stores": ["store_id", "name", "city", "country"],
+    "report_top5_suppliers": ["supplier_id", "name", "country"],
 }
 
 

@@ -152,12 +152,18 @@ def dim_product(staged: DataFrame, columns: list[str] | None = None) -> DataFram
     )
 
 
-def dim_store(staged: DataFrame) -> DataFrame:
-    return build_dimension(staged, STORE)
+def dim_store(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return build_dimension(staged, STORE, columns)
 
 
-def dim_supplier(staged: DataFrame) -> DataFrame:
-    return build_dimension(staged, SUPPLIER)
+def dim_supplier(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return build_dimension(staged, SUPPLIER, columns)
+
+
+# Columns the fact's key lookups read. Generated keys depend only on the natural key,
+# so dimensions built with just these give the fact the same keys as full ones.
+STORE_LOOKUP_COLUMNS = ["store_id", "name", "city"]
+SUPPLIER_LOOKUP_COLUMNS = ["supplier_id", "name"]
 
 
 def dim_date(staged: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     st = staged(spark, data_dir)
-    return S.fact_sales(st, S.dim_store(st), S.dim_supplier(st), S.dim_date(st))
+    return S.fact_sales(st, S.dim_store(st, S.STORE_LOOKUP_COLUMNS),
+                        S.dim_supplier(st, S.SUPPLIER_LOOKUP_COLUMNS), S.dim_date(st))
 
 
 def _star_for(
@@ -73,10 +74,14 @@ def _star_for(
     the scan of staged sales reads no others.
     """
     st = staged(spark, data_dir)
-    columns = columns or {}
-    pruned = {"dim_customer": S.dim_customer, "dim_seller": S.dim_seller, "dim_product": S.dim_product}
-    keyed = {"dim_store": S.dim_store, "dim_supplier": S.dim_supplier, "dim_date": S.dim_date}
-    tables = {d: pruned[d](st, columns.get(d)) if d in pruned else keyed[d](st) for d in dims}
+    columns = dict(columns or {})
+    # The fact's lookups read these columns of the keyed dimensions.
+    for dim, needed in (("dim_store", S.STORE_LOOKUP_COLUMNS), ("dim_supplier", S.SUPPLIER_LOOKUP_COLUMNS)):
+        if dim in columns:
+            columns[dim] = list(dict.fromkeys(needed + columns[dim]))
+    builders = {"dim_customer": S.dim_customer, "dim_seller": S.dim_seller, "dim_product": S.dim_product,
+                "dim_store": S.dim_store, "dim_supplier": S.dim_supplier}
+    tables = {d: S.dim_date(st) if d == "dim_date" else builders[d](st, columns.get(d)) for d in dims}
     tables["fact_sales"] = S.fact_sales(
         st, tables.get("dim_store"), tables.get("dim_supplier"), tables.get("dim_date")
     )
@@ -129,12 +134,19 @@ def report_quarterly_avg_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top5_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stores with the most revenue, with sales and mean check."""
-    return R.build_report("report_top5_stores", _star_for(spark, data_dir, {"dim_store"}))
+    return R.build_report(
+        "report_top5_stores",
+        _star_for(spark, data_dir, {"dim_store"}, {"dim_store": R.REPORT_COLUMNS["report_top5_stores"]}),
+    )
 
 
 def report_top5_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five suppliers with the most revenue, with their mean unit price."""
-    return R.build_report("report_top5_suppliers", _star_for(spark, data_dir, {"dim_supplier"}))
+    return R.build_report(
+        "report_top5_suppliers",
+        _star_for(spark, data_dir, {"dim_supplier"},
+                  {"dim_supplier": R.REPORT_COLUMNS["report_top5_suppliers"]}),
+    )
 
 
 def report_rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +255,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_share_of_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_store"})
+    t = _star_for(spark, data_dir, {"dim_store"}, {"dim_store": ["store_id", "name", "country"]})
     return A.store_share_of_country(t["fact_sales"], t["dim_store"])
 
 
@@ -264,7 +276,7 @@ def pet_match_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _star_for(spark, data_dir, {"dim_store", "dim_date"})
+    t = _star_for(spark, data_dir, {"dim_store", "dim_date"}, {"dim_store": ["store_id"]})
     return A.store_monthly_revenue(t["fact_sales"], t["dim_store"], t["dim_date"])
 
 
@@ -328,7 +340,8 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sales_by_category(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     t = _star_for(spark, data_dir, {"dim_product", "dim_store", "dim_supplier", "dim_date"},
-                  {"dim_product": ["product_id", "category"]})
+                  {"dim_product": ["product_id", "category"], "dim_store": ["store_id"],
+                   "dim_supplier": ["supplier_id"]})
     return Sk.sample_sales_by_category(t["fact_sales"], t["dim_product"], seed=seed)
 
 
