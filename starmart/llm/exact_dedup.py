@@ -166,3 +166,10 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
         "doc_id", F.col("stays.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
         stays.alias("kept"), F.substring_index("digest", "/", 1).alias("digest"), "file", "row",
     )
+
+
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `exact_duplicates` keeps."""
+    rows = located(docs, docs.columns)
+    repeats = exact_duplicates(docs).where(~F.col("kept")).select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+    return lookup(rows, materialize(repeats), ["_file", "_row"], "left_anti").drop("_file", "_row")

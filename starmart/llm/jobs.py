@@ -6,9 +6,12 @@ Every function takes a session and the folder holding `documents.parquet`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, exact_dedup, licenses, simhash
+from starmart.llm import bpe, decontaminate, exact_dedup, licenses, main_text, quality, simhash, token_counts, token_files, warc
 from starmart.queries import read_table
 
 
@@ -33,3 +36,58 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """License names and notices in every document."""
     return licenses.license_scan(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_path(name: str) -> str:
+    """A file of the folder of tokenizer files, which the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document in binary token files written for the purpose."""
+    return token_files.tokenized(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture index of WARC archives written from all pages.
+
+    The table has no time of capture. Page ids rise as pages are captured, so each counts
+    as one second.
+    """
+    captured = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id"))
+    found = warc.archived(read_table(spark, data_dir, "pages"), captured)
+    return found.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured", "archive", "offset", "length",
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.GradeModel:
+    """The quality model of the folder's rated documents."""
+    ratings = quality.label_grades(read_table(spark, data_dir, "labels"))
+    return quality.fit(read_table(spark, data_dir, "documents"), ratings, levels=3)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to train on."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.graded(docs, quality_model(spark, data_dir)).select("doc_id", "quality.*")
+
+
+def token_counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters and unigram tokens of every document."""
+    return token_counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(read_table(spark, data_dir, "pages"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
+from starmart.operators.keys import lookup
 from starmart.session import materialize
 
 SHINGLE_WORDS = 4
@@ -163,3 +164,15 @@ def near_duplicates(
     return prints.join(named, "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, less all but one document of each component.
+
+    The document with the smallest doc_id stays. Rows without doc_id stay.
+    """
+    found = near_duplicates(docs, shingle_words, radius)
+    repeats = materialize(found.where("doc_id != component_id").select("doc_id").distinct())
+    return lookup(docs, repeats, "doc_id", "left_anti")
