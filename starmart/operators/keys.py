@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-# Lookup tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables up to this size are broadcast; larger ones are shuffled.
+BROADCAST_MAX_BYTES = 48 << 20
 
 _POS_MASK = (1 << 33) - 1
 
@@ -71,17 +71,28 @@ def dense_index(
     )
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """About how much memory one row takes: 16 bytes a column, and the text in it."""
+    size = F.lit(16 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(df[name]), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(df[name]))), F.lit(0))
+    return size
+
+
 def lookup(
     left: DataFrame,
     dim: DataFrame,
-    on: list[str] | Column,
+    on: list[str] | str,
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within bounds.
+    """Join a lookup table, broadcasting it only when its measured size is within bounds.
 
     Larger lookup tables fall back to a shuffle join, where adaptive execution can
     still split skewed keys.
     """
-    small = dim.count() <= max_broadcast_rows
-    return left.join(F.broadcast(dim) if small else dim, on, how)
+    size = dim.select(F.sum(_row_bytes(dim).cast("long"))).first()[0] or 0
+    return left.join(F.broadcast(dim) if size <= max_broadcast_bytes else dim, on, how)
