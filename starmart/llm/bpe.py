@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.memo import Remembered
+from starmart.llm.words import Words, portions
 
 # Encoded words remembered by a task; about 200 bytes each.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 
 
 @functools.cache
@@ -138,12 +139,14 @@ class Tokenizer:
         self.byte_of = {c: i for i, c in enumerate(byte_symbols())}
 
         self.word = Remembered(self._word, REMEMBERED_WORDS)
+        self.unit = Remembered(self.encode, REMEMBERED_WORDS)
 
     def _word(self, word: str) -> bytes:
         ids = self.merges.word(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _plain(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
         if self.composes:
             text = unicodedata.normalize("NFC", text)
         if self.lowers:  # character by character, so a final sigma is like any other
@@ -155,10 +158,17 @@ class Tokenizer:
         if self.special is None or not self.special.search(text):
             return self._plain(text)
         return b"".join(
-            np.array([self.added[part]], dtype="<u4").tobytes() if part in self.added else self._plain(part)
+            struct.pack("<I", self.added[part]) if part in self.added else self._plain(part)
             for part in self.special.split(text)
         )
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text. If no word holds a space, texts are cut at spaces first."""
+        if self.words("a b") != ["a", "b"]:
+            return [np.frombuffer(self.encode(t), "<u4") for t in texts]
+        table = Words(texts)
+        return table.ids([self.unit[w] for w in table.distinct])
+
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """The text of the ids in pieces, one for each token.
 
@@ -203,13 +213,13 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(tokenizer_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [tokenizer.encode(t.as_py() or "") for t in part["text"]]
-                texts = ["".join(tokenizer.decode(np.frombuffer(i, "<u4").tolist())) for i in ids]
+            names = batch["doc_id"]
+            for start, part in portions(batch["text"]):
+                ids = tokenizer.encode_all(part)
+                texts = ["".join(tokenizer.decode(i.tolist())) for i in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
-                     pa.array(texts, pa.string())],
+                    [names.slice(start, len(part)), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
+                     pa.array(map(len, ids), pa.int64()), pa.array(texts, pa.string())],
                     names=["doc_id", "ids", "n_tokens", "decoded"],
                 )
 

@@ -41,25 +41,30 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def located(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns with each row's content locator (_file, _row), equal at every read.
+def located(docs: DataFrame) -> DataFrame:
+    """Every row as (document, file, row): its columns, and a locator equal at every read.
 
     Rows that do not come straight from files are first written to the shared folder.
     """
-    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    def placed(df: DataFrame) -> DataFrame:
+        return df.select(
+            F.struct(*[df[c] for c in df.columns]).alias("document"),
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
+        )
+
     try:
-        return docs.select(*columns, *place)
+        return placed(docs)
     except AnalysisException:
         path = scratch_path(docs.sparkSession, "documents")
-        docs.select(*columns).write.parquet(path)
-        return docs.sparkSession.read.schema(docs.select(*columns).schema).parquet(path).select(*columns, *place)
+        docs.write.parquet(path)
+        return placed(docs.sparkSession.read.schema(docs.schema).parquet(path))
 
 
-def arrivals(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def arrivals(rows: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """The records of `located` documents that the stream reads."""
-    return docs.select(
-        digest(normalised(F.col("text"))).alias("digest"), F.col("doc_id").cast("long"),
-        F.col("_file").alias("file"), F.col("_row").alias("row"),
+    return rows.select(
+        digest(normalised(F.col("document.text"))).alias("digest"),
+        F.col("document.doc_id").cast("long").alias("doc_id"), "file", "row",
     )
 
 
@@ -107,28 +112,24 @@ def entries(spark: SparkSession, out: str) -> DataFrame:
     ).select("digest", "last.*")
 
 
-def differing(docs: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
-    """Records whose bytes differ from those of the record that stays, with their text.
+def differing(rows: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """Places of rows whose bytes differ from those of the record that stays, with their text.
 
     Copies of a text that fills a large part of the table are dealt over replicas of the
     text that stays, so no task compares them all.
     """
-    repeated = groups.where("copies > 1").select("digest", "stays.file", "stays.row", "copies")
-    text = normalised(F.col("text"))
-    members = lookup(
-        docs.select(digest(text).alias("digest"), "_file", "_row", text.alias("bytes")), repeated, "digest", "inner"
+    repeated = groups.where("copies > 1").select(
+        "digest", F.col("stays.file").alias("first_file"), F.col("stays.row").alias("first_row"), "copies"
     )
-    is_first = (F.col("_file") == F.col("file")) & (F.col("_row") == F.col("row"))
+    text = normalised(F.col("document.text"))
+    members = lookup(rows.select(digest(text).alias("digest"), "file", "row", text.alias("bytes")), repeated, "digest", "inner")
+    is_first = (F.col("file") == F.col("first_file")) & (F.col("row") == F.col("first_row"))
     replicas = F.floor(F.col("copies") / COPIES_PER_REPLICA).cast("int")
     stays = members.where(is_first).select(
         "digest", F.col("bytes").alias("kept"), F.explode(F.sequence(F.lit(0), replicas)).alias("replica")
     )
-    copies = members.where(~is_first).withColumn(
-        "replica", F.pmod(F.xxhash64("_file", "_row"), replicas + 1).cast("int")
-    )
-    return copies.join(stays, ["digest", "replica"]).where("bytes != kept").select(
-        F.col("_file").alias("file"), F.col("_row").alias("row"), "bytes"
-    )
+    copies = members.where(~is_first).withColumn("replica", F.pmod(F.xxhash64("file", "row"), replicas + 1).cast("int"))
+    return copies.join(stays, ["digest", "replica"]).where("bytes != kept").select("file", "row", "bytes")
 
 
 def regrouped(records: DataFrame, other: DataFrame) -> DataFrame:
@@ -149,8 +150,12 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     doc_id stay only when no row of the group has one. Of rows that repeat a doc_id and
     text, one is kept. An empty table gives an empty result; other columns are ignored.
     """
-    spark = docs.sparkSession
-    rows = located(docs, ["doc_id", "text"])
+    return decisions(located(docs), digest)
+
+
+def decisions(rows: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """`exact_duplicates` of rows that `located` returned."""
+    spark = rows.sparkSession
     base = scratch_path(spark, "dedup")
     arrivals(rows, digest).write.parquet(f"{base}/inbox")
     watch(spark, f"{base}/inbox", f"{base}/state", f"{base}/entries")
@@ -170,6 +175,6 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `exact_duplicates` keeps."""
-    rows = located(docs, docs.columns)
-    repeats = exact_duplicates(docs).where(~F.col("kept")).select(F.col("file").alias("_file"), F.col("row").alias("_row"))
-    return lookup(rows, materialize(repeats), ["_file", "_row"], "left_anti").drop("_file", "_row")
+    rows = located(docs)
+    repeats = materialize(decisions(rows).where(~F.col("kept")).select("file", "row"))
+    return lookup(rows, repeats, ["file", "row"], "left_anti").select("document.*")

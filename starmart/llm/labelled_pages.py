@@ -39,8 +39,8 @@ OTHERS = [
         "comment-content", "ad-content", "sidebar-content", "footer-content", "main-menu", "comment-body", "comment-text",
         "cookie-notice", "site-notice", "site-header", "site-footer", "reader-comments", "user-comments",
     )],
-    *[(tag, name, f"<h4>Readers say</h4><ol><li>{WORDS}</li></ol><div>{WORDS}</div>") for tag, name in (
-        ("div", "comments"), ("section", "comment-list"), ("ol", "comments"),
+    *[(tag, name, f"<{h}>Readers say</{h}><ol><li>{WORDS}</li></ol><div>{WORDS}</div>") for h in ("h2", "h3", "h4") for tag, name in (
+        ("div", "comments"), ("section", "comments"), ("section", "related"), ("ol", "comments"),
     )],
 ]
 

@@ -138,7 +138,10 @@ def features(page: Page) -> list[list[str]]:
     found = []
     for e in page.elements:
         share = round(4 * e.linked / e.length) if e.length else 0
-        found.append([f"<{e.tag}>", f"<{page.elements[e.parent].tag}><{e.tag}>", f"links {share}", *e.names])
+        # A header of the text itself is not that of the page, and some pages have no container.
+        parent = page.elements[e.parent].tag
+        inside = [f"<{e.tag}> in <{parent}>"] if e.tag in ("header", "footer") or parent == "body" else []
+        found.append([f"<{e.tag}>", f"links {share}", *inside, *e.names])
     return found
 
 

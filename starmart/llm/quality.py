@@ -33,7 +33,7 @@ DIMENSIONS = 1 << 18
 MAX_RATED = 16_000
 BATCH, STEPS, RATE, SHRINKAGE = 250, 1600, 0.5, 1e-5
 # A document is accepted when its chance to have the top grade is at least this.
-ACCEPT = 0.6
+ACCEPT = 0.5
 
 REPEATED = 0  # the feature that counts words equal to the word before
 _LETTERS = re.compile(r"[^\W_]+")

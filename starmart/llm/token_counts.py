@@ -14,16 +14,19 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.memo import Remembered
+from starmart.llm.words import Words, portions
 
 SPACE = "▁"
-# Trie nodes and words remembered by a task; a node takes about 200 bytes.
-MOST_NODES = 500_000
+# Trie nodes and words remembered by a task; a node takes about 200 bytes, a word 150.
+MOST_NODES = 600_000
+MOST_WORDS = 1_000_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
@@ -101,16 +104,21 @@ class Counter:
     """Counts the tokens of texts; a space stands before the first word."""
 
     def __init__(self, vocabulary: dict[str, float]):
-        trie = PrefixTrie(vocabulary)
-        self.word = Remembered(trie.count, MOST_NODES)
-        self.spaced = Remembered(lambda w: trie.count(SPACE + w), MOST_NODES)
-
-    def count(self, text: str) -> int:
-        if not text:
-            return 0
-        if "  " in text or SPACE in text:
-            return sum(map(self.word.__getitem__, _WORDS(SPACE + text.replace(" ", SPACE))))
-        return sum(map(self.spaced.__getitem__, text.split(" ")))
+        self.trie = PrefixTrie(vocabulary)
+        self.word = Remembered(lambda w: self.trie.count(SPACE + w), MOST_WORDS)
+
+    def counts(self, texts: list[str]) -> np.ndarray:
+        # Pieces may hold several spaces, so words with more than one before them are cut apart.
+        spaced = [i for i, t in enumerate(texts) if not t or "  " in t or SPACE in t]
+        rest = list(texts)
+        for i in spaced:
+            rest[i] = ""
+        table = Words(rest)
+        found = table.totals([self.word[w] for w in table.distinct])
+        for i in spaced:
+            text = texts[i] and SPACE + texts[i].replace(" ", SPACE)
+            found[i] = sum(map(self.trie.count, _WORDS(text)))
+        return found
 
 
 @functools.lru_cache(maxsize=2)
@@ -129,7 +137,7 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = load(model_file)
         for batch in batches:
-            counts = [counter.count(t.as_py()) for t in batch["text"]]
+            counts = np.concatenate([np.zeros(0, np.int64), *(counter.counts(t) for _, t in portions(batch["text"]))])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["n_chars"], pa.array(counts, pa.int64())], names=["doc_id", "n_chars", "n_tokens"]
             )

@@ -38,6 +38,7 @@ from tokenizers import Tokenizer
 from starmart.llm.bpe import BYTE_LEVEL_WORDS, byte_symbols
 from starmart.llm.memo import Remembered
 from starmart.llm.shared_files import reading, written
+from starmart.llm.words import Words, portions
 from starmart.session import materialize, scratch_path
 
 MAGIC = b"DACIDS01"
@@ -46,7 +47,8 @@ RANK_BITS = 512
 END_ID = 0
 # A file is closed once it holds this many ids, which bounds a task's memory.
 IDS_PER_FILE = 8_000_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
+FIRST = "\0"  # marks a text's first word, before which no space stands
 
 
 def pack(ids: np.ndarray) -> tuple[list[int], list[bytes]]:
@@ -138,8 +140,8 @@ class TokenFile:
 class Encoder:
     """Ids of whole texts by the tokenizers library, for byte-level BPE files.
 
-    Words are encoded by the library's model once and remembered. White space begins a
-    word, so a text can be cut before each single space.
+    Distinct words are encoded by the library's model once and remembered. White space
+    begins a word, so a text can be cut before each single space.
     """
 
     def __init__(self, path: str):
@@ -152,21 +154,28 @@ class Encoder:
             ids = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(symbols))]
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        self.words = words
-        self.word = Remembered(encode, REMEMBERED_WORDS)
-        self.spaced = Remembered(lambda u: b"".join(map(self.word.__getitem__, words(" " + u))), REMEMBERED_WORDS)
+        marks = Remembered(encode, REMEMBERED_WORDS // 10)
+
+        def encode_unit(unit: str) -> bytes:
+            text = unit[1:] if unit.startswith(FIRST) else " " + unit
+            # Punctuation and short words come back at once in other company.
+            return b"".join([marks[w] if len(w) < 4 else encode(w) for w in words(text)])
+
+        self.unit = Remembered(encode_unit, REMEMBERED_WORDS)
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
-        self.gap = re.compile(r"\s ").search
+        self.whole = re.compile("|".join([*map(re.escape, added), r"\s ", FIRST])).search
 
-    def ids(self, text: str) -> np.ndarray:
-        if self.special(text):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        if self.gap(text):
-            return np.frombuffer(b"".join(map(self.word.__getitem__, self.words(text))), "<u4")
-        first, *others = text.split(" ")
-        start = b"".join(map(self.word.__getitem__, self.words(first)))
-        return np.frombuffer(start + b"".join(map(self.spaced.__getitem__, others)), "<u4")
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text. Where white space follows white space, the library cuts the text."""
+        whole = [i for i, t in enumerate(texts) if self.whole(t)]
+        rest = [FIRST + t for t in texts]
+        for i in whole:
+            rest[i] = FIRST
+        table = Words(rest)
+        found = table.ids([self.unit[w] for w in table.distinct])
+        for i in whole:
+            found[i] = np.array(self.library.encode(texts[i], add_special_tokens=False).ids, dtype=np.uint32)
+        return found
 
 
 @functools.lru_cache(maxsize=2)
@@ -198,14 +207,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, ids_per_file
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "path": path, "n_tokens": held}])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                found = np.append(encoder.ids(text.as_py() or ""), end)
-                doc_ids.append(-1 if doc_id is None else doc_id)
-                ids.append(found.astype(np.uint32))
-                held += len(found)
-                if held >= ids_per_file:
-                    yield close()
-                    doc_ids, ids, held, number = [], [], 0, number + 1
+            names = batch["doc_id"].to_pylist()
+            for start, texts in portions(batch["text"]):
+                for doc_id, found in zip(names[start:], encoder.ids(texts)):
+                    doc_ids.append(-1 if doc_id is None else doc_id)
+                    ids.append(np.append(found, end))
+                    held += len(ids[-1])
+                    if held >= ids_per_file:
+                        yield close()
+                        doc_ids, ids, held, number = [], [], 0, number + 1
         if ids:
             yield close()
 

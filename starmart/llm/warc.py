@@ -207,14 +207,15 @@ def merged_index(runs: DataFrame) -> DataFrame:
     order = ["url_key", "captured", "archive", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or table.num_rows == 0:
+        pieces = [b for b in batches if b.num_rows]
+        if not pieces:
             return
+        table = pa.Table.from_batches(pieces)
         keys = list(zip(*(table[c].to_pylist() for c in order)))
         # A run's piece ends where the next key is smaller.
         cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
-        pieces = [keys[a:b] for a, b in zip(cuts, cuts[1:])]
-        yield from table.take([cuts[r] + i for r, i in merge(pieces)]).combine_chunks().to_batches()
+        parts = [keys[a:b] for a, b in zip(cuts, cuts[1:])]
+        yield from table.take([cuts[r] + i for r, i in merge(parts)]).combine_chunks().to_batches()
 
     return runs.repartitionByRange(*order).mapInArrow(run, INDEX)
 
