@@ -108,18 +108,18 @@ def parse_date_text(s: str | Column) -> Column:
     """
     s = col_(s)
     return F.coalesce(
-        F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "M/d/yyyy")),
-        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")),
+        F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(s, "M/d/yyyy")),
+        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd")),
     )
 
 
 def parse_int_text(s: str | Column) -> Column:
     """Parse plain integer text ('-12') into int; null when malformed or out of range."""
     s = col_(s)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
 
 
 def parse_decimal_text(s: str | Column, dtype: T.DecimalType) -> Column:
     """Parse plain decimal text ('12.5', '-.5', '3') into `dtype`; null when malformed."""
     s = col_(s)
-    return F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), s.try_cast(dtype))
+    return F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), s.try_cast(dtype))

@@ -212,7 +212,7 @@ def customer_rfm(staged: DataFrame) -> DataFrame:
     per = rows.groupBy(F.col("sale_customer_id").alias("customer_id")).agg(
         F.max("sale_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(money("sale_total_price", "sale total")).cast("double").alias("monetary"),
+        F.sum(F.round("sale_total_price", 2)).cast("double").alias("monetary"),
     )
     # The reference date is one value, computed by a global max aggregation.
     ref = rows.agg(F.max("sale_date")).first()[0]

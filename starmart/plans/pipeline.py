@@ -13,6 +13,7 @@ files, assigns the same ids, and overwrites the unfinished batch folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,12 @@ DIMENSION_KEYS = {
 }
 
 BATCH_SCHEMA = T.StructType(
-    list(STAGED_SCHEMA.fields) + [T.StructField("file_name", T.StringType(), True)]
+    list(STAGED_SCHEMA.fields)
+    + [T.StructField("file_name", T.StringType(), True), T.StructField("record_no", T.IntegerType(), True)]
 )
 
+REJECT_SCHEMA = "file_name string, arrived_at timestamp, record_no int, reason string"
+
 
 def _counts(spark: SparkSession, counts: dict[str, int], name_col: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), f"{name_col} string, row_count bigint")
@@ -66,22 +70,40 @@ def validate_star(star: Star) -> None:
         require_no_violations(dangling, f"fact_sales.{key} not in {dim}")
 
 
+def _versions(warehouse: str) -> str:
+    return table_path(warehouse, "star-commits")
+
+
 def build_star(staged: DataFrame, warehouse: str) -> DataFrame:
-    """Build, validate and store the seven star tables; one row count per stored table.
+    """Build, store and validate the seven star tables; one row count per stored table.
 
-    The fact is checkpointed before validation, so an amount that does not fit the
-    warehouse precision fails the job before anything is written.
+    The tables are written to a new folder of the warehouse and checked there. Only when
+    all are stored and valid does a commit record name that folder, so a build that fails
+    at any point leaves the tables of the build before it in place. The record also holds
+    the rows read: one for each row of the fact.
     """
-    star = build_star_frames(staged)
-    star.fact_sales = materialize(star.fact_sales)
-    validate_star(star)
-    counts = {name: write_table(df, table_path(warehouse, name))
-              for name, df in star.tables().items()}
-    return _counts(staged.sparkSession, {n: counts[n] for n in STAR_TABLES}, "table_name")
+    spark = staged.sparkSession
+    number = len(committed_batches(spark, _versions(warehouse))) + 1
+    folder = table_path(warehouse, f"star-{number:06d}-{uuid.uuid4().hex[:8]}")
+    frames = build_star_frames(staged).tables()
+    counts = {name: write_table(df, table_path(folder, name)) for name, df in frames.items()}
+    validate_star(Star(**_read_tables(spark, folder)))
+    commit = _counts(spark, {n: counts[n] for n in STAR_TABLES}, "table_name")
+    log = commit.withColumns({"folder": F.lit(folder), "rows_read": F.lit(counts["fact_sales"])})
+    write_table(log, table_path(_versions(warehouse), f"commit-{number:06d}"))
+    return commit
+
+
+def _read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(table_path(folder, name)) for name in STAR_TABLES}
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(warehouse, name)) for name in STAR_TABLES}
+    """The tables of the last build that finished."""
+    commits = committed_batches(spark, _versions(warehouse))
+    if not commits:
+        raise FileNotFoundError(f"no star has been built in {warehouse}")
+    return _read_tables(spark, spark.read.parquet(commits[-1]).first()["folder"])
 
 
 # ---------------------------------------------------------------- reports
@@ -90,8 +112,10 @@ def build_reports(star: dict[str, DataFrame], target: str) -> DataFrame:
     """Compute the nine reports over the star and store each under its name.
 
     Every report's column types are checked against the report store's types before
-    anything is written, so an unsupported type fails the job up front.
+    anything is written, so an unsupported type fails the job up front. The fact is
+    computed once for all reports.
     """
+    star = {**star, "fact_sales": materialize(star["fact_sales"])}
     reports = {name: R.build_report(name, star) for name in R.REPORT_NAMES}
     for name, df in reports.items():
         report_columns(name, df.schema)
@@ -115,23 +139,37 @@ def staged_append(staged: DataFrame, landing: DataFrame, state: str) -> DataFram
     again. Rejected files are written to the `rejects` folder of the load and never
     load. Rerunning, or resuming after a stop, gives the same table.
     """
+    load_landing(staged, landing, state)
+    loaded = loaded_sales(staged.sparkSession, state)
+    return staged.select(*STAGED_SCHEMA.fieldNames()).unionByName(loaded.select("id", *STAGED_COLUMNS))
+
+
+def loaded_sales(spark: SparkSession, state: str) -> DataFrame:
+    """The records loaded so far, with their row ids, files and record numbers."""
+    return read_batches(spark, table_path(state, "batches"), BATCH_SCHEMA)
+
+
+def rejected_files(spark: SparkSession, state: str) -> DataFrame:
+    """The files set aside so far, each with its first bad record."""
+    return read_batches(spark, table_path(state, "rejects"), REJECT_SCHEMA)
+
+
+def load_landing(staged: DataFrame, landing: DataFrame, state: str) -> None:
+    """Load the records of files not seen before, and set aside those that are rejected.
+
+    Files loaded or set aside earlier are left out before any parsing.
+    """
     spark = staged.sparkSession
-    batches_dir = table_path(state, "batches")
-    loaded = read_batches(spark, batches_dir, BATCH_SCHEMA)
-    parsed = parse_landing(landing)
-    known = loaded.select("file_name").distinct()
-    new = lookup(parsed.accepted, known, ["file_name"], "left_anti")
-    if new.limit(1).count():
+    loaded = loaded_sales(spark, state)
+    known = loaded.select("file_name").unionByName(rejected_files(spark, state).select("file_name")).distinct()
+    parsed = parse_landing(lookup(landing, known, ["file_name"], "left_anti"))
+    if not parsed.rejected.isEmpty():
+        write_table(parsed.rejected, table_path(table_path(state, "rejects"), f"batch-{uuid.uuid4().hex}"))
+    if not parsed.accepted.isEmpty():
         top = staged.select("id").unionByName(loaded.select("id")).agg(F.max("id")).first()[0]
         first_id = int(top or 0) + 1
-        name = f"batch-{first_id:020d}"
-        write_table(parsed.rejected, table_path(table_path(state, "rejects"), name))
-        rows = number_new_sales(new, first_id).select(*STAGED_SCHEMA.fieldNames(), "file_name")
-        write_table(rows, table_path(batches_dir, name))
-        loaded = read_batches(spark, batches_dir, BATCH_SCHEMA)
-    return staged.select(*STAGED_SCHEMA.fieldNames()).unionByName(
-        loaded.select("id", *STAGED_COLUMNS)
-    )
+        rows = number_new_sales(parsed.accepted, first_id).select(*BATCH_SCHEMA.fieldNames())
+        write_table(rows, table_path(table_path(state, "batches"), f"batch-{first_id:020d}"))
 
 
 def loaded_batch_count(spark: SparkSession, state: str) -> int:
@@ -139,13 +177,11 @@ def loaded_batch_count(spark: SparkSession, state: str) -> int:
 
 
 def new_fact_rows(
-    staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame
+    staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame, state: str
 ) -> DataFrame:
-    """Fact rows for all accepted landing records, numbered after the staged table's ids."""
-    parsed = parse_landing(landing)
-    top = staged.agg(F.max("id")).first()[0]
-    numbered = number_new_sales(parsed.accepted, int(top or 0) + 1)
-    return fact_sales_incremental(numbered, wh_store, wh_supplier)
+    """Fact rows for all landing records that the load in `state` accepts, with its row ids."""
+    load_landing(staged, landing, state)
+    return fact_sales_incremental(loaded_sales(staged.sparkSession, state), wh_store, wh_supplier)
 
 
 # ---------------------------------------------------------------- everything
@@ -157,8 +193,9 @@ def csv_to_reports(staged: DataFrame, landing: DataFrame, warehouse: str, state:
     row count of every stored table: the staged table, seven star tables, nine reports.
     """
     spark = staged.sparkSession
-    full = staged_append(staged, landing, state)
-    staged_rows = full.count()
+    stored = table_path(warehouse, f"staged_sales-{uuid.uuid4().hex[:8]}")
+    staged_rows = write_table(staged_append(staged, landing, state), stored)
+    full = spark.read.parquet(stored)
     star_counts = build_star(full, warehouse).collect()
     report_counts = build_reports(read_star(spark, warehouse), warehouse).collect()
     counts = {"staged_sales": staged_rows}

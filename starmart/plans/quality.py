@@ -219,10 +219,9 @@ def staged_profile(staged: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
     )
-    type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    return prof.select(
-        "column_name", type_map[F.col("column_name")].alias("data_type"), "rows", "null_count",
-        "distinct_count",
+    columns = staged.sparkSession.createDataFrame([(c, types[c]) for c in cols], "column_name string, data_type string")
+    return columns.join(prof, "column_name", "left").fillna(0, ["rows", "null_count", "distinct_count"]).select(
+        "column_name", "data_type", "rows", "null_count", "distinct_count"
     )
 
 

@@ -365,6 +365,7 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.new_fact_rows(
         staged(spark, data_dir), landing(spark, data_dir),
         _wh(spark, data_dir, "wh_store"), _wh(spark, data_dir, "wh_supplier"),
+        _warehouse_for(spark, data_dir, "append"),
     )
 
 

@@ -31,12 +31,17 @@ _FIELD = re.compile(
     r'(?:"((?:[^"]|"")*)"|((?:[^,"\r\n]|\r(?!\n))*))(,|\r\n|\n|\Z)',
     re.DOTALL,
 )
+# A quoted field with text between its closing quote and the next separator. The quoted
+# part is matched without giving back, so a quote that is never closed does not match.
+_QUOTED_WITH_REST = re.compile(r'"((?:[^"]|"")*+)"((?:[^,\r\n]|\r(?!\n))*)(?=,|\r\n|\n|\Z)')
+
 
 def split_records(body: str) -> list[list[str | None]]:
     """Split CSV text into records of fields; the header line is included.
 
     An unquoted empty field is None and a quoted empty field is ''. A quote that is
-    never closed makes the rest of the text one last field of the current record.
+    never closed makes the rest of the text one last field of the current record. Text
+    after a closing quote belongs to the field, up to the next separator.
     A stray quote inside an unquoted field is kept as text up to the next separator.
     """
     records: list[list[str | None]] = []
@@ -47,19 +52,26 @@ def split_records(body: str) -> list[list[str | None]]:
     while True:
         m = _FIELD.match(body, pos)
         if m is None:
-            if body[pos] == '"':
+            closed = _QUOTED_WITH_REST.match(body, pos)
+            if closed is None and body[pos] == '"':
                 # Unterminated quote: the rest of the text belongs to this field.
                 fields.append(body[pos + 1:].replace('""', '"'))
                 records.append(fields)
                 return records
-            # A quote inside an unquoted field: take text up to the next separator.
-            stop = pos
-            while stop < n and body[stop] not in ",\n":
-                stop += 1
-            end = stop
-            if body[stop - 1:stop + 1] == "\r\n" and stop > pos:
-                end = stop - 1
-            fields.append(body[pos:end])
+            if closed is not None:
+                stop = closed.end()
+                fields.append(closed[1].replace('""', '"') + closed[2])
+                if body[stop : stop + 1] == "\r":
+                    stop += 1
+            else:
+                # A quote inside an unquoted field: take text up to the next separator.
+                stop = pos
+                while stop < n and body[stop] not in ",\n":
+                    stop += 1
+                end = stop
+                if body[stop - 1:stop + 1] == "\r\n" and stop > pos:
+                    end = stop - 1
+                fields.append(body[pos:end])
             if stop >= n:
                 records.append(fields)
                 return records

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,8 @@ def daily_revenue_updates(stream: DataFrame, lateness_days: int = LATENESS_DAYS)
     its file's UTC arrival day. The state key pairs the sale day with the event time
     least(sale day, arrival day): for every kept record that event time is at most
     `lateness_days` behind the newest arrival seen, so the watermark never drops a
-    kept record, while days further back leave the state.
+    kept record, while days further back leave the state. The watermark lies one day
+    behind the bound, because Spark also drops rows that are exactly as old as it.
     """
     records = accepted_file_records(type_files(split_files(stream)))
     arrival_day = utc_date("arrived_at")
@@ -106,7 +108,7 @@ def daily_revenue_updates(stream: DataFrame, lateness_days: int = LATENESS_DAYS)
         "event_day", F.to_timestamp(F.least(F.col("sale_date"), arrival_day))
     )
     return (
-        kept.withWatermark("event_day", f"{lateness_days} days")
+        kept.withWatermark("event_day", f"{lateness_days + 1} days")
         .groupBy("sale_date", "event_day")
         .agg(
             F.count(F.lit(1)).alias("sales"),
@@ -169,16 +171,18 @@ def _resend_filter(window_us: int):
             state.remove()
             return
         last = state.get[0] if state.exists else None
+        # All copies have one body; only their names and times are held and put in order.
+        body, copies = None, []
         for pdf in frames:
-            pdf = pdf.sort_values(["_us", "file_name"])
-            keep = []
-            for now in pdf["_us"]:
-                now = int(now)
-                keep.append(last is None or now - last > window_us)
-                last = now
-            kept = pdf[keep]
-            if len(kept):
-                yield kept[["file_name", "arrived_at", "body"]]
+            body = pdf["body"].iloc[0]
+            copies += zip(pdf["_us"].tolist(), pdf["file_name"], pdf["arrived_at"])
+        keep = []
+        for now, name, arrived in sorted(copies, key=lambda c: c[:2]):
+            if last is None or now - last > window_us:
+                keep.append((name, arrived, body))
+            last = now
+        if keep:
+            yield pd.DataFrame(keep, columns=["file_name", "arrived_at", "body"])
         state.update((last,))
         state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
 

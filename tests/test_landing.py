@@ -126,3 +126,18 @@ def test_late_sales_and_file_summary_match_python(spark, request, folder):
     got = {r.file_name: (r.accepted, r.records, r.first_sale_date, r.last_sale_date, r.revenue)
            for r in Q.landing_file_summary(spark, data).collect()}
     assert got == summary
+
+
+def test_text_after_a_closing_quote_ends_at_the_next_separator():
+    assert split_records('h\n1,"abc"x\n2,"d""e" y,z\r\n3,"a,b"\n') == [["h"], ["1", "abcx"], ["2", 'd"e y', "z"], ["3", "a,b"]]
+    assert split_records('h\n1,"never ""closed, x\n2') == [["h"], ["1", 'never "closed, x\n2']]
+
+
+def test_numbers_and_dates_do_not_take_a_line_end(spark):
+    from starmart.functions.scalar import parse_date_text, parse_decimal_text, parse_int_text
+
+    # Made-up field texts.
+    row = spark.createDataFrame([("12\n", "2024-01-02\n", "12")], "n string, d string, ok string").select(
+        parse_int_text("n"), parse_decimal_text("n", T.DecimalType(5, 2)), parse_date_text("d"), parse_int_text("ok")
+    ).first()
+    assert tuple(row) == (None, None, None, 12)

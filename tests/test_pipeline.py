@@ -100,3 +100,43 @@ def test_csv_to_reports_reports_every_table(spark, tiny, workdir):
     again = {r.table_name: r.row_count for r in P.csv_to_reports(
         st, land, os.path.join(workdir, "wh"), os.path.join(workdir, "log")).collect()}
     assert again == counts
+
+
+def test_a_failed_build_leaves_all_stored_tables(spark, tiny, workdir, monkeypatch):
+    st = staged(spark, tiny)
+    P.build_star(st, workdir)
+    before = {n: _rows(df) for n, df in P.read_star(spark, workdir).items()}
+    written = []
+
+    def failing(df, path, mode="overwrite"):
+        written.append(path)
+        if len(written) == 4:
+            raise OSError("disk full")
+        return write_table(df, path, mode)
+
+    write_table = P.write_table
+    monkeypatch.setattr(P, "write_table", failing)
+    with pytest.raises(OSError):
+        P.build_star(st.where("id % 2 = 0"), workdir)
+    assert {n: _rows(df) for n, df in P.read_star(spark, workdir).items()} == before
+
+
+def test_rejected_files_are_set_aside_without_new_records(spark, tiny, workdir):
+    # A made-up file whose only record has too few fields.
+    st = staged(spark, tiny)
+    bad = spark.sql("SELECT 'bad.csv' AS file_name, timestamp'2024-01-02 00:00:00' AS arrived_at, 'h\\n1,2\\n' AS body")
+    for _ in range(2):
+        assert P.staged_append(st, bad, workdir).count() == st.count()
+        assert [(r.file_name, r.reason) for r in P.rejected_files(spark, workdir).collect()] == [("bad.csv", "field_count")]
+
+
+def test_fact_rows_bear_the_ids_of_the_load(spark, tiny, workdir):
+    from starmart.queries import _wh
+
+    st, land = staged(spark, tiny), landing(spark, tiny)
+    late = land.orderBy(F.desc("arrived_at")).limit(2)
+    args = (_wh(spark, tiny, "wh_store"), _wh(spark, tiny, "wh_supplier"), workdir)
+    first = {(r.file_name, r.record_no): r.sale_id for r in P.new_fact_rows(st, late, *args).collect()}
+    again = {(r.file_name, r.record_no): r.sale_id for r in P.new_fact_rows(st, land, *args).collect()}
+    assert first.items() <= again.items() and len(set(again.values())) == len(again)
+    assert set(again.values()) == {r.id for r in P.staged_append(st, land, workdir).collect()} - {r.id for r in st.select("id").collect()}

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starmart.plans.customers import customer_segments
-from starmart.plans.demand import forecast_next_month, monthly_units
+from starmart.plans.demand import demand_forecast, forecast_next_month, monthly_units
 from starmart.queries import customer_rfm, staged
 
 
@@ -62,10 +62,24 @@ def test_forecast_beats_last_month_on_held_out_months(spark, small):
         assert fc.where(F.col("forecast_month") != F.lit(target)).count() == 0
 
 
-def test_forecast_fills_months_without_sales(spark):
-    # Made-up history: product 1 sells 10 units in January and March, none in February.
-    rows = [(1, dt.date(2024, 1, 1), 10), (1, dt.date(2024, 3, 1), 10)]
+def test_forecast_uses_all_months_and_fills_those_without_sales(spark):
+    # Made-up history: product 1 sells 10 units in January and March, none in February;
+    # product 2 sold only long before.
+    rows = [(1, dt.date(2024, 1, 1), 10), (1, dt.date(2024, 3, 1), 10), (2, dt.date(2021, 1, 1), 5)]
     monthly = spark.createDataFrame(rows, "product_id int, month date, units bigint")
-    r = forecast_next_month(monthly, dt.date(2024, 3, 1), window=3, level=3, trend_weight=0.0).first()
-    assert r.forecast_month == dt.date(2024, 4, 1)
-    assert abs(r.forecast_units - 20 / 3) < 1e-9
+    found = {r.product_id: r for r in forecast_next_month(monthly, dt.date(2024, 3, 1), half_life=2.0, trend_weight=0.25).collect()}
+    weights, units = 0.5 ** (np.array([2, 1, 0]) / 2.0), np.array([10.0, 0.0, 10.0])
+    mean = (weights * units).sum() / weights.sum()
+    line = np.polyfit([-2, -1, 0], units, 1, w=np.sqrt(weights))
+    assert found[1].forecast_month == dt.date(2024, 4, 1)
+    assert abs(found[1].mean_units - mean) < 1e-9
+    assert abs(found[1].forecast_units - (0.75 * mean + 0.25 * np.polyval(line, 1))) < 1e-9
+    assert 0 <= found[2].forecast_units < 0.01
+
+
+def test_every_product_with_a_dated_sale_gets_a_forecast(spark, small):
+    sales = staged(spark, small)
+    sold = sales.where("sale_date IS NOT NULL").select("sale_product_id").dropna().distinct().count()
+    assert demand_forecast(sales).count() == sold
+    one = sales.limit(1).withColumn("sale_date", F.lit(dt.date(2026, 5, 1)))
+    assert demand_forecast(sales.unionByName(one)).count() == sold

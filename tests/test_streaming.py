@@ -83,3 +83,31 @@ def test_resend_window_and_lateness(spark, workdir):
            for r in S.read_daily_revenue(spark, upd).collect()}
     # 2024-01-30 is 31 days before the arrival day and is dropped; 10.005 rounds to 10.01.
     assert got == {"2024-02-28": (4, 8, "40.04"), "2024-01-31": (1, 2, "2.50")}
+
+
+def test_bounds_hold_across_micro_batches(spark, workdir):
+    # Made-up deliveries, one a micro-batch, each with a record exactly 30 days old.
+    inbox = os.path.join(workdir, "inbox")
+    for i in range(4):
+        arrived = dt.datetime(2024, 3, 1 + (i > 1), 10 + i)
+        day = (arrived - dt.timedelta(days=30)).date().isoformat()
+        rows = [(f"f{i}.csv", arrived, f"{HEADER}\n{_record(1, day, '1.00')}\n")]
+        spark.createDataFrame(rows, S.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        S.start_daily_revenue(S.landing_stream(spark, inbox, 1), f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    got = {r.sale_date.isoformat(): r.sales for r in S.read_daily_revenue(spark, f"{workdir}/out").collect()}
+    assert got == {"2024-01-31": 2, "2024-02-01": 2}
+
+
+def test_resends_are_judged_in_order_of_arrival(spark, workdir):
+    # Made-up deliveries of one body, the later copy read first and in another Arrow batch.
+    t0 = dt.datetime(2024, 3, 10)
+    body = f"{HEADER}\n{_record(1, '2024-03-01', '1.00')}\n"
+    rows = [("late.csv", t0 + dt.timedelta(days=9), body), ("early.csv", t0, body), ("soon.csv", t0 + dt.timedelta(days=2), body)]
+    spark.createDataFrame(rows, S.LANDING_SCHEMA).coalesce(1).write.parquet(f"{workdir}/inbox")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        S.start_resend_filtered_ingest(S.landing_stream(spark, f"{workdir}/inbox"), f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {r.file_name for r in S.read_sink(spark, f"{workdir}/out").collect()} == {"early.csv"}
