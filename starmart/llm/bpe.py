@@ -31,7 +31,7 @@ from starmart.llm.memo import Remembered
 from starmart.llm.words import Words, portions
 
 # Encoded words remembered by a task; about 200 bytes each.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 
 
 @functools.cache

@@ -28,7 +28,7 @@ CONTAINMENT = 0.8
 # Items sent to the tasks at once. A larger test set is searched in several passes.
 ITEMS_PER_PASS = 20_000
 # Words hashed together; bounds a task's memory whatever the documents' lengths.
-WORDS_PER_BLOCK = 400_000
+WORDS_PER_BLOCK = 100_000
 
 FUNCTIONS = 64
 SMALLEST_SEGMENT = 4

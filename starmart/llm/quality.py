@@ -35,6 +35,7 @@ BATCH, STEPS, RATE, SHRINKAGE = 250, 1600, 0.5, 1e-5
 # A document is accepted when its chance to have the top grade is at least this.
 ACCEPT = 0.5
 
+REMEMBERED_WORDS = 100_000
 REPEATED = 0  # the feature that counts words equal to the word before
 _LETTERS = re.compile(r"[^\W_]+")
 
@@ -60,7 +61,7 @@ class GradeModel:
     def scorer(self):
         """A function that gives a text's score; it remembers words."""
         weights = self.weights
-        word = Remembered(lambda w: float(weights[word_features(w)].sum()), 1_000_000)
+        word = Remembered(lambda w: float(weights[word_features(w)].sum()), REMEMBERED_WORDS)
 
         def score(text: str | None) -> float:
             words = (text or "").split()
@@ -118,7 +119,7 @@ def fit(docs: DataFrame, ratings: DataFrame, levels: int, max_rated: int = MAX_R
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered(word_features, 300_000)
+        known = Remembered(word_features, REMEMBERED_WORDS)
         for batch in batches:
             features, values = [], []
             for text in batch["text"]:

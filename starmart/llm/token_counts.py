@@ -25,8 +25,8 @@ from starmart.llm.words import Words, portions
 
 SPACE = "▁"
 # Trie nodes and words remembered by a task; a node takes about 200 bytes, a word 150.
-MOST_NODES = 600_000
-MOST_WORDS = 1_000_000
+MOST_NODES = 400_000
+MOST_WORDS = 500_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 

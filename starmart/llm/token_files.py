@@ -47,7 +47,7 @@ RANK_BITS = 512
 END_ID = 0
 # A file is closed once it holds this many ids, which bounds a task's memory.
 IDS_PER_FILE = 8_000_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 FIRST = "\0"  # marks a text's first word, before which no space stands
 
 

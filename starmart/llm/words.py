@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXTS_AT_ONCE = 2_500
-BYTES_AT_ONCE = 32 << 20
+TEXTS_AT_ONCE = 1_500
+BYTES_AT_ONCE = 12 << 20
 
 
 class Words:
@@ -38,13 +38,17 @@ class Words:
 
 
 def portions(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """The texts of a column, null as empty, in runs of bounded number and size."""
+    """The texts of a column, null as empty, in runs of bounded number and size.
+
+    Memory that Arrow no longer uses goes back to the system after each run.
+    """
     start, size, held = 0, 0, []
     for i, value in enumerate(column):
         text = value.as_py() or ""
         if held and (len(held) >= TEXTS_AT_ONCE or size + len(text) > BYTES_AT_ONCE):
             yield start, held
             start, size, held = i, 0, []
+            pa.default_memory_pool().release_unused()
         held.append(text)
         size += len(text)
     if held:
