@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from starmart.plans.landing_jobs import parse_landing
 from starmart.queries import landing
 from starmart.streaming import landing as S
