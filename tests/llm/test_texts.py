@@ -101,13 +101,24 @@ def test_license_names_and_notices(documents, odd_rows):
     assert licenses.license_scan(documents([])).count() == 0
 
 
+def test_notices_that_wrap_over_lines(documents):
+    rows = [
+        (1, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        (2, "/*\n * Permission is hereby granted,\n * free of charge, to any person\n * obtaining a copy\n * of this software\n */"),
+        (3, "Released under the\r\nBSD license"), (4, "Released under the\n\nBSD license"), (5, "# Released under the\n#\n# BSD license"),
+        (6, "BSD or not,\nreleased under the\nother license"),
+    ]
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.license_scan(documents(rows)).collect()}
+    assert found == {1: ("bsd", 1.0), 2: ("mit", 1.0), 3: ("bsd", 1.0), 4: ("", 0.0), 5: ("", 0.0), 6: ("", 0.0)}
+
+
 def test_license_join_finds_every_block_above_the_threshold(documents):
     random.seed(5)
     vocabulary = "a b c d e f g h i j k l".split()
     templates = [(f"t{k}", " ".join(random.sample(vocabulary, random.randrange(3, 9)))) for k in range(6)]
-    rows = [(i, "\n".join(" ".join(random.choices(vocabulary, k=random.randrange(1, 12))) for _ in range(3))) for i in range(200)]
+    rows = [(i, "\n\n".join(" ".join(random.choices(vocabulary, k=random.randrange(1, 12))) for _ in range(3))) for i in range(200)]
     for r in licenses.license_scan(documents(rows), templates, 0.7).collect():
-        blocks = [set(b.split()) for b in rows[r["doc_id"]][1].split("\n")]
+        blocks = [set(b.split()) for b in rows[r["doc_id"]][1].split("\n\n")]
         shares = {n: max(len(b & set(t.split())) / len(t.split()) for b in blocks) for n, t in templates}
         assert r["labels"] == ",".join(sorted(n for n, s in shares.items() if s >= 0.7))
         assert r["score"] == pytest.approx(max([s for s in shares.values() if s >= 0.7], default=0.0))
