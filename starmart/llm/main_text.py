@@ -28,8 +28,16 @@ BLOCKS = frozenset(
     "html body main article section header footer nav aside menu dialog div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
     "table caption thead tbody tfoot tr td th form fieldset details summary figure figcaption blockquote pre address center".split()
 )
-# Elements whose content is never shown as text of the page.
-UNSEEN = frozenset("head title script style template noscript svg iframe object select textarea button math canvas audio video".split())
+# Elements whose content is never shown as text of the page. An annotation repeats a formula in another notation.
+UNSEEN = frozenset(
+    "head title script style template noscript svg iframe object select textarea button canvas audio video "
+    "annotation annotation-xml".split()
+)
+# Any other element ends the head, whose end tag may be left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta script style noscript noframes template".split())
+# Unseen elements that may stand in others of their kind, and those in which other elements' end tags mean nothing.
+NESTING = frozenset("svg object template".split())
+SEALED = frozenset("title textarea iframe noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An opening element ends an open one of these kinds, if no element of the last kinds lies between.
 ENDS = {
@@ -59,7 +67,51 @@ class Page(HTMLParser):
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
         self.elements.append(Element("", -1, (), 0))
-        self.open, self.unseen, self.links, self.parts = [0], [], 0, []
+        self.open, self.links, self.parts = [0], 0, []
+        # Open elements from the first unseen one on, and whether each has an end tag.
+        self.unseen: list[tuple[str, bool]] = []
+        self.at, self.last_ends = 0, {}
+
+    def feed(self, data: str) -> None:
+        self.last_ends = {m[1].lower(): m.start() for m in re.finditer(rf"(?i)</({'|'.join(NESTING)})\b", data)}
+        super().feed(data)
+
+    def parse_starttag(self, i: int) -> int:
+        self.at = i
+        return super().parse_starttag(i)
+
+    def _has_end(self, tag: str) -> bool:
+        """Whether the unseen element that starts here has an end tag."""
+        if tag in NESTING:
+            return self.last_ends.get(tag, -1) > self.at
+        following = re.compile(rf"(?i)<(/?){tag}\b").search(self.rawdata, self.at + 1)
+        return following is not None and following[1] == "/"
+
+    def _end_unseen_before(self, tag: str) -> None:
+        """End the unseen elements that cannot hold an element that starts here."""
+        while self.unseen:
+            last, has_end = self.unseen[-1]
+            if last == "head":
+                ends = tag not in IN_HEAD
+            else:
+                ends = tag in BLOCKS and last == "svg" or not has_end and (tag in BLOCKS or tag == last)
+            if not ends:
+                break
+            self.unseen.pop()
+
+    def _end_unseen_after(self, tag: str) -> bool:
+        """End the unseen elements that an end tag ends; whether it is that of an element around them."""
+        for at in range(len(self.unseen) - 1, -1, -1):
+            name, has_end = self.unseen[at]
+            if name == tag:
+                del self.unseen[at:]
+                return False
+            if name in SEALED and has_end:
+                return False
+        around = self.links > 0 if tag == "a" else any(self.elements[i].tag == tag for i in self.open)
+        if around:
+            self.unseen = []
+        return around
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -68,6 +120,7 @@ class Page(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_unseen_before(tag)
         if tag in VOID:
             if tag == "hr":
                 self._end_block()
@@ -75,7 +128,9 @@ class Page(HTMLParser):
                 self.parts.append(" ")
         elif self.unseen or tag in UNSEEN:
             if tag in UNSEEN:
-                self.unseen.append(tag)
+                self.unseen.append((tag, self._has_end(tag)))
+            elif tag in BLOCKS or tag in ("a", "foreignobject", "desc"):
+                self.unseen.append((tag, True))
         elif tag == "a":
             self.links += 1
         elif tag in BLOCKS or "-" in tag:
@@ -101,10 +156,9 @@ class Page(HTMLParser):
             self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            if tag in self.unseen:
-                del self.unseen[self.unseen.index(tag) :]
-        elif tag == "a":
+        if self.unseen and not self._end_unseen_after(tag):
+            return
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS or "-" in tag:
             for at in range(len(self.open) - 1, 0, -1):
@@ -114,6 +168,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and self.unseen[-1][0] == "head" and data.strip():
+            self.unseen.pop()
         if not self.unseen:
             self.parts.append(data)
             element = self.elements[self.open[-1]]

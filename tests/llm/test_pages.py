@@ -22,6 +22,25 @@ def test_main_text_without_the_rest():
     assert main_text.main_text(PAGE, model) == "Storm & calm\nFirst words here.\nSecond linked block.\nOne\nTwo\nLast."
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<html><head><title>t</title><meta name=a><body><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>t</title><style>p{}</style><p>One", ["One"]),
+    ("<head><title>t<body><p>One", ["One"]),
+    ("<head><title>t</title>One", ["One"]),
+    ("<body><div><button>Menu</div><p>One", ["One"]),
+    ("<body><button>Menu<article><p>One</article><button>Top</button>Two", ["One", "Two"]),
+    ("<body><select><option>A<p>One", ["One"]),
+    ("<div><svg><path d=x></div>One<svg><title>t</title><p>Two", ["One", "Two"]),
+    ("<div><object>Old</div>One", ["One"]),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> be.", ["Let x=1 be."]),
+    # What has an end tag stays unseen up to it.
+    ("<div><button><div>Menu</div>more</button><noscript></div>no</noscript><template><p>t</div>t</template>One</div>", ["One"]),
+    ("<svg><svg><a>t</a></svg>t<foreignObject><p>t</p></foreignObject></svg>One", ["One"]),
+])
+def test_left_out_end_tags_hide_no_text(html, blocks):
+    assert [text for _, text in main_text.read_page(html).blocks] == blocks
+
+
 def test_marginals_equal_those_of_all_labellings():
     import itertools
     import math
