@@ -9,11 +9,13 @@ miss is then below 0.81 ** 64, about one in a million. Window values combine fro
 minima of short segments, so every size partition shares one pass over the text.
 
 Candidates are confirmed by exact shingle containment: the share of the item's distinct
-word shingles that stand in the document.
+word shingles that stand in the document. An item shorter than a shingle is looked up
+whole. In scripts that put no spaces between words every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,17 +38,31 @@ _FILTER_BITS = 22
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
 _FUNCTION_TAG = np.arange(FUNCTIONS, dtype=np.uint64) << np.uint64(58)
 _TO_SPACES = bytes(ord(" ") if not chr(b).isalnum() and b < 128 else b for b in range(256))
+# Thai, Lao, Tibetan, Burmese, Khmer, Tai, Japanese and Chinese characters, and punctuation among the last.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u312f\u31a0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+_WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 
 
 def words_of(text: str) -> list[bytes]:
-    """Lower-case words; ASCII punctuation and white space separate them."""
+    """Lower-case words; ASCII punctuation and white space separate them.
+
+    Characters of scripts without spaces are words of their own.
+    """
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", text))
     return text.lower().encode("utf-8", "replace").translate(_TO_SPACES).split()
 
 
-def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(hashed: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash per run of `width` words (width - 1 fewer than there are words)."""
-    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n = max(0, len(words) - width + 1)
+    n = max(0, len(hashed) - width + 1)
     total = np.zeros(n, np.uint64)
     for k in range(width):
         total = total * np.uint64(0x9E3779B97F4A7C15) + hashed[k : k + n]
@@ -72,12 +88,16 @@ class ItemIndex:
         self.ids: list[int] = []
         self.shingles: list[set[bytes]] = []
         self.hashes: list[np.ndarray] = []
+        # Items shorter than a shingle: by number of words, their text and ids.
+        self.short: dict[int, dict[bytes, list[int]]] = {}
         by_segment: dict[int, list[tuple[np.ndarray, int]]] = {}
         for item_id, text in items:
             words = words_of(text or "")
             if len(words) < width:
+                if words:
+                    self.short.setdefault(len(words), {}).setdefault(b" ".join(words), []).append(item_id)
                 continue
-            hashes = np.unique(shingle_hashes(words, width))
+            hashes = np.unique(shingle_hashes(word_hashes(words), width))
             segment = SMALLEST_SEGMENT
             while segment < len(words) - width + 1:
                 segment *= 2
@@ -86,6 +106,9 @@ class ItemIndex:
             self.ids.append(item_id)
             self.hashes.append(hashes)
             self.shingles.append({b" ".join(words[i : i + width]) for i in range(len(words) - width + 1)})
+        self.short_hashes = {
+            n: np.array([shingle_hashes(word_hashes(t.split()), n)[0] for t in texts]) for n, texts in self.short.items()
+        }
         self.partitions = []
         for segment, entries in sorted(by_segment.items()):
             keys = np.concatenate([k for k, _ in entries])
@@ -132,10 +155,22 @@ class ItemIndex:
         there = {b" ".join(words[i : i + self.width]) for i in places} & self.shingles[item]
         return len(there) / len(self.shingles[item])
 
+    def short_items(self, words: list[bytes], hashed: np.ndarray) -> Iterator[int]:
+        """Ids of the items shorter than a shingle that stand in the document."""
+        for n, texts in self.short.items():
+            runs = shingle_hashes(hashed, n)
+            places = np.flatnonzero(np.isin(runs, self.short_hashes[n]))
+            for text in {b" ".join(words[i : i + n]) for i in places.tolist()} & texts.keys():
+                yield from texts[text]
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, float]]:
         """(position of the text, item_id, containment) of every leak in the texts."""
         words = [words_of(t or "") for t in texts]
-        hashes = [shingle_hashes(w, self.width) for w in words]
+        hashed = [word_hashes(w) for w in words]
+        for doc, (w, h) in enumerate(zip(words, hashed)):
+            for item_id in self.short_items(w, h):
+                yield doc, item_id, 1.0
+        hashes = [shingle_hashes(h, self.width) for h in hashed]
         owner = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])
         for doc, item in sorted(self.candidates(np.concatenate(hashes), owner)):
             share = self.confirm(words[doc], hashes[doc], item)
@@ -173,8 +208,8 @@ def leaks(
     """(doc_id, item_id, containment) for every test item that a document contains.
 
     `docs` has doc_id and text, `items` item_id and text; other columns are ignored.
-    Null texts hold nothing. Items with fewer words than a shingle are no evidence of a
-    leak and are skipped. Repeated documents or items give repeated rows.
+    Null texts hold nothing, and items without words are in no document. An item with fewer
+    words than a shingle must stand in the document whole. Repeated documents or items give repeated rows.
     """
     slim = docs.select(F.col("doc_id").cast("long"), "text")
     out = "doc_id long, item_id long, containment double"

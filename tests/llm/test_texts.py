@@ -154,6 +154,16 @@ def test_leaks_match_exact_containment(spark, documents, odd_rows):
     assert decontaminate.leaks(documents(rows), table.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_of_text_without_spaces(spark, documents):
+    items = [(1, "Who wrote Hamlet?"), (2, "42"), (3, "水的沸点是多少度？"), (4, "日本で一番高い山は何ですか"), (5, "เมืองหลวงของไทยคืออะไร"), (6, "?!"), (7, "who wrote hamlet")]
+    rows = [(10, "Quiz: who wrote\nHAMLET, and when?"), (11, "Who wrote about Hamlet in 1942"), (12, "It is 42."), (13, "问题：水的沸点是多少度，请回答"),
+            (14, "クイズ。日本で一番高い山は何ですか。"), (15, "ถามเมืองหลวงของไทยคืออะไรครับ"), (16, "水很多。日本。ไทย"), (17, None)]
+    found = {(r["doc_id"], r["item_id"], r["containment"]) for r in decontaminate.leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(10, 1, 1.0), (10, 7, 1.0), (12, 2, 1.0), (13, 3, 1.0), (14, 4, 1.0), (15, 5, 1.0)}
+    kept = decontaminate.clean(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"] for r in kept.collect()} == {11, 16, 17}
+
+
 def test_quality_on_held_out_documents(spark, documents, small, odd_rows):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     ratings = quality.label_grades(spark.read.parquet(f"{small}/labels.parquet"))
