@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.exact_dedup import located
 from starmart.operators.components import connected_components
 from starmart.operators.keys import lookup
 from starmart.session import materialize
@@ -53,22 +54,23 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every row; fp holds the fingerprint's bits as a signed long.
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, others: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, `others`, fp) of every row; fp holds the fingerprint's bits as a signed long.
 
-    A null text counts as empty, and a null doc_id is passed on.
+    A null text counts as empty, and a null doc_id is passed on, as are the columns `others`.
     """
+    passed = ["doc_id", *others]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py() or b"", shingle_words) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.array(found, dtype=np.uint64).view(np.int64))],
-                names=["doc_id", "fp"],
+                [*(batch[c] for c in passed), pa.array(np.array(found, dtype=np.uint64).view(np.int64))],
+                names=[*passed, "fp"],
             )
 
-    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return slim.mapInArrow(run, "doc_id long, fp long")
+    slim = docs.select(F.col("doc_id").cast("long"), *others, F.col("text").cast("binary"))
+    return slim.mapInArrow(run, slim.select(*passed, F.lit(0).cast("long").alias("fp")).schema)
 
 
 def tile_links(
@@ -140,6 +142,26 @@ def links(distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE)
     return dealt.groupBy("a", "b").applyInArrow(compare, edges)
 
 
+def components(prints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
+    """(fp, root, component_id) of every fingerprint in `prints` (doc_id, fp) that has a doc_id.
+
+    `root` is the smallest fingerprint of the component and names it. The smallest doc_id,
+    `component_id`, may be that of other components too, when rows share a doc_id.
+    """
+    distinct = materialize(
+        prints.where(F.col("doc_id").isNotNull()).groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    )
+    edges = links(distinct.select("fp", F.col("fp").alias("node")), radius, tile_size)
+    linked = materialize(
+        distinct.join(connected_components(edges).select(F.col("node").alias("fp"), F.col("component").alias("root")), "fp")
+    )
+    least = materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    named = lookup(linked, least, "root").select("fp", "root", "component_id")
+    return distinct.join(named, "fp", "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -154,14 +176,7 @@ def near_duplicates(
     with it, or null. An empty table gives an empty result; other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(
-        prints.where(F.col("doc_id").isNotNull()).groupBy("fp").agg(F.min("doc_id").alias("node"))
-    )
-    components = connected_components(links(distinct, radius, tile_size))
-    named = distinct.join(components, "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(named, "fp", "left").select(
+    return prints.join(components(prints, radius, tile_size), "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -169,10 +184,19 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, less all but one document of each component.
+    """The rows of `docs`, with all their columns, less all but one row of each component.
 
-    The document with the smallest doc_id stays. Rows without doc_id stay.
+    The row with the smallest doc_id stays; of several with it, the first in its file. Each
+    row is judged by its own text, also when others share its doc_id. Rows without doc_id stay.
     """
-    found = near_duplicates(docs, shingle_words, radius)
-    repeats = materialize(found.where("doc_id != component_id").select("doc_id").distinct())
-    return lookup(docs, repeats, "doc_id", "left_anti")
+    rows = located(docs)
+    place = ("file", "row")
+    prints = materialize(fingerprints(rows.select("document.doc_id", "document.text", *place), shingle_words, place))
+    found = materialize(prints.join(components(prints, radius), "fp").where("doc_id IS NOT NULL").drop("fp"))
+    heads = found.where("doc_id = component_id")
+    shared = heads.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("root")
+    rivals = lookup(heads, materialize(shared), "root", "left_semi")
+    first = rivals.groupBy("root").agg(F.min(F.struct(*place)).alias("first"))
+    again = lookup(rivals, materialize(first), "root", "inner").where(F.struct(*place) != F.col("first"))
+    repeats = materialize(found.where("doc_id != component_id").select(*place).unionByName(again.select(*place)))
+    return lookup(rows, repeats, list(place), "left_anti").select("document.*")

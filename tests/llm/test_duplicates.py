@@ -74,6 +74,13 @@ def test_one_near_duplicate_stays_and_empty_tables_work(documents):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_rows_that_share_a_doc_id_are_judged_by_their_own_text(documents):
+    text = " ".join(f"w{i}" for i in range(500))
+    rows = [(1, text), (2, text + " w9"), (2, "quite another text"), (3, "a third text of its own"), (3, "one more"), (3, "one more")]
+    kept = simhash.without_near_duplicates(documents(rows))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([rows[0], *rows[2:5]])
+
+
 def plain_groups(rows):
     groups = {}
     for i, t in rows:
