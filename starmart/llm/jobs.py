@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, exact_dedup, licenses, main_text, quality, simhash, token_counts, token_files, warc
+from starmart.llm import (
+    bpe, decontaminate, exact_dedup, language_id, licenses, main_text, periodic_runs, quality, simhash, token_alignment, token_counts,
+    token_files, warc,
+)
 from starmart.queries import read_table
 
 
@@ -91,3 +94,35 @@ def token_counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract(read_table(spark, data_dir, "pages"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its strongest run, and digests of all
+    runs and of the text without their repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary overlap in every document."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    rows = token_alignment.encoded(read_table(spark, data_dir, "documents"), *files)
+    found = token_alignment.alignment(rows, *files).select(
+        "row", "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+    counted = found.join(token_alignment.link_counts(rows, *files), "row")
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.identified(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
