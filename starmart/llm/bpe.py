@@ -17,6 +17,7 @@ from __future__ import annotations
 import codecs
 import functools
 import json
+import re
 import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer as Library
 
 from starmart.llm.memo import Remembered
 from starmart.llm.words import Words, portions
@@ -47,6 +49,27 @@ def byte_symbols() -> str:
     )
 
 
+@functools.cache
+def _new_letters() -> re.Pattern:
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    codes = [ord(c) for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn"]
+    firsts = [c for c, before in zip(codes, [-1, *codes]) if c != before + 1]
+    lasts = [c for c, after in zip(codes, [*codes[1:], -1]) if c + 1 != after]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(firsts, lasts)) + "]")
+
+
+_HIGH = re.compile("[\u0800-\U0010ffff]")
+
+
+def has_new_letters(text: str) -> bool:
+    """Does the text hold letters or digits newer than this Python's Unicode tables?
+
+    Libraries bring tables of their own, so they may cut words at such characters
+    differently; the tokenizer's own library has to decide.
+    """
+    return not text.isascii() and _HIGH.search(text) is not None and _new_letters().search(text) is not None
+
+
 class Merges:
     """A merge list with its vocabulary."""
 
@@ -135,6 +158,7 @@ class Tokenizer:
         splits = _flat(spec["pre_tokenizer"], "pretokenizers")
         own = [s["pattern"]["Regex"] for s in splits if s["type"] == "Split"]
         self.words = regex.compile(own[0] if own else BYTE_LEVEL_WORDS).findall
+        self.library = Library.from_file(path)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.byte_of = {c: i for i, c in enumerate(byte_symbols())}
 
@@ -151,7 +175,11 @@ class Tokenizer:
             text = unicodedata.normalize("NFC", text)
         if self.lowers:  # character by character, so a final sigma is like any other
             text = text.replace("Σ", "σ").lower()
-        return b"".join(map(self.word.__getitem__, self.words(text)))
+        if has_new_letters(text):
+            words = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+        else:
+            words = self.words(text)
+        return b"".join(map(self.word.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""

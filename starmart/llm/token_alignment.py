@@ -18,7 +18,7 @@ their counts by a shuffle, in which no key is frequent.
 from __future__ import annotations
 
 import functools
-import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,24 +26,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from starmart.llm.bpe import byte_symbols
-from starmart.llm.words import portions
+from starmart.llm.token_files import Encoder
+from starmart.llm.words import Words, portions
 from starmart.session import materialize, scratch_path
 
-PIECE_STEPS = 256
-REMEMBERED_UNITS = 300_000
-TOKENS_AT_ONCE = 1_500_000
+PIECE_STEPS = 128
+TOKENS_AT_ONCE = 400_000
+REMEMBERED_WORDS = 350_000
 # Pairs that a task counts before it hands them on.
 PAIRS_AT_ONCE = 1_500_000
 # Pairs broadcast with their counts; 17 bytes each.
 MOST_FREQUENT = 1 << 20
 SPACE = "▁"  # stands for a space in SentencePiece vocabularies
 
-# A space after other text begins a token in both tokenizers.
-_UNITS = re.compile(r"(?<=\S) ").split
-
 
 def merge_path(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merges two rising lists that end alike, equal values of the first list first.
@@ -62,67 +59,71 @@ def merge_path(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.n
         before = a[middle] <= b[cuts - middle - 1]
         low, high = np.where(apart & before, middle + 1, low), np.where(apart & ~before, middle, high)
     i, j = low, cuts - low
-    places = np.empty((2, PIECE_STEPS, len(cuts)), np.int32)
-    closes = np.empty((PIECE_STEPS, len(cuts)), bool)
+    taken = np.empty((PIECE_STEPS, len(cuts)), np.int32)
+    values = np.empty((PIECE_STEPS, len(cuts)), np.int64)
     for step in range(PIECE_STEPS):
-        value = b[j]
-        first = a[i] <= value
-        places[0, step], places[1, step] = i, j
-        closes[step] = ~first & (a[i - 1] == value)
-        i = i + first
-        j = j + ~first
-    at_a, at_b = (p.T.ravel()[: n + m] for p in places)
-    return at_a, at_b, closes.T.ravel()[: n + m]
+        next_a, next_b = a.take(i), b.take(j)
+        taken[step] = i
+        np.minimum(next_a, next_b, out=values[step])
+        i += next_a <= next_b
+        np.subtract(cuts + (step + 1), i, out=j)
+    at_a, values = taken.T.ravel()[: n + m], values.T.ravel()[: n + m]
+    closes = np.diff(values, prepend=-1) == 0  # across the borders of pieces too
+    return at_a, np.arange(n + m, dtype=np.int32) - at_a, closes
 
 
 class TwoTokenizers:
     """Token ids of texts by a byte-level file (A) and a SentencePiece file (B)."""
 
     def __init__(self, a_file: str, b_file: str):
-        self.a = Tokenizer.from_file(a_file)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.a = Encoder(a_file, special_tokens=False, remembered=REMEMBERED_WORDS)
         self.b = SentencePieceProcessor(model_file=b_file)
         byte_of = {c: i for i, c in enumerate(byte_symbols())}
-        entries = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
+        entries = (self.a.library.id_to_token(i) or "" for i in range(self.a.library.get_vocab_size()))
         self.a_bytes = [bytes(map(byte_of.__getitem__, t)) if all(c in byte_of for c in t) else t.encode() for t in entries]
+        pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.b_bytes = [
-            bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
-            for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))
+            bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
         if any(SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(self.b.vocab_size())):
             raise ValueError("a piece spans two words")
-        self.lone_space = self.b.piece_to_id(SPACE)
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _learn(self, units: list[str]) -> None:
-        """Encodes new units; one that a tokenizer does not give back byte by byte has no ids."""
-        if len(self.known) + len(units) > REMEMBERED_UNITS:
-            self.known.clear()
-        spaced = [" " + u for u in units]
-        for unit, text, a, b in zip(
-            units, spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(units, num_threads=1)
-        ):
-            ids, b, raw = a.ids, b or [self.lone_space], text.encode()
-            same = b"".join(map(self.a_bytes.__getitem__, ids)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
-            self.known[unit] = (np.array(ids, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
+        self.known: dict[str, bytes | None] = {}
+
+    def _b_codes(self, words: list[str]) -> list[bytes | None]:
+        """The B ids of each word with a space before it; None if they do not give it back."""
+        known = self.known
+        new = [w for w in words if w not in known]
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = words
+        for word, ids in zip(new, self.b.encode(new, num_threads=1)):
+            ids = ids or [self.b.piece_to_id(SPACE)]
+            spelled = b"".join(map(self.b_bytes.__getitem__, ids))
+            known[word] = struct.pack(f"<{len(ids)}I", *ids) if spelled == b" " + word.encode() else None
+        return list(map(known.__getitem__, words))
 
     def ids(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Both lists of ids for each text with a space before it (little-endian, 32 bits).
 
-        Empty texts, and those that a tokenizer does not give back byte by byte, have none.
+        Empty texts have none, and neither have those that B does not give back byte by byte.
+        A is byte-level, so it gives back any text.
         """
-        found = []
-        for text in texts:
-            units = _UNITS(text) if text else []
-            if new := [u for u in dict.fromkeys(units) if u not in self.known]:
-                self._learn(new)
-                if any(u not in self.known for u in units):  # others were forgotten
-                    self._learn(list(dict.fromkeys(units)))
-            codes = list(map(self.known.__getitem__, units))
-            found.append((b"", b"") if None in codes else (b"".join([c[0] for c in codes]), b"".join([c[1] for c in codes])))
-        return found
+        # B may join several spaces, so texts are cut at single ones only.
+        whole = [i for i, t in enumerate(texts) if t.startswith(" ") or "  " in t]
+        words = list(texts)
+        for i in whole:
+            words[i] = ""
+        table = Words(words)
+        codes = self._b_codes(table.distinct)
+        b = [i.astype("<u4", copy=False).tobytes() for i in table.ids([c or b"" for c in codes])]
+        lost = np.concatenate([[0], np.cumsum(np.array([c is None for c in codes])[table.places])])
+        lost = lost[table.bounds[1:]] > lost[table.bounds[:-1]]
+        for i, code in zip(whole, self._b_codes([texts[i] for i in whole])):
+            b[i], lost[i] = code or b"", code is None
+        a = self.a.ids([" " + t for t in texts])
+        return [
+            (b"", b"") if gone or not t else (x.astype("<u4", copy=False).tobytes(), y) for t, x, y, gone in zip(texts, a, b, lost)
+        ]
 
 
 @functools.lru_cache(maxsize=1)

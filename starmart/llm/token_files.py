@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.bpe import BYTE_LEVEL_WORDS, byte_symbols
+from starmart.llm.bpe import BYTE_LEVEL_WORDS, byte_symbols, has_new_letters
 from starmart.llm.memo import Remembered
 from starmart.llm.shared_files import reading, written
 from starmart.llm.words import Words, portions
@@ -45,6 +45,7 @@ MAGIC = b"DACIDS01"
 CHUNK_BITS = 8
 RANK_BITS = 512
 END_ID = 0
+NO_DOC_ID = -(2**63)  # stands for a missing doc_id in a file
 # A file is closed once it holds this many ids, which bounds a task's memory.
 IDS_PER_FILE = 8_000_000
 REMEMBERED_WORDS = 700_000
@@ -144,8 +145,10 @@ class Encoder:
     begins a word, so a text can be cut before each single space.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True, remembered: int = REMEMBERED_WORDS):
+        """Without `special_tokens`, their strings in a text are ordinary text."""
         self.library = Tokenizer.from_file(path)
+        self.library.encode_special_tokens = not special_tokens
         self.library.no_truncation()
         self.library.no_padding()
         model, symbols, words = self.library.model, byte_symbols(), regex.compile(BYTE_LEVEL_WORDS).findall
@@ -154,20 +157,23 @@ class Encoder:
             ids = [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(symbols))]
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        marks = Remembered(encode, REMEMBERED_WORDS // 10)
+        marks = Remembered(encode, remembered // 10)
 
         def encode_unit(unit: str) -> bytes:
             text = unit[1:] if unit.startswith(FIRST) else " " + unit
             # Punctuation and short words come back at once in other company.
             return b"".join([marks[w] if len(w) < 4 else encode(w) for w in words(text)])
 
-        self.unit = Remembered(encode_unit, REMEMBERED_WORDS)
+        self.unit = Remembered(encode_unit, remembered)
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([*map(re.escape, added), r"\s ", FIRST])).search
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text. Where white space follows white space, the library cuts the text."""
-        whole = [i for i, t in enumerate(texts) if self.whole(t)]
+        """The ids of every text.
+
+        The library cuts texts where white space follows white space, and those with new letters.
+        """
+        whole = [i for i, t in enumerate(texts) if self.whole(t) or has_new_letters(t)]
         rest = [FIRST + t for t in texts]
         for i in whole:
             rest[i] = FIRST
@@ -189,7 +195,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, ids_per_file
 
     Documents are dealt out in ranges of doc_id and sorted, so the files, taken in the
     order of (part, number), hold them in ascending order; rows that repeat a doc_id
-    follow each other, and rows without one come first, as doc_id -1. Null texts are
+    follow each other, and rows without one come first, as `NO_DOC_ID`. Null texts are
     empty and give the end id alone. Returns part, number, path, n_tokens and start (ids
     in all files before).
     """
@@ -210,7 +216,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, ids_per_file
             names = batch["doc_id"].to_pylist()
             for start, texts in portions(batch["text"]):
                 for doc_id, found in zip(names[start:], encoder.ids(texts)):
-                    doc_ids.append(-1 if doc_id is None else doc_id)
+                    doc_ids.append(NO_DOC_ID if doc_id is None else doc_id)
                     ids.append(np.append(found, end))
                     held += len(ids[-1])
                     if held >= ids_per_file:
@@ -249,7 +255,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                     ids = file.range(base, int(ends[last - 1])).astype("<u4")
                     sums += [zlib.crc32(ids[a - base : b - base]) for a, b in zip(file.starts[first:last], ends[first:last])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(file.doc_ids < 0, None, file.doc_ids).tolist() if (file.doc_ids < 0).any() else file.doc_ids, pa.int64()),
+                    [pa.array(file.doc_ids, mask=file.doc_ids == NO_DOC_ID),
                      pa.array(file.starts + start), pa.array(ends - file.starts), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )

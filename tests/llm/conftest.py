@@ -31,4 +31,5 @@ def odd_rows():
     return [
         (1, None), (2, ""), (3, "  \n\t "), (4, "one"), (5, "word " * 30_000), (5, "word " * 30_000), (6, "né́ \U0001f600 ΑΣ İ"),
         (None, "no id here at all"), (7, "a  b\n c\x00d \x1c e"), (8, "<|endoftext|> it's 'S 12,345!"), (9, "one"),
+        (-3, "letters \u1c89new to\u1c89 Unicode 1\U00011de1"),
     ]

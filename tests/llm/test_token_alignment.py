@@ -87,10 +87,3 @@ def test_odd_rows(documents, files, odd_rows):
     assert TA.alignment(rows, *files).count() == TA.link_counts(rows, *files).count() == len(odd_rows)
     none = TA.encoded(documents(odd_rows).limit(0), *files)
     assert TA.alignment(none, *files).collect() == TA.link_counts(none, *files).collect() == []
-
-
-def test_forgotten_units_are_encoded_again(files, monkeypatch):
-    monkeypatch.setattr(TA, "REMEMBERED_UNITS", 3)
-    few, text = TA.TwoTokenizers(*files), "one two three four five six one two"
-    monkeypatch.undo()
-    assert few.ids([text, "one seven", text]) == TA.TwoTokenizers(*files).ids([text, "one seven", text])
