@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
+# A text that holds an item of at least this many words is taken to hold a leak.
+TELLING_WORDS = 8
 CONTAINMENT = 0.8
 # Items sent to the tasks at once. A larger test set is searched in several passes.
 ITEMS_PER_PASS = 20_000
@@ -209,7 +211,8 @@ def leaks(
 
     `docs` has doc_id and text, `items` item_id and text; other columns are ignored.
     Null texts hold nothing, and items without words are in no document. An item with fewer
-    words than a shingle must stand in the document whole. Repeated documents or items give repeated rows.
+    words than a shingle must stand in the document whole. Repeated documents or items give repeated rows; an
+    empty table of either kind gives none.
     """
     slim = docs.select(F.col("doc_id").cast("long"), "text")
     out = "doc_id long, item_id long, containment double"
@@ -240,10 +243,17 @@ def clean(
     items: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     containment: float = CONTAINMENT,
+    least_words: int = TELLING_WORDS,
 ) -> DataFrame:
-    """The rows of `docs` (all columns) that contain no test item."""
+    """The rows of `docs` (all columns) that contain no test item of `least_words` or more.
+
+    Shorter items, such as "Yes" or "42", stand in many texts that do not come from a
+    test; `leaks` lists them. Null texts hold nothing and stay; repeated rows are judged
+    alike; without documents there are none to return, and without items all stay.
+    """
     kept = docs
     for block in item_passes(items):
+        block = [(item_id, text) for item_id, text in block if len(words_of(text)) >= least_words]
         kept = kept.where(~_leaking(block, shingle_words, containment)("text"))
     return kept
 
