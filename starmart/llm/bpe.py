@@ -64,7 +64,7 @@ _HIGH = re.compile("[\u0800-\U0010ffff]")
 def has_new_letters(text: str) -> bool:
     """Does the text hold letters or digits newer than this Python's Unicode tables?
 
-    Libraries bring tables of their own, so they may cut words at such characters
+    Libraries bring tables of their own, so they may cut and lower-case such characters
     differently; the tokenizer's own library has to decide.
     """
     return not text.isascii() and _HIGH.search(text) is not None and _new_letters().search(text) is not None
@@ -171,15 +171,16 @@ class Tokenizer:
 
     def _plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
+        if has_new_letters(text):
+            if self.library.normalizer:
+                text = self.library.normalizer.normalize_str(text)
+            words = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+            return b"".join(map(self.word.__getitem__, words))
         if self.composes:
             text = unicodedata.normalize("NFC", text)
         if self.lowers:  # character by character, so a final sigma is like any other
             text = text.replace("Σ", "σ").lower()
-        if has_new_letters(text):
-            words = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
-        else:
-            words = self.words(text)
-        return b"".join(map(self.word.__getitem__, words))
+        return b"".join(map(self.word.__getitem__, self.words(text)))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""

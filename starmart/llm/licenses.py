@@ -1,10 +1,8 @@
 """License notices in documents, by an exact set-similarity join with license templates.
 
 A document's text blocks and the templates are sets of words. A block matches a template
-when it holds at least `containment` of the template's words. Blocks are the parts of
-sentences on each line and, as notices wrap, whole sentences over several lines of a
-paragraph. Those can be long, so a template that needs all its words, as short ones do,
-must find them there in its own order.
+when it holds at least `containment` of the template's words. Blocks are the sentences of
+each paragraph; as notices wrap, a line break inside a paragraph counts as a space.
 The join is exact and looks at few blocks:
 
 * words are ordered by how many documents hold them, rarest first;
@@ -56,7 +54,6 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 _GAP = r"[\x00-/:-@\[-`{-\x7F]"
 # A line without words, such as an empty one of a comment, ends a paragraph.
 _SENTENCE_END = rf"[.!?]\s+|\n{_GAP}*\n"
-_LINE_END = r"[.!?]\s+|\n"
 
 
 def _phrase(words: str) -> str:
@@ -123,8 +120,8 @@ def license_scan(
     sets = [sorted(set(t.split()), key=rank.__getitem__) for _, t in templates]
     needed = [math.ceil(containment * len(s) - 1e-9) for s in sets]
     prefixes = [
-        (word, at, len(s), o, label, s, list(dict.fromkeys(t.split())))
-        for s, o, (label, t) in zip(sets, needed, templates)
+        (word, at, len(s), o, label, s)
+        for s, o, (label, _) in zip(sets, needed, templates)
         for at, word in enumerate(s[: len(s) - o + 1])
     ]
     rare = _array(sorted({p[0] for p in prefixes}))
@@ -133,25 +130,14 @@ def license_scan(
     text = F.coalesce(F.col("text"), F.lit(""))
     known = _array(vocabulary)
 
-    def reduced(parts: Column, wrapped: bool) -> Column:
-        """Blocks with a rare word, reduced to the vocabulary and ordered, rarest word first.
-
-        Those that wrap over lines also have these words as they stand in the text.
-        """
-        as_written = F.filter if wrapped else lambda b, _: F.lit(None).cast("array<string>")
-        return F.transform(
-            F.filter(F.transform(parts, _words), lambda b: F.arrays_overlap(b, rare)),
-            lambda b: F.struct(
-                F.transform(
-                    F.array_sort(F.transform(F.array_intersect(b, known), lambda w: F.struct(order[w].alias("rank"), w.alias("word")))),
-                    lambda p: p["word"],
-                ).alias("block"),
-                as_written(b, lambda w: F.array_contains(known, w)).alias("written"),
-            ),
-        )
-
-    sentences = F.filter(F.split(text, _SENTENCE_END), lambda s: F.trim(s).contains("\n"))
-    blocks = F.concat(reduced(F.split(text, _LINE_END), False), reduced(sentences, True))
+    # Blocks with a rare word, reduced to the vocabulary and ordered, rarest word first.
+    blocks = F.transform(
+        F.filter(F.transform(F.split(text, _SENTENCE_END), _words), lambda b: F.arrays_overlap(b, rare)),
+        lambda b: F.transform(
+            F.array_sort(F.transform(F.array_intersect(b, known), lambda w: F.struct(order[w].alias("rank"), w.alias("word")))),
+            lambda p: p["word"],
+        ),
+    )
     scanned = materialize(
         docs.select("doc_id", text.alias("text"), _words(text).alias("words"))
         .select(
@@ -161,22 +147,18 @@ def license_scan(
         )
     )
     index = F.broadcast(spark.createDataFrame(
-        prefixes, "word string, at int, size int, needed int, label string, template array<string>, wording array<string>"
+        prefixes, "word string, at int, size int, needed int, label string, template array<string>"
     ))
     least = min(needed)
     held = F.size(F.array_intersect("block", "template"))
     left = F.least(F.col("size") - F.col("at"), F.size("block") - F.col("pos"))
-    in_order = F.aggregate("written", F.lit(0), lambda n, w: F.when(F.get("wording", n) == w, n + 1).otherwise(n))
-    close = F.col("written").isNull() | (F.col("needed") < F.col("size")) | (in_order == F.col("size"))
     matches = (
         scanned.where("blocks IS NOT NULL")
-        .select("doc_id", "content", F.explode("blocks").alias("found"))
-        .select("doc_id", "content", "found.*")
+        .select("doc_id", "content", F.explode("blocks").alias("block"))
         .where(F.size("block") >= least)
         .select("*", F.posexplode(F.slice("block", F.lit(1), F.size("block") - least + 1)).alias("pos", "word"))
         .join(index, "word")
         .where((F.size("block") >= F.col("needed")) & (left >= F.col("needed")) & (held >= F.col("needed")))
-        .where(close)
         .groupBy("doc_id", "content")
         .agg(F.collect_set("label").alias("found"), F.max(held / F.col("size")).alias("share"))
         .select(F.col("doc_id").alias("id"), F.col("content").alias("same"), "found", "share")

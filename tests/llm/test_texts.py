@@ -46,7 +46,7 @@ def test_token_files_hold_every_document_in_order(spark, documents, tokenizers,
     library = Tokenizer.from_file(path)
     files = token_files.write_tokens(documents(odd_rows), path, workdir, ids_per_file=500)
     rows = sorted(token_files.read_documents(files).collect(), key=lambda r: r["start"])
-    assert [r["doc_id"] or 0 for r in rows] == sorted(i or 0 for i, _ in odd_rows)
+    assert [r["doc_id"] for r in rows] == sorted((i for i, _ in odd_rows), key=lambda i: (i is not None, i or 0))
     start = 0
     texts = {i: t for i, t in odd_rows}
     for r in rows:
@@ -106,10 +106,30 @@ def test_notices_that_wrap_over_lines(documents):
         (1, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
         (2, "/*\n * Permission is hereby granted,\n * free of charge, to any person\n * obtaining a copy\n * of this software\n */"),
         (3, "Released under the\r\nBSD license"), (4, "Released under the\n\nBSD license"), (5, "# Released under the\n#\n# BSD license"),
-        (6, "BSD or not,\nreleased under the\nother license"),
+        (6, "BSD or not,\nreleased under the\nother license"), (7, "BSD or not, released under the other license"),
     ]
     found = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.license_scan(documents(rows)).collect()}
-    assert found == {1: ("bsd", 1.0), 2: ("mit", 1.0), 3: ("bsd", 1.0), 4: ("", 0.0), 5: ("", 0.0), 6: ("", 0.0)}
+    assert found == {1: ("bsd", 1.0), 2: ("mit", 1.0), 3: ("bsd", 1.0), 4: ("", 0.0), 5: ("", 0.0), 6: ("bsd", 1.0), 7: ("bsd", 1.0)}
+
+
+def test_license_names_and_wrapped_blocks_by_plain_search(documents):
+    random.seed(8)
+    vocabulary = "the MIT License apache General public License, released under bsd é".split()
+    texts = ["".join(random.choice(vocabulary) + random.choice([" ", " ", "\n", ", ", ". ", "\n\n"]) for _ in range(25)) for _ in range(150)]
+    templates = [("bsd", "released under the bsd license")]
+    names = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
+    found = {r["doc_id"]: r for r in licenses.license_scan(documents(list(enumerate(texts))), templates, 0.8).collect()}
+    for i, text in enumerate(texts):
+        words = word(text.lower())
+        places = [(k, name) for name, phrase in names.items() for k in range(len(words)) if words[k : k + len(phrase)] == phrase]
+        blocks = [set(word(b.lower())) for b in re.split(r"[.!?]\s+|\n\n", text)]
+        share = max(len(b & set(templates[0][1].split())) / 5 for b in blocks)
+        base = sorted({name for _, name in places})
+        r = found[i]
+        assert (r["n_words"], r["n_base"], r["base_labels"]) == (len(words), len(places), ",".join(base))
+        assert (r["first_word"], r["last_word"]) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert r["labels"] == ",".join(sorted({*base, *(["bsd"] if share >= 0.8 else [])})), text
 
 
 def test_license_join_finds_every_block_above_the_threshold(documents):
@@ -161,7 +181,7 @@ def test_leaks_of_short_items_and_of_text_without_spaces(spark, documents):
     found = {(r["doc_id"], r["item_id"], r["containment"]) for r in decontaminate.leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert found == {(10, 1, 1.0), (10, 7, 1.0), (12, 2, 1.0), (13, 3, 1.0), (14, 4, 1.0), (15, 5, 1.0)}
     kept = decontaminate.clean(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
-    assert {r["doc_id"] for r in kept.collect()} == {11, 16, 17}
+    assert {r["doc_id"] for r in kept.collect()} == {10, 11, 12, 16, 17}  # short items tell nothing
 
 
 def test_quality_on_held_out_documents(spark, documents, small, odd_rows):
