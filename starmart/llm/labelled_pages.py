@@ -12,6 +12,11 @@ from itertools import cycle, islice
 
 LINKS = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ("Home", "News", "Sports", "About us", "Contact"))
 WORDS = "<p>Thanks for visiting, see you soon.</p>"
+# Other blocks can be as long as the text.
+LONG_WORDS = (
+    "<p>I read this twice, and I still think that the old road was better. What do others say? We should ask them.</p>"
+    "<p>By using this site you agree to our terms. We may store data on your device. You can change this at any time.</p>"
+)
 FIELDS = '<label>E-mail <input name="mail"></label><p>We never share your address.</p>'
 
 # Containers of the main text: element, and class or id.
@@ -21,6 +26,14 @@ CONTAINERS = [
     ("div", "main-text"), ("article", "entry-content"),
 ]
 
+# Publishing systems also name a text's container by its topic, its tags and the page around it.
+ABOUT = "sidebar comments ad ads promo promotion alert notice legal menu footer header social newsletter search banner widget".split()
+STATES = [
+    *[name for w in ABOUT for name in (f"has-{w}", f"with-{w}", f"no-{w}", f"{w}-open", f"{w}-free", f"tag-{w}", f"category-{w}")],
+    *[f"{w}-news" for w in ABOUT], *[f"news-{w}" for w in ABOUT], *[f"{w}-closed" for w in ABOUT],
+]
+USUAL = ["post", "content", "", "page", "entry", "hentry"]
+
 # Other blocks: element, class or id, and what they hold.
 OTHERS = [
     *[(tag, "", body) for tag, body in (
@@ -39,6 +52,12 @@ OTHERS = [
         "comment-content", "ad-content", "sidebar-content", "footer-content", "main-menu", "comment-body", "comment-text",
         "cookie-notice", "site-notice", "site-header", "site-footer", "reader-comments", "user-comments",
     )],
+    *[("div", f"{w}-{part}", f"<h3>More here</h3>{WORDS}{WORDS}") for i, w in enumerate((
+        "comment", "comments", "related", "sidebar", "newsletter", "ad", "footer", "cookie", "share", "author", "promo", "social",
+    )) for part in ("list area box wrapper section block container posts widget signup links bar".split() * 2)[i : i + 5]],
+    *[(tag, name, f"<h3>More here</h3>{WORDS}{WORDS}") for tag in ("div", "section") for name in (
+        "ad", "ads", "advert", "sidebar", "comments", "related", "notice", "newsletter", "promo", "footer",
+    )],
     *[(tag, name, f"<{h}>Readers say</{h}><ol><li>{WORDS}</li></ol><div>{WORDS}</div>") for h in ("h2", "h3", "h4") for tag, name in (
         ("div", "comments"), ("section", "comments"), ("section", "related"), ("ol", "comments"),
     )],
@@ -64,10 +83,11 @@ def _block(tag: str, name: str, body: str, main: int, by_id: bool) -> str:
 
 def pages() -> Iterator[str]:
     """Three pages for each kind of other block, with up to five such blocks in the text."""
-    containers, texts = cycle(CONTAINERS), cycle(TEXTS)
+    containers, states, texts = cycle(CONTAINERS), cycle(STATES), cycle(TEXTS)
     usual = [o for o in OTHERS if not o[1]]
     for i in range(3 * len(OTHERS)):
-        block = _block(*OTHERS[i % len(OTHERS)], 0, i % 4 == 0)
+        tag, name, held = OTHERS[i % len(OTHERS)]
+        block = _block(tag, name, held.replace(WORDS, LONG_WORDS) if i // len(OTHERS) % 2 else held, 0, i % 4 == 0)
         before, after = (_block(*usual[(i + k) % len(usual)], 0, False) for k in (0, 3))
         title = "<h1>News from the valley</h1>"
         parts = [f"<header>{title}</header>" if i % 4 == 0 else title, *islice(texts, 1 + i % 3)]
@@ -78,6 +98,10 @@ def pages() -> Iterator[str]:
             yield f'<html data-main="0"><body data-main="1">{before}{text}{block}{after if i % 2 else ""}</body></html>'
             continue
         tag, name = next(containers)
+        if i % 2:
+            tag, name = ("div", "article", "section", "div")[i // 2 % 4], f"{USUAL[i % 6]} {next(states)} {next(states) if i % 3 else ''}"
+            if i % 8 == 1:  # or by nothing at all
+                tag, name = "div", ""
         text = _block(tag, name, text, 1, i % 5 == 0)
         body = "".join([before, block, text, after] if i % 2 else [before, text, block, after])
         if i % 3 == 0:

@@ -1,7 +1,7 @@
 """The main text of web pages, by a graphical model on the page's element tree.
 
-Every block element is main text or not. Its own features (element name, words of its
-class and id, and its share of links) speak for one or the other, and a
+Every block element is main text or not. Its own features (element name, class and id, and
+its share of links) speak for one or the other, and a
 potential between each element and its parent favours equal answers. One upward and one
 downward pass of sum-product messages give each element's exact marginal chance to be
 main text. The weights maximise the likelihood of labelled pages.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -47,6 +47,22 @@ ENDS = {
 EPOCHS, RATE, SHRINKAGE = 60, 0.5, 0.002
 
 
+@functools.lru_cache(maxsize=50_000)
+def _names(words: str) -> tuple[str, ...]:
+    """Features of class names: each whole, and the words that a joined name starts and ends with.
+
+    A word means something else in a joined name: `has-sidebar` is no sidebar.
+    """
+    found: set[str] = set()
+    for name in words.split():
+        parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        if len(parts) > 1:
+            found |= {"-".join(parts), f"{parts[0]}-", f"-{parts[-1]}"}
+        else:
+            found |= set(parts)
+    return tuple(sorted(found))
+
+
 @dataclass
 class Element:
     tag: str
@@ -68,6 +84,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements.append(Element("", -1, (), 0))
         self.open, self.links, self.parts = [0], 0, []
+        self.open_tags: Counter[str] = Counter()
         # Open elements from the first unseen one on, and whether each has an end tag.
         self.unseen: list[tuple[str, bool]] = []
         self.at, self.last_ends = 0, {}
@@ -108,11 +125,16 @@ class Page(HTMLParser):
                 return False
             if name in SEALED and has_end:
                 return False
-        around = self.links > 0 if tag == "a" else any(self.elements[i].tag == tag for i in self.open)
+        around = self.links > 0 if tag == "a" else self.open_tags[tag] > 0
         if around:
             self.unseen = []
         return around
 
+    def _close(self, at: int) -> None:
+        """End the open elements from the given one on."""
+        self.open_tags.subtract(self.elements[i].tag for i in self.open[at:])
+        del self.open[at:]
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -136,35 +158,36 @@ class Page(HTMLParser):
         elif tag in BLOCKS or "-" in tag:
             self._end_block()
             if self.elements[self.open[-1]].tag == "p":
-                self.open.pop()
-            kinds, bounds = ENDS.get(tag, ("", ""))
-            for at in range(len(self.open) - 1, 0, -1):
-                name = self.elements[self.open[at]].tag
-                if name in kinds.split():
-                    del self.open[at:]
-                    break
-                if not kinds or name in bounds.split():
-                    break
+                self._close(-1)
+            kinds, bounds = map(str.split, ENDS.get(tag, ("", "")))
+            if any(self.open_tags[k] for k in kinds):
+                for at in range(len(self.open) - 1, 0, -1):
+                    name = self.elements[self.open[at]].tag
+                    if name in kinds:
+                        self._close(at)
+                        break
+                    if name in bounds:
+                        break
             given = dict(attrs)
-            words = " ".join(filter(None, (given.get("class"), given.get("id"), given.get("role"))))
-            names = tuple(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())))
+            names = _names(" ".join(filter(None, (given.get("class"), given.get("id"), given.get("role")))))
             if "hidden" in given or given.get("aria-hidden") == "true":
                 names += ("hidden",)
             parent = self.elements[self.open[-1]]
             label = int(given["data-main"]) if given.get("data-main") in ("0", "1") else parent.label
             self.elements.append(Element(tag, self.open[-1], names, label))
             self.open.append(len(self.elements) - 1)
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen and not self._end_unseen_after(tag):
             return
         if tag == "a":
             self.links = max(0, self.links - 1)
-        elif tag in BLOCKS or "-" in tag:
+        elif self.open_tags[tag]:
             for at in range(len(self.open) - 1, 0, -1):
                 if self.elements[self.open[at]].tag == tag:
                     self._end_block()
-                    del self.open[at:]
+                    self._close(at)
                     break
 
     def handle_data(self, data: str) -> None:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,31 @@ def test_main_text_without_the_rest():
     assert main_text.main_text(PAGE, model) == "Storm & calm\nFirst words here.\nSecond linked block.\nOne\nTwo\nLast."
 
 
+STORY = "<h2>A long wait</h2><p>No one could say when it would open.</p><p>So they waited.</p><p>Then it did.</p>"
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize("name", [
+    "", "x7 css-1ab", "post has-sidebar", "post comments-open", "with-sidebar content", "legal-news", "news-alert", "ad-free",
+    "post tag-promotion", "post category-legal", "ad-free post has-sidebar",
+])
+def test_joined_class_names_hide_no_text(tag, name):
+    html = f'<header>The Site</header><nav><a href="/">Home</a></nav><{tag} class="{name}">{STORY}</{tag}><footer>The Site</footer>'
+    assert main_text.main_text(f"<body>{html}</body>", main_text.default_model()).count("\n") == 3
+
+
+@pytest.mark.parametrize("name", ["comments", "sidebar", "advert", "cookie-notice", "comment-list", "related-posts", "sidebar-widget"])
+def test_other_blocks_go_even_if_they_look_like_text(name):
+    other = f'<div class="{name}"><h3>More here</h3><p>Nice one, thanks for sharing.</p><p>I liked it. Very much so.</p></div>'
+    assert main_text.main_text(f"<body><article>{STORY}</article>{other}</body>", main_text.default_model()).endswith("Then it did.")
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.process_time()
+    main_text.read_page("<div>" * 12_000 + "</p>" * 12_000)
+    assert time.process_time() - start < 1
+
+
 @pytest.mark.parametrize("html, blocks", [
     ("<html><head><title>t</title><meta name=a><body><p>One<p>Two", ["One", "Two"]),
     ("<head><title>t</title><style>p{}</style><p>One", ["One"]),
