@@ -16,8 +16,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from starmart.plans import loads as L
 from starmart.plans import pipeline as P
 from starmart.session import with_scale_settings, table_path
+from starmart.sinks.warehouse import Warehouse
 
 JOBS = ["build_star", "build_reports", "staged_append", "csv_to_reports"]
 
@@ -32,16 +34,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = with_scale_settings(SparkSession.builder.appName(f"starmart-{args.job}")).getOrCreate()
     staged = spark.read.parquet(table_path(args.input, "staged_sales.parquet"))
     landing = spark.read.parquet(table_path(args.input, "landing_files.parquet"))
-    log = table_path(args.warehouse, "_load_log")
+    warehouse = Warehouse(spark, args.warehouse)
     if args.job == "build_star":
-        out = P.build_star(staged, args.warehouse)
+        out = P.build_star(staged, warehouse)
     elif args.job == "build_reports":
-        out = P.build_reports(P.read_star(spark, args.warehouse), args.warehouse)
+        out = P.build_reports(P.read_star(warehouse), warehouse)
     elif args.job == "staged_append":
-        table = P.staged_append(staged, landing, log)
-        out = spark.createDataFrame([("staged_sales", table.count())], "table_name string, row_count bigint")
+        L.staged_append(warehouse, staged, landing)
+        out = spark.createDataFrame([("staged_sales", warehouse.rows()["staged_sales"])], "table_name string, row_count bigint")
     else:
-        out = P.csv_to_reports(staged, landing, args.warehouse, log)
+        out = P.csv_to_reports(staged, landing, warehouse)
     out.show(truncate=False)
 
 

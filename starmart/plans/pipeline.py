@@ -1,34 +1,24 @@
-"""End-to-end jobs: landing files to staged sales, staged sales to the star, star to reports.
+"""End-to-end jobs: staged sales to the star, star to reports, landing files to everything.
 
-Every job computes and validates before it writes, writes dimensions before the fact,
-and reports the rows it wrote, counted during the write.
-
-The staged append keeps its own load log: each run that finds new accepted files
-writes their records as one batch folder named after the first row id it assigns.
-A batch counts as loaded only once its write has committed (its _SUCCESS marker
-exists), so a run stopped at any point is simply repeated: it finds the same loaded
-files, assigns the same ids, and overwrites the unfinished batch folder.
+Every job stores its tables in a versioned warehouse and commits them together, after
+they are written and checked. A job that fails leaves the tables of the run before it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starmart.operators.keys import lookup
 from starmart.plans import reports as R
-from starmart.plans.landing_jobs import parse_landing
-from starmart.plans.quality import ValidationError, require_no_violations, unique_key_violations
-from starmart.plans.star import FACT_COLUMNS, Star, build_star_frames
-from starmart.plans.warehouse import fact_sales_incremental, number_new_sales
-from starmart.schema import STAGED_COLUMNS, STAGED_SCHEMA
+from starmart.plans import star as S
+from starmart.plans.loads import STAGED, STAGED_NAMES, append_landing
+from starmart.plans.quality import require_no_violations
 from starmart.session import materialize, table_path
 from starmart.sinks.reports import report_columns
-from starmart.sinks.tables import committed_batches, read_batches, write_table
+from starmart.sinks.warehouse import Change, Warehouse, fingerprint
 
 STAR_TABLES = ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier",
                "dim_date", "fact_sales"]
@@ -38,13 +28,6 @@ DIMENSION_KEYS = {
     "dim_store": "store_id", "dim_supplier": "supplier_id", "dim_date": "date_id",
 }
 
-BATCH_SCHEMA = T.StructType(
-    list(STAGED_SCHEMA.fields)
-    + [T.StructField("file_name", T.StringType(), True), T.StructField("record_no", T.IntegerType(), True)]
-)
-
-REJECT_SCHEMA = "file_name string, arrived_at timestamp, record_no int, reason string"
-
 
 def _counts(spark: SparkSession, counts: dict[str, int], name_col: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), f"{name_col} string, row_count bigint")
@@ -52,159 +35,99 @@ def _counts(spark: SparkSession, counts: dict[str, int], name_col: str) -> DataF
 
 # ---------------------------------------------------------------- star
 
-def validate_star(star: Star) -> None:
+def validate_star(tables: dict[str, DataFrame]) -> None:
     """Fail when a dimension key is null or repeated, a date repeats, or a fact key dangles.
 
-    Fact keys are reduced to their distinct values before meeting the dimensions, so
-    the checks shuffle one row per key value rather than the fact.
-    """
-    tables = star.tables()
-    for dim, key in DIMENSION_KEYS.items():
-        require_no_violations(unique_key_violations(tables[dim], dim, key), f"{dim} key")
-    dates = tables["dim_date"].groupBy("full_date").count().where("count > 1")
-    require_no_violations(dates, "dim_date full_date")
-    fact = tables["fact_sales"]
-    for dim, key in DIMENSION_KEYS.items():
-        used = fact.where(F.col(key).isNotNull()).select(key).distinct()
-        dangling = lookup(used, tables[dim].select(key), [key], "left_anti")
-        require_no_violations(dangling, f"fact_sales.{key} not in {dim}")
-
-
-def _versions(warehouse: str) -> str:
-    return table_path(warehouse, "star-commits")
-
-
-def build_star(staged: DataFrame, warehouse: str) -> DataFrame:
-    """Build, store and validate the seven star tables; one row count per stored table.
-
-    The tables are written to a new folder of the warehouse and checked there. Only when
-    all are stored and valid does a commit record name that folder, so a build that fails
-    at any point leaves the tables of the build before it in place. The record also holds
-    the rows read: one for each row of the fact.
+    The fact is read once: its six keys are reduced together to their distinct values, and
+    only those meet the dimensions.
     """
-    spark = staged.sparkSession
-    number = len(committed_batches(spark, _versions(warehouse))) + 1
-    folder = table_path(warehouse, f"star-{number:06d}-{uuid.uuid4().hex[:8]}")
-    frames = build_star_frames(staged).tables()
-    counts = {name: write_table(df, table_path(folder, name)) for name, df in frames.items()}
-    validate_star(Star(**_read_tables(spark, folder)))
-    commit = _counts(spark, {n: counts[n] for n in STAR_TABLES}, "table_name")
-    log = commit.withColumns({"folder": F.lit(folder), "rows_read": F.lit(counts["fact_sales"])})
-    write_table(log, table_path(_versions(warehouse), f"commit-{number:06d}"))
-    return commit
-
-
-def _read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(folder, name)) for name in STAR_TABLES}
+    keys = None
+    for dim, key in [*DIMENSION_KEYS.items(), ("dim_date", "full_date")]:
+        column = F.unix_date(key) if key == "full_date" else F.col(key)
+        part = tables[dim].select(F.lit(key).alias("key_name"), column.cast("long").alias("key_value"))
+        keys = part if keys is None else keys.unionByName(part)
+    counts = materialize(keys.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+    missing = F.col("key_value").isNull() & (F.col("key_name") != "full_date")  # sales may lack a date
+    require_no_violations(counts.where((F.col("rows") > 1) | missing), "dimension keys")
+    names = list(DIMENSION_KEYS.values())
+    used = tables["fact_sales"].select(*[F.col(k).cast("long") for k in names]).unpivot([], names, "key_name", "key_value")
+    used = used.where(F.col("key_value").isNotNull()).distinct()
+    require_no_violations(used.join(counts, ["key_name", "key_value"], "left_anti"), "keys of fact_sales without a dimension row")
+
+
+def _store_star(change: Change, staged: DataFrame) -> None:
+    """Store and check the seven tables, dimensions first; the fact looks up stored keys."""
+    builders = {"dim_customer": S.dim_customer, "dim_seller": S.dim_seller, "dim_product": S.dim_product,
+                "dim_store": S.dim_store, "dim_supplier": S.dim_supplier, "dim_date": S.dim_date}
+    stored = change.replace_all({name: partial(build, staged) for name, build in builders.items()})
+    fact = S.fact_sales(staged, stored["dim_store"], stored["dim_supplier"], stored["dim_date"])
+    stored["fact_sales"] = change.replace("fact_sales", fact)
+    validate_star(stored)
+
+
+def build_star(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Build, check and store the seven star tables; one row count per stored table."""
+    change = warehouse.change()
+    _store_star(change, staged)
+    change.notes["sources of the star"] = fingerprint(staged)
+    change.commit()
+    return _counts(staged.sparkSession, {n: change.rows(n) for n in STAR_TABLES}, "table_name")
+
+
+def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables of the last build that finished."""
+    return {name: warehouse.read(name) for name in STAR_TABLES}
 
 
-def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """The tables of the last build that finished."""
-    commits = committed_batches(spark, _versions(warehouse))
-    if not commits:
-        raise FileNotFoundError(f"no star has been built in {warehouse}")
-    return _read_tables(spark, spark.read.parquet(commits[-1]).first()["folder"])
+def current_star(staged: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored star of `staged`, built first unless it is there already."""
+    now = fingerprint(staged)
+    if now is None or warehouse.version()["notes"].get("sources of the star") != now:
+        build_star(staged, warehouse)
+    return read_star(warehouse)
 
 
 # ---------------------------------------------------------------- reports
 
-def build_reports(star: dict[str, DataFrame], target: str) -> DataFrame:
-    """Compute the nine reports over the star and store each under its name.
-
-    Every report's column types are checked against the report store's types before
-    anything is written, so an unsupported type fails the job up front. The fact is
-    computed once for all reports.
-    """
-    star = {**star, "fact_sales": materialize(star["fact_sales"])}
-    reports = {name: R.build_report(name, star) for name in R.REPORT_NAMES}
-    for name, df in reports.items():
+def _store_reports(change: Change, star: dict[str, DataFrame]) -> None:
+    """Compute the nine reports from totals that one pass over the fact gives."""
+    totals = materialize(R.totals_by_each_key(star["fact_sales"], sorted({r.fact_key for r in R.REPORTS.values()})))
+    reports = {name: R.build_report(name, {**star, "fact_sales": totals}) for name in R.REPORT_NAMES}
+    for name, df in reports.items():  # a type that the report store lacks fails before anything is written
         report_columns(name, df.schema)
-    counts = {name: write_table(df, table_path(target, name)) for name, df in reports.items()}
-    return _counts(star["fact_sales"].sparkSession, counts, "report_name")
-
+    change.replace_all({name: lambda df=df: df for name, df in reports.items()})
 
-# ---------------------------------------------------------------- landing to staged
 
-def state_folder(warehouse: str, source: str) -> str:
-    """A load-log folder of the warehouse dedicated to one source location."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return table_path(warehouse, f"staged_append-{tag}")
+def build_reports(star: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Compute the nine reports over the star and store each under its name."""
+    change = warehouse.change()
+    _store_reports(change, star)
+    change.commit()
+    return _counts(warehouse.spark, {n: change.rows(n) for n in R.REPORT_NAMES}, "report_name")
 
 
-def staged_append(staged: DataFrame, landing: DataFrame, state: str) -> DataFrame:
-    """The staged table with the records of accepted, not yet loaded landing files appended.
-
-    New rows get ids after the largest id so far, in order of arrival, file name and
-    record number. Files are known by name: a body re-delivered under a new name loads
-    again. Rejected files are written to the `rejects` folder of the load and never
-    load. Rerunning, or resuming after a stop, gives the same table.
-    """
-    load_landing(staged, landing, state)
-    loaded = loaded_sales(staged.sparkSession, state)
-    return staged.select(*STAGED_SCHEMA.fieldNames()).unionByName(loaded.select("id", *STAGED_COLUMNS))
-
-
-def loaded_sales(spark: SparkSession, state: str) -> DataFrame:
-    """The records loaded so far, with their row ids, files and record numbers."""
-    return read_batches(spark, table_path(state, "batches"), BATCH_SCHEMA)
-
-
-def rejected_files(spark: SparkSession, state: str) -> DataFrame:
-    """The files set aside so far, each with its first bad record."""
-    return read_batches(spark, table_path(state, "rejects"), REJECT_SCHEMA)
-
-
-def load_landing(staged: DataFrame, landing: DataFrame, state: str) -> None:
-    """Load the records of files not seen before, and set aside those that are rejected.
-
-    Files loaded or set aside earlier are left out before any parsing.
-    """
-    spark = staged.sparkSession
-    loaded = loaded_sales(spark, state)
-    known = loaded.select("file_name").unionByName(rejected_files(spark, state).select("file_name")).distinct()
-    parsed = parse_landing(lookup(landing, known, ["file_name"], "left_anti"))
-    if not parsed.rejected.isEmpty():
-        write_table(parsed.rejected, table_path(table_path(state, "rejects"), f"batch-{uuid.uuid4().hex}"))
-    if not parsed.accepted.isEmpty():
-        top = staged.select("id").unionByName(loaded.select("id")).agg(F.max("id")).first()[0]
-        first_id = int(top or 0) + 1
-        rows = number_new_sales(parsed.accepted, first_id).select(*BATCH_SCHEMA.fieldNames())
-        write_table(rows, table_path(table_path(state, "batches"), f"batch-{first_id:020d}"))
-
-
-def loaded_batch_count(spark: SparkSession, state: str) -> int:
-    return len(committed_batches(spark, table_path(state, "batches")))
-
-
-def new_fact_rows(
-    staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame, state: str
-) -> DataFrame:
-    """Fact rows for all landing records that the load in `state` accepts, with its row ids."""
-    load_landing(staged, landing, state)
-    return fact_sales_incremental(loaded_sales(staged.sparkSession, state), wh_store, wh_supplier)
+# ---------------------------------------------------------------- everything
 
+def warehouse_folder(base: str, source: str) -> str:
+    """A folder under `base` for one source location."""
+    return table_path(base, hashlib.sha1(source.encode("utf-8")).hexdigest()[:12])
 
-# ---------------------------------------------------------------- everything
 
-def csv_to_reports(staged: DataFrame, landing: DataFrame, warehouse: str, state: str) -> DataFrame:
+def csv_to_reports(staged: DataFrame, landing: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append landing files, rebuild the star over the result, publish the nine reports.
 
-    Each step raises on failure, so no later step runs after one fails. Returns the
-    row count of every stored table: the staged table, seven star tables, nine reports.
+    Every step commits its own version and raises on failure, so no later step runs after
+    one fails. A star or report is built again only if the table behind it has changed.
+    Returns the row count of every stored table.
     """
-    spark = staged.sparkSession
-    stored = table_path(warehouse, f"staged_sales-{uuid.uuid4().hex[:8]}")
-    staged_rows = write_table(staged_append(staged, landing, state), stored)
-    full = spark.read.parquet(stored)
-    star_counts = build_star(full, warehouse).collect()
-    report_counts = build_reports(read_star(spark, warehouse), warehouse).collect()
-    counts = {"staged_sales": staged_rows}
-    counts.update({r.table_name: r.row_count for r in star_counts})
-    counts.update({r.report_name: r.row_count for r in report_counts})
-    return _counts(spark, counts, "table_name")
-
-
-__all__ = [
-    "FACT_COLUMNS", "ValidationError", "build_reports", "build_star", "csv_to_reports",
-    "build_star_frames", "new_fact_rows", "read_star", "staged_append", "state_folder", "validate_star",
-]
+    change = warehouse.change()
+    append_landing(change, staged, landing)
+    change.commit()
+    for source, last, store in ((STAGED, STAR_TABLES[-1], _store_star), (STAR_TABLES[-1], R.REPORT_NAMES[-1], _store_reports)):
+        change = warehouse.change()
+        now = change.record["tables"][source]["parts"]
+        if last not in change or change.notes.get(f"{source} behind {last}") != now:
+            store(change, change.read(STAGED).select(*STAGED_NAMES) if source == STAGED else read_star(warehouse))
+            change.notes[f"{source} behind {last}"] = now
+            change.commit()
+    return _counts(warehouse.spark, {n: change.rows(n) for n in [STAGED, *STAR_TABLES, *R.REPORT_NAMES]}, "table_name")

@@ -35,20 +35,32 @@ COUNT_COLUMNS = {"total_sales", "purchases_count", "customer_count", "total_orde
                  "orders_count", "product_count"}
 
 
+def _totals() -> list[F.Column]:
+    return [
+        F.sum("total_price").alias("_revenue"),
+        F.count(F.lit(1)).alias("_sales"),
+        F.count("total_price").alias("_priced"),
+        F.sum("quantity").cast("bigint").alias("_units"),
+        F.sum("unit_price").alias("_unit_sum"),
+        F.count("unit_price").alias("_unit_n"),
+    ]
+
+
 def per_key_totals(fact: DataFrame, key: str) -> DataFrame:
-    """Fact totals per non-null foreign key: revenue, sales, priced sales, units, unit prices."""
-    return (
-        fact.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.sum("total_price").alias("_revenue"),
-            F.count(F.lit(1)).alias("_sales"),
-            F.count("total_price").alias("_priced"),
-            F.sum("quantity").cast("bigint").alias("_units"),
-            F.sum("unit_price").alias("_unit_sum"),
-            F.count("unit_price").alias("_unit_n"),
-        )
-    )
+    """Fact totals per non-null foreign key: revenue, sales, priced sales, units, unit prices.
+
+    A table that `totals_by_each_key` made is taken as it is.
+    """
+    if "_revenue" in fact.columns:
+        return fact.where(F.col("_key") == key).select(F.col("_value").alias(key), *[c for c in fact.columns if c not in ("_key", "_value")])
+    return fact.where(F.col(key).isNotNull()).groupBy(key).agg(*_totals())
+
+
+def totals_by_each_key(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """The totals for every value of every key, in one pass over the fact."""
+    measures = ["total_price", "quantity", "unit_price"]
+    long = fact.select(*measures, *[F.col(k).cast("long") for k in keys]).unpivot(measures, keys, "_key", "_value")
+    return long.where(F.col("_value").isNotNull()).groupBy("_key", "_value").agg(*_totals())
 
 
 def rollup(keyed: DataFrame, groups: list) -> DataFrame:
@@ -74,7 +86,8 @@ def mean_check() -> F.Column:
 
 def _dim_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     # Per-key totals are at most one row per dimension key, so this join moves little.
-    return per_key_totals(fact, key).join(dim, key, "inner")
+    totals = per_key_totals(fact, key)
+    return totals.withColumn(key, F.col(key).cast(dim.schema[key].dataType)).join(dim, key, "inner")
 
 
 def report_top10_products(fact: DataFrame, product: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.scalar import calendar_attributes, money, rating
 from starmart.operators.keys import dense_index, first_row_by, lookup
-from starmart.session import materialize
 
 
 @dataclass(frozen=True)
@@ -208,49 +207,6 @@ def fact_sales(
     return out.select(*FACT_COLUMNS)
 
 
-@dataclass
-class Star:
-    """The seven star tables as DataFrames."""
-
-    dim_customer: DataFrame
-    dim_seller: DataFrame
-    dim_product: DataFrame
-    dim_store: DataFrame
-    dim_supplier: DataFrame
-    dim_date: DataFrame
-    fact_sales: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_customer": self.dim_customer,
-            "dim_seller": self.dim_seller,
-            "dim_product": self.dim_product,
-            "dim_store": self.dim_store,
-            "dim_supplier": self.dim_supplier,
-            "dim_date": self.dim_date,
-            "fact_sales": self.fact_sales,
-        }
-
-
-def build_star_frames(staged: DataFrame, materialize_dims: bool = True) -> Star:
-    """All seven star tables over one staged table.
-
-    The generated-key dimensions are already checkpointed by their numbering; the
-    source-id dimensions are checkpointed too when `materialize_dims` is set, so that
-    validation, counting and writing all read one computed copy.
-    """
-    store = dim_store(staged)
-    supplier = dim_supplier(staged)
-    date = dim_date(staged)
-    customer = dim_customer(staged)
-    seller = dim_seller(staged)
-    product = dim_product(staged)
-    if materialize_dims:
-        customer, seller, product = materialize(customer), materialize(seller), materialize(product)
-    fact = fact_sales(staged, store, supplier, date)
-    return Star(customer, seller, product, store, supplier, date, fact)
-
-
 # Reference SQL (DuckDB, over a view named staged_sales) for the star tables. A prefix
 # of common table expressions: first rows per source id, the keyed dimensions and the
 # fact, with the same survivor rule, key order and rounding as the builders above.

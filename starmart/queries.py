@@ -16,6 +16,7 @@ from starmart.plans import warehouse as W
 from starmart.plans import customers as C
 from starmart.plans import demand as DM
 from starmart.plans import history as H
+from starmart.plans import loads as Ld
 from starmart.plans import landing_jobs as L
 from starmart.plans import quality as Qa
 from starmart.plans import reports as R
@@ -23,6 +24,7 @@ from starmart.plans import sketches as Sk
 from starmart.plans import star as S
 from starmart.session import default_warehouse
 from starmart.sinks import reports as RS
+from starmart.sinks.warehouse import Warehouse, derived
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -222,7 +224,8 @@ def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Qa.staged_dedup(staged(spark, data_dir))
+    """Stores the staged sales without re-sent copies."""
+    return derived(_warehouse(spark, data_dir, "merged"), "staged_sales", Qa.staged_dedup, staged(spark, data_dir))
 
 
 def staged_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +318,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.dim_customer_scd2(staged(spark, data_dir))
+    """Stores the history of customers' contact data."""
+    return derived(_warehouse(spark, data_dir, "merged"), "dim_customer_history", H.dim_customer_scd2, staged(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,19 +358,34 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse loads
 
 def dim_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.dim_store_upsert(staged(spark, data_dir), _wh(spark, data_dir, "wh_store"))
+    """Stores the warehouse's stores with those of staged sales merged in."""
+    sources = staged(spark, data_dir), _wh(spark, data_dir, "wh_store")
+    return derived(_warehouse(spark, data_dir, "merged"), "wh_store", W.dim_store_upsert, *sources)
 
 
 def dim_supplier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.dim_supplier_upsert(staged(spark, data_dir), _wh(spark, data_dir, "wh_supplier"))
+    """Stores the warehouse's suppliers with those of staged sales merged in."""
+    sources = staged(spark, data_dir), _wh(spark, data_dir, "wh_supplier")
+    return derived(_warehouse(spark, data_dir, "merged"), "wh_supplier", W.dim_supplier_upsert, *sources)
+
+
+def _load_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in ("staged_sales", "landing_files", "wh_store", "wh_supplier")]
 
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.new_fact_rows(
-        staged(spark, data_dir), landing(spark, data_dir),
-        _wh(spark, data_dir, "wh_store"), _wh(spark, data_dir, "wh_supplier"),
-        _warehouse_for(spark, data_dir, "append"),
-    )
+    """The stored fact of all landed sales, after adding those of new files."""
+    return Ld.append_facts(_warehouse(spark, data_dir, "facts"), *_load_sources(spark, data_dir))
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings new landing files into all warehouse tables at once; one row for each file."""
+    return Ld.warehouse_load(_warehouse(spark, data_dir, "load"), *_load_sources(spark, data_dir))
+
+
+def landing_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landing files, set aside with their first bad record."""
+    return Ld.file_quarantine(_warehouse(spark, data_dir, "quarantine"), landing(spark, data_dir))
 
 
 def publish_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,31 +397,26 @@ def publish_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pipelines
 
-def _warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A folder of the session's warehouse for one job over one input folder."""
-    return P.state_folder(default_warehouse(spark), f"{job}:{data_dir.rstrip('/')}")
+def _warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """The stored tables of one job over one input folder."""
+    return Warehouse(spark, P.warehouse_folder(default_warehouse(spark), f"{job}:{data_dir.rstrip('/')}"))
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.build_star(staged(spark, data_dir), _warehouse_for(spark, data_dir, "star"))
+    return P.build_star(staged(spark, data_dir), _warehouse(spark, data_dir, "star"))
 
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = P.build_star_frames(staged(spark, data_dir)).tables()
-    return P.build_reports(star, _warehouse_for(spark, data_dir, "reports"))
+    star = P.current_star(staged(spark, data_dir), _warehouse(spark, data_dir, "star"))
+    return P.build_reports(star, _warehouse(spark, data_dir, "reports"))
 
 
 def staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.staged_append(
-        staged(spark, data_dir), landing(spark, data_dir), _warehouse_for(spark, data_dir, "append")
-    )
+    return Ld.staged_append(_warehouse(spark, data_dir, "append"), staged(spark, data_dir), landing(spark, data_dir))
 
 
 def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.csv_to_reports(
-        staged(spark, data_dir), landing(spark, data_dir),
-        _warehouse_for(spark, data_dir, "refresh"), _warehouse_for(spark, data_dir, "refresh-log"),
-    )
+    return P.csv_to_reports(staged(spark, data_dir), landing(spark, data_dir), _warehouse(spark, data_dir, "refresh"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writing tables: row counts observed during the write, in-place replacement, batches.
+"""Writing tables, with their row counts observed during the write.
 
 Tables are Parquet folders. Row counts come from an `Observation` attached to the
 written DataFrame, so counting costs no second pass over the data.
@@ -8,56 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
-
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Write `df` as Parquet at `path` and return the number of rows written."""
     obs = Observation(f"rows-{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(obs.get["rows"])
-
-
-def replace_table(df: DataFrame, path: str) -> int:
-    """Replace the table at `path` with `df`, even when `df` is computed from that table.
-
-    The new rows are checkpointed first, so overwriting the folder cannot pull the
-    ground from under the plan that reads it.
-    """
-    return write_table(materialize(df), path, "overwrite")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def committed_batches(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folders of `folder` whose write finished (they hold a _SUCCESS marker), sorted."""
-    fs, hpath, jvm = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    done = []
-    for status in fs.listStatus(hpath):
-        if status.isDirectory():
-            sub = status.getPath()
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
-                done.append(sub.toString())
-    return sorted(done)
-
-
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All committed batches of `folder` as one table (empty with `schema` when none)."""
-    paths = committed_batches(spark, folder)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,71 +36,49 @@ _FIELD = re.compile(
 # part is matched without giving back, so a quote that is never closed does not match.
 _QUOTED_WITH_REST = re.compile(r'"((?:[^"]|"")*+)"((?:[^,\r\n]|\r(?!\n))*)(?=,|\r\n|\n|\Z)')
 
+_SEPARATOR = re.compile(r",|\r\n|\n|\Z")
 
-def split_records(body: str) -> list[list[str | None]]:
-    """Split CSV text into records of fields; the header line is included.
 
-    An unquoted empty field is None and a quoted empty field is ''. A quote that is
-    never closed makes the rest of the text one last field of the current record. Text
-    after a closing quote belongs to the field, up to the next separator.
-    A stray quote inside an unquoted field is kept as text up to the next separator.
+def placed_records(body: str) -> Iterator[tuple[int, int, list[str | None]]]:
+    """The records of CSV text with their places: start, end and fields, header included.
+
+    A record ends before the LF or CRLF behind it. An unquoted empty field is None and a
+    quoted empty field is ''. A quote that is never closed makes the rest of the text one
+    last field of the current record. Text after a closing quote belongs to the field, up
+    to the next separator. A stray quote inside an unquoted field is kept as text up to
+    the next separator.
     """
-    records: list[list[str | None]] = []
     fields: list[str | None] = []
-    pos, n = 0, len(body)
-    if n == 0:
-        return records
-    while True:
+    start, pos, n = 0, 0, len(body)
+    while pos < n:
         m = _FIELD.match(body, pos)
-        if m is None:
+        if m is not None:
+            quoted, plain, term = m.groups()
+            fields.append(quoted.replace('""', '"') if quoted is not None else plain or None)
+            stop = m.end() - len(term)
+        else:
             closed = _QUOTED_WITH_REST.match(body, pos)
-            if closed is None and body[pos] == '"':
-                # Unterminated quote: the rest of the text belongs to this field.
-                fields.append(body[pos + 1:].replace('""', '"'))
-                records.append(fields)
-                return records
             if closed is not None:
                 stop = closed.end()
                 fields.append(closed[1].replace('""', '"') + closed[2])
-                if body[stop : stop + 1] == "\r":
-                    stop += 1
+            elif body[pos] == '"':
+                stop = n
+                fields.append(body[pos + 1:].replace('""', '"'))
             else:
-                # A quote inside an unquoted field: take text up to the next separator.
-                stop = pos
-                while stop < n and body[stop] not in ",\n":
-                    stop += 1
-                end = stop
-                if body[stop - 1:stop + 1] == "\r\n" and stop > pos:
-                    end = stop - 1
-                fields.append(body[pos:end])
-            if stop >= n:
-                records.append(fields)
-                return records
-            if body[stop] == ",":
-                pos = stop + 1
-                continue
-            records.append(fields)
-            fields = []
-            pos = stop + 1
-            if pos >= n:
-                return records
-            continue
-        quoted, plain, term = m.group(1), m.group(2), m.group(3)
-        if quoted is not None:
-            fields.append(quoted.replace('""', '"'))
-        else:
-            fields.append(plain if plain != "" else None)
-        pos = m.end()
-        if term == ",":
-            if pos >= n:
-                fields.append(None)
-                records.append(fields)
-                return records
-            continue
-        records.append(fields)
-        fields = []
-        if term == "" or pos >= n:
-            return records
+                stop = _SEPARATOR.search(body, pos).start()
+                fields.append(body[pos:stop])
+            term = _SEPARATOR.match(body, stop)[0]
+        pos = stop + len(term)
+        if term != ",":
+            yield start, stop, fields
+            start, fields = pos, []
+        elif pos == n:
+            yield start, n, [*fields, None]
+
+
+def split_records(body: str) -> list[list[str | None]]:
+    """The records of CSV text as lists of fields; the header line is included."""
+    return [fields for _, _, fields in placed_records(body)]
 
 
 _REASON = {"int": "bad_integer", "decimal": "bad_decimal", "date": "bad_date"}
@@ -190,6 +169,16 @@ def rejected_file_rows(typed_files: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(T.StringType())
+def record_text(body: pd.Series, record_no: pd.Series) -> pd.Series:
+    """The text of a record, numbered from 1 after the header, exactly as it stands in the body."""
+    def cut(text: str, number: int) -> str | None:
+        place = next(islice(placed_records(text), int(number), None), None)
+        return None if place is None else text[place[0]:place[1]]
+
+    return pd.Series([cut(b, n) for b, n in zip(body, record_no)], dtype=object)
+
+
 # The splitter runs in Python workers; ship it by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

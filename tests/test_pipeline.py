@@ -2,141 +2,149 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.plans import loads as L
 from starmart.plans import pipeline as P
+from starmart.plans import reports as R
 from starmart.plans.quality import ValidationError
-from starmart.queries import dim_date, fact_sales, landing, landing_ingest, staged
+from starmart.queries import _load_sources, dim_date, fact_sales, landing, landing_ingest, staged
+from starmart.sinks.warehouse import Warehouse
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+@pytest.fixture()
+def wh(spark, workdir):
+    return Warehouse(spark, workdir)
 
 
-def test_build_star_stores_validated_tables(spark, tiny, workdir):
+def test_build_star_stores_validated_tables(spark, tiny, wh):
     st = staged(spark, tiny)
-    counts = {r.table_name: r.row_count for r in P.build_star(st, workdir).collect()}
+    counts = {r.table_name: r.row_count for r in P.build_star(st, wh).collect()}
     assert list(counts) == P.STAR_TABLES
     assert counts["fact_sales"] == st.count()
     assert counts["dim_date"] == dim_date(spark, tiny).count()
-    star = P.read_star(spark, workdir)
-    first = {n: _rows(df) for n, df in star.items()}
-    P.build_star(st, workdir)
-    again = {n: _rows(df) for n, df in P.read_star(spark, workdir).items()}
-    assert first == again
+    first = {n: _rows(df) for n, df in P.read_star(wh).items()}
+    P.build_star(st, wh)
+    assert first == {n: _rows(df) for n, df in P.read_star(wh).items()}
     assert first["fact_sales"] == _rows(fact_sales(spark, tiny))
 
 
-def test_overflow_fails_before_anything_is_written(spark, tiny, workdir):
+def test_overflow_leaves_the_stored_star(spark, tiny, wh):
     st = staged(spark, tiny)
-    P.build_star(st, workdir)
-    before = _rows(P.read_star(spark, workdir)["dim_store"])
-    huge = st.withColumn(
-        "sale_total_price",
-        F.when(F.col("id") == F.lit(st.agg(F.min("id")).first()[0]), F.lit(10 ** 9).cast("decimal(38,18)"))
-        .otherwise(F.col("sale_total_price")),
-    ).withColumn("store_city", F.concat(F.col("store_city"), F.lit("-moved")))
+    P.build_star(st, wh)
+    before = wh.version()
+    low = st.agg(F.min("id")).first()[0]
+    total = F.when(F.col("id") == low, F.lit(10 ** 9).cast("decimal(38,18)")).otherwise(F.col("sale_total_price"))
+    huge = st.withColumn("sale_total_price", total).withColumn("store_city", F.concat(F.col("store_city"), F.lit("-moved")))
     with pytest.raises(Exception, match="does not fit"):
-        P.build_star(huge, workdir)
-    assert _rows(P.read_star(spark, workdir)["dim_store"]) == before
+        P.build_star(huge, wh)
+    assert wh.version() == before
+
+
+def test_broken_keys_are_refused(spark, tiny, wh):
+    P.build_star(staged(spark, tiny), wh)
+    star = P.read_star(wh)
+    P.validate_star(star)
+    for name, broken in {
+        "dim_seller": star["dim_seller"].unionByName(star["dim_seller"].limit(1)),
+        "dim_store": star["dim_store"].where("store_id <> 2"),
+        "dim_date": star["dim_date"].withColumn("full_date", F.lit("2021-01-01").cast("date")),
+        "dim_product": star["dim_product"].withColumn("product_id", F.expr("nullif(product_id, 7)")),
+    }.items():
+        with pytest.raises(ValidationError):
+            P.validate_star({**star, name: broken})
 
 
-def test_repeated_dimension_key_is_refused(spark, tiny):
-    star = P.build_star_frames(staged(spark, tiny))
-    star.dim_seller = star.dim_seller.unionByName(star.dim_seller.limit(1))
-    with pytest.raises(ValidationError):
-        P.validate_star(star)
+def test_reports_from_shared_totals_equal_single_ones(spark, tiny, wh):
+    P.build_star(staged(spark, tiny), wh)
+    star = P.read_star(wh)
+    counts = {r.report_name: r.row_count for r in P.build_reports(star, wh).collect()}
+    assert list(counts) == R.REPORT_NAMES and counts["report_top10_products"] == 10
+    for name in R.REPORT_NAMES:
+        alone = R.build_report(name, star)
+        assert _rows(wh.read(name)) == _rows(alone) and wh.read(name).dtypes == alone.dtypes
 
 
-def test_build_reports_counts(spark, tiny, workdir):
-    star = P.build_star_frames(staged(spark, tiny)).tables()
-    counts = {r.report_name: r.row_count for r in P.build_reports(star, workdir).collect()}
-    assert len(counts) == 9
-    assert counts["report_top10_products"] == 10
-    stored = spark.read.parquet(os.path.join(workdir, "report_revenue_by_category"))
-    assert stored.count() == counts["report_revenue_by_category"]
+def test_totals_read_the_fact_once(spark, tiny, wh):
+    P.build_star(staged(spark, tiny), wh)
+    totals = R.totals_by_each_key(wh.read("fact_sales"), ["product_id", "store_id", "date_id"])
+    assert totals._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
-def test_staged_append_is_rerunnable_and_resumable(spark, tiny, workdir):
+def test_staged_append_is_rerunnable(spark, tiny, wh):
     st, land = staged(spark, tiny), landing(spark, tiny)
-    state = os.path.join(workdir, "state")
-    first = P.staged_append(st, land, state)
-    rows = _rows(first)
+    rows = _rows(L.staged_append(wh, st, land))
     ingest = landing_ingest(spark, tiny).count()
     top = st.agg(F.max("id")).first()[0]
     assert len(rows) == st.count() + ingest
-    new_ids = sorted(r[0] for r in rows if r[0] > top)
-    assert new_ids == list(range(top + 1, top + 1 + ingest))
-    assert _rows(P.staged_append(st, land, state)) == rows
-    assert P.loaded_batch_count(spark, state) == 1
-    # A stop before the commit marker: the unfinished batch is redone, not added to.
-    batch = P.committed_batches(spark, os.path.join(state, "batches"))[0]
-    os.remove(batch.removeprefix("file:") + "/_SUCCESS")
-    assert _rows(P.staged_append(st, land, state)) == rows
-    assert P.loaded_batch_count(spark, state) == 1
-
-
-def test_staged_append_loads_only_new_files(spark, tiny, workdir):
-    st, land = staged(spark, tiny), landing(spark, tiny)
-    state = os.path.join(workdir, "state")
-    accepted = landing_ingest(spark, tiny).select("file_name").distinct()
-    cut = land.join(accepted, "file_name").orderBy("arrived_at", "file_name").limit(1)
-    P.staged_append(st, cut, state).count()
-    full = _rows(P.staged_append(st, land, state))
-    fresh = _rows(P.staged_append(st, land, os.path.join(workdir, "other")))
-    assert full == fresh
-    assert P.loaded_batch_count(spark, state) == 2
+    assert sorted(r[0] for r in rows if r[0] > top) == list(range(top + 1, top + 1 + ingest))
+    before = wh.version()
+    assert _rows(L.staged_append(wh, st, land)) == rows
+    assert wh.version() == before
 
 
-def test_csv_to_reports_reports_every_table(spark, tiny, workdir):
+def test_files_loaded_in_two_steps_give_the_same_table(spark, tiny, workdir):
     st, land = staged(spark, tiny), landing(spark, tiny)
-    out = P.csv_to_reports(st, land, os.path.join(workdir, "wh"), os.path.join(workdir, "log"))
-    counts = {r.table_name: r.row_count for r in out.collect()}
-    assert len(counts) == 17
-    assert counts["staged_sales"] == counts["fact_sales"] == st.count() + landing_ingest(spark, tiny).count()
-    again = {r.table_name: r.row_count for r in P.csv_to_reports(
-        st, land, os.path.join(workdir, "wh"), os.path.join(workdir, "log")).collect()}
-    assert again == counts
+    first = land.orderBy("arrived_at", "file_name").limit(1)
+    parts, whole = Warehouse(spark, f"{workdir}/parts"), Warehouse(spark, f"{workdir}/whole")
+    L.staged_append(parts, st, first)
+    assert _rows(L.staged_append(parts, st, land)) == _rows(L.staged_append(whole, st, land))
 
 
-def test_a_failed_build_leaves_all_stored_tables(spark, tiny, workdir, monkeypatch):
-    st = staged(spark, tiny)
-    P.build_star(st, workdir)
-    before = {n: _rows(df) for n, df in P.read_star(spark, workdir).items()}
-    written = []
+def test_ids_stay_unique_when_the_source_grows(spark, tiny, wh):
+    st, land = staged(spark, tiny), landing(spark, tiny)
+    top = st.agg(F.max("id")).first()[0]
+    loaded = {r.id: r for r in L.staged_append(wh, st, land).collect()}
+    # Made-up later rows: the source hands out ids that landing records have by now.
+    grown = st.unionByName(st.limit(3).withColumn("id", F.lit(top) + F.row_number().over(Window.orderBy("id"))))
+    table = L.staged_append(wh, grown, land).collect()
+    assert len({r.id for r in table}) == len(table) == len(loaded) + 3
+    assert all(r == loaded[r.id] for r in table if r.id in loaded)
+    far = st.limit(1).withColumn("id", F.lit(10**9))  # free ids are kept
+    assert L.staged_append(wh, grown.unionByName(far), land).agg(F.max("id")).first()[0] == 10**9
 
-    def failing(df, path, mode="overwrite"):
-        written.append(path)
-        if len(written) == 4:
-            raise OSError("disk full")
-        return write_table(df, path, mode)
 
-    write_table = P.write_table
-    monkeypatch.setattr(P, "write_table", failing)
-    with pytest.raises(OSError):
-        P.build_star(st.where("id % 2 = 0"), workdir)
-    assert {n: _rows(df) for n, df in P.read_star(spark, workdir).items()} == before
+def test_csv_to_reports_changes_nothing_the_second_time(spark, tiny, wh):
+    st, land = staged(spark, tiny), landing(spark, tiny)
+    counts = {r.table_name: r.row_count for r in P.csv_to_reports(st, land, wh).collect()}
+    assert len(counts) == 17
+    assert counts["staged_sales"] == counts["fact_sales"] == st.count() + landing_ingest(spark, tiny).count()
+    before = wh.version()
+    assert {r.table_name: r.row_count for r in P.csv_to_reports(st, land, wh).collect()} == counts
+    assert wh.version() == before
 
 
-def test_rejected_files_are_set_aside_without_new_records(spark, tiny, workdir):
-    # A made-up file whose only record has too few fields.
+def test_rejected_files_are_set_aside_once(spark, tiny, wh):
+    # A made-up file whose second record has too few fields.
     st = staged(spark, tiny)
-    bad = spark.sql("SELECT 'bad.csv' AS file_name, timestamp'2024-01-02 00:00:00' AS arrived_at, 'h\\n1,2\\n' AS body")
+    good = ",".join(["1"] + [""] * 49)
+    bad = spark.createDataFrame([("bad.csv", f'h\n{good}\r\n2,"a ""b"", c\nd"\r\n')], "file_name string, body string")
+    bad = bad.withColumn("arrived_at", F.timestamp_seconds(F.lit(0)))
     for _ in range(2):
-        assert P.staged_append(st, bad, workdir).count() == st.count()
-        assert [(r.file_name, r.reason) for r in P.rejected_files(spark, workdir).collect()] == [("bad.csv", "field_count")]
+        assert L.staged_append(wh, st, bad).count() == st.count()
+        (row,) = wh.read(L.QUARANTINE).collect()
+        assert (row.file_name, row.record_no, row.reason, row.record_text) == ("bad.csv", 2, "field_count", '2,"a ""b"", c\nd"')
 
 
-def test_fact_rows_bear_the_ids_of_the_load(spark, tiny, workdir):
-    from starmart.queries import _wh
+def test_quarantine_keeps_earlier_files(spark, small, wh):
+    land = landing(spark, small)
+    found = L.file_quarantine(wh, land)
+    assert found.count() == land.count() - landing_ingest(spark, small).select("file_name").distinct().count() > 0
+    for row in found.collect():
+        assert row.record_text in row.body
+    assert L.file_quarantine(wh, land.limit(0)).count() == found.count()
 
-    st, land = staged(spark, tiny), landing(spark, tiny)
-    late = land.orderBy(F.desc("arrived_at")).limit(2)
-    args = (_wh(spark, tiny, "wh_store"), _wh(spark, tiny, "wh_supplier"), workdir)
-    first = {(r.file_name, r.record_no): r.sale_id for r in P.new_fact_rows(st, late, *args).collect()}
-    again = {(r.file_name, r.record_no): r.sale_id for r in P.new_fact_rows(st, land, *args).collect()}
+
+def test_fact_rows_bear_the_ids_of_the_load(spark, tiny, workdir):
+    st, land, *dims = _load_sources(spark, tiny)
+    parts = Warehouse(spark, f"{workdir}/parts")
+    first = {(r.file_name, r.record_no): r.sale_id for r in L.append_facts(parts, st, land.orderBy(F.desc("arrived_at")).limit(2), *dims).collect()}
+    again = {(r.file_name, r.record_no): r.sale_id for r in L.append_facts(parts, st, land, *dims).collect()}
     assert first.items() <= again.items() and len(set(again.values())) == len(again)
-    assert set(again.values()) == {r.id for r in P.staged_append(st, land, workdir).collect()} - {r.id for r in st.select("id").collect()}
+    assert set(again.values()) == {r.id for r in parts.read(L.STAGED).where("file_name IS NOT NULL").collect()}
