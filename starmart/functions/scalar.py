@@ -62,6 +62,15 @@ def exact_mean(total: str, n: str, in_scale: int = 2, out_scale: int = 6) -> Col
     ).cast("double")
 
 
+# White space as Unicode defines it, which is more than \\s matches.
+_SPACES = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(col_(c), f"^{_SPACES}+|{_SPACES}+$", "")
+
+
 def full_name(first: str | Column, last: str | Column) -> Column:
     """First and last name joined by one space; nulls skipped, '' when both are null."""
     return F.concat_ws(" ", col_(first), col_(last))

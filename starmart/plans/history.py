@@ -1,12 +1,14 @@
-"""Dated histories drawn from sales: customer contact versions and product price periods."""
+"""Dated histories: customer contacts, product prices and store contacts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.scalar import money
+from starmart.functions.scalar import money, trimmed
+from starmart.operators.keys import dense_index, lookup
 from starmart.operators.runs import runs_history
+from starmart.plans.warehouse import lowest_key_per_natural_key
 
 
 def dim_customer_scd2(staged: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def dim_customer_scd2(staged: DataFrame) -> DataFrame:
         F.col("sale_customer_id").alias("customer_id"),
         "sale_date",
         "id",
-        F.lower(F.regexp_replace("customer_email", r"^\s+|\s+$", "")).alias("email"),
+        F.lower(trimmed("customer_email")).alias("email"),
         F.col("customer_country").alias("country"),
     )
     h = runs_history(rows, "customer_id", "sale_date", "id", ["email", "country"], "version")
@@ -44,7 +46,44 @@ def product_price_history(staged: DataFrame) -> DataFrame:
                     F.col("rows").alias("sales"))
 
 
-# Reference SQL (DuckDB, over a view named staged_sales) of the two histories: a row
+def store_history(wh_store: DataFrame, updates: DataFrame) -> DataFrame:
+    """Versions of every store's phone and e-mail, from dated records of the store register.
+
+    Each warehouse row is its store's first version. Register records hold a store's whole
+    data from their day on and may be entered late and out of order; of several for one
+    day, the one entered last counts. Records without name, city or day are ignored. A
+    record whose phone and e-mail equal those before it opens no version. Stores that the
+    warehouse lacks get the next free ids in the order of name and city. Location, state
+    and country keep no history: all versions show the latest.
+    """
+    place, contact, keys = ["location", "state", "country"], ["phone", "email"], ["name", "city"]
+    records = updates.dropna(subset=[*keys, "updated_on"]).groupBy(*keys, "updated_on").agg(
+        F.max_by(F.struct(*place, *contact), "update_id").alias("r")
+    ).select(*keys, "updated_on", "r.*")
+    known = lowest_key_per_natural_key(wh_store, "store_id", keys)
+    last = wh_store.agg(F.coalesce(F.max("store_id"), F.lit(0))).first()[0]
+    fresh = dense_index(lookup(records.select(*keys).distinct(), known, keys, "left_anti"), keys, "store_id", start=last + 1)
+    keyed = lookup(records, known.unionByName(fresh.select(*known.columns)), keys, "inner")
+
+    # Before any record stands the warehouse's row.
+    start = F.lit("0001-01-01").cast("date")
+    rows = wh_store.select("store_id", start.alias("day"), *contact).unionByName(
+        keyed.select("store_id", F.col("updated_on").alias("day"), *contact)
+    )
+    versions = runs_history(rows.withColumn("entry", F.lit(0)), "store_id", "day", "entry", contact, "version")
+    latest = keyed.groupBy("store_id").agg(F.max_by(F.struct(*place), "updated_on").alias("now"))
+    stores = wh_store.select("store_id", *keys, F.struct(*place).alias("given")).unionByName(
+        fresh.select("store_id", *keys, F.lit(None).cast("struct<location: string, state: string, country: string>").alias("given"))
+    )
+    stores = stores.join(latest, "store_id", "left").select("store_id", *keys, F.coalesce("now", "given").alias("at"))
+    return versions.join(stores, "store_id").select(
+        F.col("store_id").cast("bigint"), F.col("version").cast("int"), "name", "at.location", "city", "at.state", "at.country",
+        *contact, F.when(F.col("valid_from") > start, F.col("valid_from")).alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+# Reference SQL (DuckDB, over a view named staged_sales) of the histories drawn from sales: a row
 # opens a version when its values differ from the previous row of the same key.
 DIM_CUSTOMER_SCD2_SQL = """
 WITH rows AS (

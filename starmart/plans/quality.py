@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.scalar import money, rating, row_fingerprint
+from starmart.functions.scalar import money, rating, row_fingerprint, trimmed
 from starmart.operators.keys import lookup
 from starmart.schema import CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STAGED_COLUMNS, STAGED_SCHEMA
 
@@ -268,7 +268,7 @@ def sale_outside_product_life(staged: DataFrame) -> DataFrame:
 
 def normalized_text(c: str) -> F.Column:
     """Text trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    return F.lower(trimmed(c))
 
 
 def category_variants(staged: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from starmart.plans import history as H
 from starmart.plans import loads as Ld
 from starmart.plans import landing_jobs as L
 from starmart.plans import quality as Qa
+from starmart.plans import recommendations as Rc
 from starmart.plans import reports as R
 from starmart.plans import sketches as Sk
 from starmart.plans import star as S
@@ -355,8 +356,25 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.customer_entity_resolution(staged(spark, data_dir))
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores one master record for each person behind the customer ids."""
+    return C.customer_master(_warehouse(spark, data_dir, "customers"), staged(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores five new products for every customer, and how well such choices did."""
+    return Rc.product_recommendations(_warehouse(spark, data_dir, "recommendations"), staged(spark, data_dir))
+
+
 # ---------------------------------------------------------------- warehouse loads
 
+def store_upsert_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the history of stores' contact data from the store register."""
+    sources = _wh(spark, data_dir, "wh_store"), read_table(spark, data_dir, "store_updates")
+    return derived(_warehouse(spark, data_dir, "merged"), "store_history", H.store_history, *sources)
+
+
+
 def dim_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the warehouse's stores with those of staged sales merged in."""
     sources = staged(spark, data_dir), _wh(spark, data_dir, "wh_store")
