@@ -1,4 +1,4 @@
-"""Dated histories: customer contacts, product prices and store contacts."""
+"""Dated histories: customer contacts, product prices and store contacts, and the sales tied to them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import money, trimmed
+from starmart.operators.asof import as_of
 from starmart.operators.keys import dense_index, lookup
 from starmart.operators.runs import runs_history
 from starmart.plans.warehouse import lowest_key_per_natural_key
@@ -83,6 +84,28 @@ def store_history(wh_store: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def fact_sales_as_of(staged: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every sale with the versions of its customer and store that were valid on its day.
+
+    `customers` and `stores` are the histories that `dim_customer_scd2` and `store_history`
+    return. A store is found by its exact name and city; of several ids the lowest counts.
+    A sale without a date, or from before the first version, keeps its ids without versions.
+    """
+    ids = lowest_key_per_natural_key(stores, "store_id", ["name", "city"])
+    sales = staged.select(
+        F.col("id").alias("sale_id"), "sale_date", F.col("sale_customer_id").alias("customer_id"),
+        F.col("store_name").alias("name"), F.col("store_city").alias("city"), F.col("sale_product_id").alias("product_id"),
+        F.col("sale_quantity").alias("quantity"), money("sale_total_price", "sale total").alias("total_price"),
+    )
+    sales = lookup(sales, ids, ["name", "city"], "left")
+    sales = as_of(sales, stores, "store_id", "sale_date", "valid_from", {"version": "store_version"})
+    sales = as_of(sales, customers, "customer_id", "sale_date", "valid_from", {"version": "customer_version", "country": "customer_country"})
+    return sales.select(
+        "sale_id", "sale_date", "customer_id", "customer_version", "customer_country", "store_id", "store_version",
+        "product_id", "quantity", "total_price",
+    )
+
+
 # Reference SQL (DuckDB, over a view named staged_sales) of the histories drawn from sales: a row
 # opens a version when its values differ from the previous row of the same key.
 DIM_CUSTOMER_SCD2_SQL = """

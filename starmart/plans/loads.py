@@ -7,9 +7,13 @@ handed out, so ids stay unique however the source of staged sales grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.scalar import utc_date
 from starmart.operators.keys import dense_index, lookup
 from starmart.plans.landing_jobs import ParsedLanding, parse_landing
 from starmart.plans.quality import require_no_violations, unique_key_violations
@@ -25,6 +29,9 @@ FILE_LOG = "landing_log"
 QUARANTINE = "landing_quarantine"
 # What each file brought, once its sales are in the fact.
 LOAD_LOG = "load_log"
+# The tables whose earlier states can be brought back, and the note that names a state.
+RESTORABLE = [STAGED, "wh_store", "wh_supplier", FACT]
+MONTH = "last month loaded"
 
 STAGED_NAMES = STAGED_SCHEMA.fieldNames()
 LAST_ID, LAST_SOURCE_ID, LAST_KEYED_ID = "last staged id", "last staged id of the source", "last staged id in the fact"
@@ -135,16 +142,19 @@ def _first_seen(records: DataFrame, order: DataFrame, keys: dict[str, str], know
 
 
 def warehouse_load(
-    warehouse: Warehouse, staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame
+    warehouse: Warehouse, staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame,
+    notes: dict[str, str] | None = None,
 ) -> DataFrame:
     """Bring new landing files into the staged table, both dimensions and the fact at once.
 
     The given dimensions are those before the first load; from then on the stored ones
     count. Returns one row for each file seen so far: whether it was accepted, and if so
     its sales, their revenue, the stores and suppliers it was the first to name, and its
-    sales without a key for either. All tables change together or not at all.
+    sales without a key for either. All tables change together or not at all; `notes` are
+    kept with their new version.
     """
     change = warehouse.change()
+    change.notes.update(notes or {})
     append_landing(change, staged, landing)
     for name, table in (("wh_store", wh_store), ("wh_supplier", wh_supplier)):
         if name not in change:
@@ -178,3 +188,71 @@ def warehouse_load(
         ))
     change.commit()
     return warehouse.read(LOAD_LOG)
+
+
+# ---------------------------------------------------------------- loads by month, and back
+
+def monthly_states(warehouse: Warehouse) -> dict[str | None, int]:
+    """The latest version that holds each month's state; None is the state before any load."""
+    notes = {number: warehouse.version(number)["notes"] for number in warehouse.versions()}
+    return {n[MONTH]: number for number, n in notes.items() if MONTH in n}
+
+
+def _arrival_month() -> Column:
+    return F.trunc(utc_date("arrived_at"), "month")
+
+
+def _months(landing: DataFrame) -> list[dt.date]:
+    return sorted(r[0] for r in landing.select(_arrival_month()).distinct().collect())
+
+
+def load_by_month(
+    warehouse: Warehouse, staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame
+) -> None:
+    """Load the landing files month by month of their arrival, each month as one state.
+
+    The given tables with an empty fact are the first state. Months that the tables hold
+    already are skipped; those undone by `restore_months` are loaded again, with the same
+    row ids and keys as before.
+    """
+    if MONTH not in warehouse.version()["notes"]:
+        change = warehouse.change()
+        add_source_rows(change, staged)
+        stores, suppliers = change.replace("wh_store", wh_store), change.replace("wh_supplier", wh_supplier)
+        change.replace(FACT, fact_sales_incremental(_unkeyed(change), stores, suppliers))
+        change.notes[MONTH] = None
+        change.commit()
+    last = warehouse.version()["notes"][MONTH] or ""
+    for month in _months(landing):
+        if month.isoformat() > last:
+            arrived = landing.where(_arrival_month() <= F.lit(month))
+            warehouse_load(warehouse, staged, arrived, wh_store, wh_supplier, {MONTH: month.isoformat()})
+
+
+def restore_months(warehouse: Warehouse, runs: int = 1) -> None:
+    """Put all tables back to how they stood before the last `runs` monthly loads."""
+    states = monthly_states(warehouse)
+    order = sorted(states, key=lambda month: month or "")
+    target = order[max(0, len(order) - 1 - runs)]
+    if warehouse.version()["notes"][MONTH] != target:
+        warehouse.restore(states[target])
+
+
+def undo_last_load(
+    warehouse: Warehouse, staged: DataFrame, landing: DataFrame, wh_store: DataFrame, wh_supplier: DataFrame, runs: int = 1
+) -> DataFrame:
+    """Load all months that have no state yet, then go back by `runs` monthly loads.
+
+    Returns the rows of every table in every state, counted in the stored tables, and
+    whether that state is the restored one. Running again changes nothing.
+    """
+    if not {None, *(m.isoformat() for m in _months(landing))} <= set(monthly_states(warehouse)):
+        load_by_month(warehouse, staged, landing, wh_store, wh_supplier)
+    restore_months(warehouse, runs)
+    current = warehouse.version()["notes"][MONTH]
+    return reduce(DataFrame.unionByName, [
+        warehouse.read(name, number).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(month).cast("date").alias("month"), F.lit(name).alias("table_name"), "row_count", F.lit(month == current).alias("is_current")
+        )
+        for month, number in monthly_states(warehouse).items() for name in RESTORABLE
+    ])

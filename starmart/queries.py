@@ -20,6 +20,7 @@ from starmart.plans import loads as Ld
 from starmart.plans import landing_jobs as L
 from starmart.plans import quality as Qa
 from starmart.plans import recommendations as Rc
+from starmart.plans import report_changes as RC
 from starmart.plans import reports as R
 from starmart.plans import sketches as Sk
 from starmart.plans import star as S
@@ -374,6 +375,13 @@ def store_upsert_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived(_warehouse(spark, data_dir, "merged"), "store_history", H.store_history, *sources)
 
 
+def fact_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every sale with the customer and store versions of its day."""
+    versions = dim_customer_scd2(spark, data_dir), store_upsert_scd2(spark, data_dir)
+    return derived(
+        _warehouse(spark, data_dir, "merged"), "fact_sales_as_of", H.fact_sales_as_of, staged(spark, data_dir), *versions
+    )
+
 
 def dim_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the warehouse's stores with those of staged sales merged in."""
@@ -401,6 +409,11 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ld.warehouse_load(_warehouse(spark, data_dir, "load"), *_load_sources(spark, data_dir))
 
 
+def warehouse_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads landing files month by month and takes the last month back."""
+    return Ld.undo_last_load(_warehouse(spark, data_dir, "monthly"), *_load_sources(spark, data_dir))
+
+
 def landing_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landing files, set aside with their first bad record."""
     return Ld.file_quarantine(_warehouse(spark, data_dir, "quarantine"), landing(spark, data_dir))
@@ -437,6 +450,14 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.csv_to_reports(staged(spark, data_dir), landing(spark, data_dir), _warehouse(spark, data_dir, "refresh"))
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which figures of the nine reports the landing files change."""
+    build_reports(spark, data_dir)
+    csv_to_reports(spark, data_dir)
+    before, after = (_warehouse(spark, data_dir, job) for job in ("reports", "refresh"))
+    return RC.report_changes(*({name: w.read(name) for name in R.REPORT_NAMES} for w in (before, after)))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.customer_segments(staged(spark, data_dir))
 
