@@ -249,9 +249,7 @@ def customer_cohorts(staged: DataFrame) -> DataFrame:
 def product_pairs(staged: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Product pairs bought together in at least `min_baskets` baskets.
 
-    A basket is one customer's distinct products on one day in one store. Products
-    in fewer than `min_baskets` baskets cannot be in a frequent pair, so they are
-    dropped before baskets are paired with themselves (the a-priori rule).
+    A basket is one customer's distinct products on one day in one store.
     """
     items = (
         staged.where(
@@ -267,10 +265,9 @@ def product_pairs(staged: DataFrame, min_baskets: int = 2) -> DataFrame:
         .distinct()
     )
     support = items.groupBy("product").agg(F.count(F.lit(1)).alias("support"))
-    frequent = items.join(support.where(F.col("support") >= min_baskets).select("product"), "product")
     basket_cols = ["_h", "sale_customer_id", "sale_date", "store_name", "store_city"]
-    a = frequent.select(*basket_cols, F.col("product").alias("product_a"))
-    b = frequent.select(*basket_cols, F.col("product").alias("product_b"))
+    a = items.select(*basket_cols, F.col("product").alias("product_a"))
+    b = items.select(*basket_cols, F.col("product").alias("product_b"))
     pairs = (
         a.join(b, basket_cols)
         .where(F.col("product_a") < F.col("product_b"))

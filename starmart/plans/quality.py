@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import money, rating, row_fingerprint, trimmed
 from starmart.operators.keys import lookup
 from starmart.schema import CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STAGED_COLUMNS, STAGED_SCHEMA
+from starmart.session import materialize
+
+# The filter of copied rows has 2**20 words of 64 bits.
+FILTER_WORD_BITS = 20
 
 
 class ValidationError(Exception):
@@ -165,22 +169,28 @@ def key_conflicts(staged: DataFrame) -> DataFrame:
     return out
 
 
-def _copy_candidates(staged: DataFrame) -> DataFrame:
-    """Staged rows whose 49-column fingerprint occurs more than once.
+def _with_copy_marks(staged: DataFrame) -> DataFrame:
+    """Staged rows with `_copied`: false only for rows that no other row repeats.
 
-    Only the 8-byte fingerprints are shuffled to find repeats; the wide rows are then
-    compared exactly, and only for those candidates.
+    A Bloom filter of the fingerprints that occur more than once decides. It has a fixed
+    number of bits, so it can be broadcast whatever the table's size; a row marked by
+    chance is compared in full with the others and found to be alone.
     """
-    fp = staged.withColumn("_fp", row_fingerprint(STAGED_COLUMNS))
-    repeated = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_fp")
-    return lookup(fp, repeated, ["_fp"], how="left_semi")
+    rows = staged.withColumn("_fp", row_fingerprint(STAGED_COLUMNS))
+    repeated = rows.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    word, bit = F.expr(f"shiftrightunsigned(_fp, {64 - FILTER_WORD_BITS})"), F.expr("cast(_fp & 63 as int)")
+    marks = materialize(
+        repeated.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    )
+    tested = rows.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    copied = F.coalesce(F.getbit("_marks", bit) == 1, F.lit(False))
+    return tested.select("id", *STAGED_COLUMNS, copied.alias("_copied"))
 
 
 def duplicate_sales(staged: DataFrame) -> DataFrame:
     """Groups of staged rows equal in every column but id: first id, copies, all ids."""
-    cands = _copy_candidates(staged)
     return (
-        cands.groupBy(*STAGED_COLUMNS)
+        _with_copy_marks(staged).where("_copied").groupBy(*STAGED_COLUMNS)
         .agg(
             F.min("id").alias("first_id"),
             F.count(F.lit(1)).alias("copies"),
@@ -193,12 +203,9 @@ def duplicate_sales(staged: DataFrame) -> DataFrame:
 
 def staged_dedup(staged: DataFrame) -> DataFrame:
     """Staged rows with re-sent copies removed: the lowest id of each copy group stays."""
-    fp = staged.withColumn("_fp", row_fingerprint(STAGED_COLUMNS))
-    repeated = fp.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_fp")
-    singles = lookup(fp, repeated, ["_fp"], how="left_anti").drop("_fp")
-    cands = lookup(fp, repeated, ["_fp"], how="left_semi")
-    kept = cands.groupBy(*STAGED_COLUMNS).agg(F.min("id").alias("id"))
-    return singles.select("id", *STAGED_COLUMNS).unionByName(kept.select("id", *STAGED_COLUMNS))
+    rows = _with_copy_marks(staged)
+    kept = rows.where("_copied").groupBy(*STAGED_COLUMNS).agg(F.min("id").alias("id"))
+    return rows.where("NOT _copied").drop("_copied").unionByName(kept)
 
 
 def staged_profile(staged: DataFrame) -> DataFrame:

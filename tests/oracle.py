@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 4) if abs(v) < 1e9 else float(f"{v:.12g}")
+        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return _norm(float(v)) if v != v.to_integral_value() or abs(v) < 1e15 else int(v)
     if isinstance(v, dt.datetime):
