@@ -117,10 +117,11 @@ def entries(spark: SparkSession, out: str) -> DataFrame:
 def differing(rows: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Places of rows whose bytes differ from those of the record that stays, with their text.
 
+    `groups` holds the digests with more than one copy.
     Copies of a text that fills a large part of the table are dealt over replicas of the
     text that stays, so no task compares them all.
     """
-    repeated = groups.where("copies > 1").select(
+    repeated = groups.select(
         "digest", F.col("stays.file").alias("first_file"), F.col("stays.row").alias("first_row"), "copies"
     )
     text = normalised(F.col("document.text"))
@@ -162,16 +163,20 @@ def decisions(rows: DataFrame, digest: Callable[[Column], Column] = sha256) -> D
     arrivals(rows, digest).write.parquet(f"{base}/inbox")
     watch(spark, f"{base}/inbox", f"{base}/state", f"{base}/entries")
     records = spark.read.schema(RECORD).parquet(f"{base}/inbox")
-    groups = entries(spark, f"{base}/entries")
+    groups = materialize(entries(spark, f"{base}/entries").where("copies > 1"))
 
     other = materialize(differing(rows, groups, digest))
     if not other.isEmpty():
         records = regrouped(records, other)
         groups = records.groupBy("digest").agg(F.min(precedence()).alias("stays"), F.count(F.lit(1)).alias("copies"))
+        groups = materialize(groups.where("copies > 1"))
+    # A text without copies has no group here and stays.
+    alone = F.col("copies").isNull()
     stays = (F.col("file") == F.col("stays.file")) & (F.col("row") == F.col("stays.row"))
-    return records.join(groups, "digest").select(
-        "doc_id", F.col("stays.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
-        stays.alias("kept"), F.substring_index("digest", "/", 1).alias("digest"), "file", "row",
+    return lookup(records, groups, "digest", "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
+        (alone | stays).alias("kept"), F.substring_index("digest", "/", 1).alias("digest"), "file", "row",
     )
 
 
