@@ -5,8 +5,9 @@ several pages share is stored once; the others become revisit records that refer
 
 Reading an archive back gives a run of index entries, sorted by URL key and capture time.
 The runs of all archives are merged externally: the shuffle hands every task its range of
-keys from every run, and the task merges the sorted pieces with a loser tree. Each range
-is in order, and the ranges follow each other, so the whole index is.
+keys from every run, and the task merges the sorted pieces with a loser tree. The number
+of ranges grows with the index, so no task holds a large one. Each range is in order, and
+the ranges follow each other, so the whole index is.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from starmart.session import materialize, scratch_path
 LEAST_SHARED_BYTES = 1000
 COMPRESSION_LEVEL = 4
 READ_BYTES = 1 << 16
+# Index entries that a task merges at most, about; each takes a kilobyte of memory.
+ENTRIES_PER_RANGE = 200_000
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -217,7 +220,9 @@ def merged_index(runs: DataFrame) -> DataFrame:
         parts = [keys[a:b] for a, b in zip(cuts, cuts[1:])]
         yield from table.take([cuts[r] + i for r, i in merge(parts)]).combine_chunks().to_batches()
 
-    return runs.repartitionByRange(*order).mapInArrow(run, INDEX)
+    # The order has no ties, so even the captures of a single URL are divided.
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // ENTRIES_PER_RANGE))
+    return runs.repartitionByRange(ranges, *order).mapInArrow(run, INDEX)
 
 
 def archived(pages: DataFrame, captured: Column, folder: str | None = None) -> DataFrame:
