@@ -27,6 +27,8 @@ SPACE = "▁"
 # Trie nodes and words remembered by a task; a node takes about 200 bytes, a word 150.
 MOST_NODES = 400_000
 MOST_WORDS = 500_000
+# Longer prefixes are not kept: hardly any two words share them.
+DEEPEST = 256
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
@@ -70,20 +72,22 @@ class PrefixTrie:
         """Tokens of one word; of equally probable ways to cut it, the shortest."""
         if len(self.best) >= self.most_nodes:
             self.clear()
-        node, path = 0, [0]
+        node, path = 0, [self.best[0]]
         for end, char in enumerate(word, 1):
-            below = self.children.get((node, char))
-            if below is None:
-                below = self.children[node, char] = len(self.best)
-                self.best.append(self._forward(word, end, path))
-            node = below
-            path.append(node)
+            node, above = self.children.get((node, char)), node
+            if node is not None:
+                path.append(self.best[node])
+            else:
+                path.append(self._forward(word, end, path))
+                if end <= DEEPEST:
+                    node = self.children[above, char] = len(self.best)
+                    self.best.append(path[-1])
             if len(path) > self.longest:
                 del path[0]
-        return -self.best[node][1]
+        return -path[-1][1]
 
-    def _forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        """Best way to reach `end`; `path` holds the nodes of the latest prefixes."""
+    def _forward(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
+        """Best way to reach `end`; `path` holds the best ways to reach the places before."""
         options = []
         ending = self.endings.get
         for back in range(1, len(path) + 1):
@@ -91,11 +95,11 @@ class PrefixTrie:
             if piece == 1.0:  # neither
                 break
             if piece is not None:
-                score, tokens = self.best[path[-back]]
+                score, tokens = path[-back]
                 options.append((score + piece, tokens - 1))
         if word[end - 1] not in self.vocabulary:
             size = len(word[end - 1].encode("utf-8", "replace"))
-            score, tokens = self.best[path[-1]]
+            score, tokens = path[-1]
             options.append((score + size * self.byte_score, tokens - size))
         return max(options)
 

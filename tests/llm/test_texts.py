@@ -83,7 +83,7 @@ def test_token_counts_match_a_search_over_the_whole_text(documents, odd_rows, to
             best.append(max(options))
         return -best[-1][1]
 
-    rows = [r for r in odd_rows if r[0] != 5] + [(50, "Counting tokens,  with   gaps. ")]
+    rows = [r for r in odd_rows if r[0] != 5] + [(50, "Counting tokens,  with   gaps. "), (51, "long" * 200), (52, "long" * 201)]
     found = token_counts.token_counts(documents(rows), path).collect()
     assert [r["n_tokens"] for r in found] == [count(t or "") for _, t in rows]
 
