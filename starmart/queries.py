@@ -72,12 +72,15 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def _star_for(
     spark: SparkSession, data_dir: str, dims: set[str], columns: dict[str, list[str]] | None = None
 ) -> dict[str, DataFrame]:
+    return _star_of(staged(spark, data_dir), dims, columns)
+
+
+def _star_of(st: DataFrame, dims: set[str], columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """The fact with only the key lookups the caller needs, plus those dimensions.
 
     `columns` names, per source-id dimension, the columns the caller reads, so that
     the scan of staged sales reads no others.
     """
-    st = staged(spark, data_dir)
     columns = dict(columns or {})
     # The fact's lookups read these columns of the keyed dimensions.
     for dim, needed in (("dim_store", S.STORE_LOOKUP_COLUMNS), ("dim_supplier", S.SUPPLIER_LOOKUP_COLUMNS)):
@@ -420,8 +423,9 @@ def landing_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _star_for(spark, data_dir, {"dim_product", "dim_customer", "dim_date", "dim_store",
-                                         "dim_supplier"})
+    """Column types of the nine reports, which an empty selection of sales is enough to tell."""
+    none = staged(spark, data_dir).limit(0)
+    tables = _star_of(none, {"dim_product", "dim_customer", "dim_date", "dim_store", "dim_supplier"})
     reports = {name: R.build_report(name, tables) for name in R.REPORT_NAMES}
     return RS.report_schema_table(spark, reports)
 
