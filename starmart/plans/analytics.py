@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.scalar import calendar_attributes, day_name, exact_mean, full_name, money
 from starmart.plans.reports import per_key_totals, report_monthly_trends, rollup
 from starmart.plans.star import STAR_TABLES_SQL
+from starmart.session import materialize
 
 
 def _revenue() -> F.Column:
@@ -246,12 +247,12 @@ def customer_cohorts(staged: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(staged: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """Product pairs bought together in at least `min_baskets` baskets.
+BASKET = ["_h", "sale_customer_id", "sale_date", "store_name", "store_city"]
 
-    A basket is one customer's distinct products on one day in one store.
-    """
-    items = (
+
+def basket_items(staged: DataFrame) -> DataFrame:
+    """The distinct products of every basket: what one customer bought on one day in one store."""
+    return (
         staged.where(
             F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull()
             & F.col("store_name").isNotNull() & F.col("store_city").isNotNull()
@@ -264,12 +265,15 @@ def product_pairs(staged: DataFrame, min_baskets: int = 2) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _pairs_with_support(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Pairs in at least `min_baskets` baskets, with the baskets of each product alone."""
     support = items.groupBy("product").agg(F.count(F.lit(1)).alias("support"))
-    basket_cols = ["_h", "sale_customer_id", "sale_date", "store_name", "store_city"]
-    a = items.select(*basket_cols, F.col("product").alias("product_a"))
-    b = items.select(*basket_cols, F.col("product").alias("product_b"))
+    a = items.select(*BASKET, F.col("product").alias("product_a"))
+    b = items.select(*BASKET, F.col("product").alias("product_b"))
     pairs = (
-        a.join(b, basket_cols)
+        a.join(b, BASKET)
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
@@ -277,12 +281,35 @@ def product_pairs(staged: DataFrame, min_baskets: int = 2) -> DataFrame:
     )
     sa = support.select(F.col("product").alias("product_a"), F.col("support").alias("support_a"))
     sb = support.select(F.col("product").alias("product_b"), F.col("support").alias("support_b"))
-    return pairs.join(sa, "product_a").join(sb, "product_b").select(
+    return pairs.join(sa, "product_a").join(sb, "product_b")
+
+
+def product_pairs(staged: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Product pairs bought together in at least `min_baskets` baskets."""
+    return _pairs_with_support(basket_items(staged), min_baskets).select(
         "product_a", "product_b", "baskets", "support_a", "support_b",
         (F.col("baskets") / F.col("support_a")).cast("double").alias("confidence"),
     )
 
 
+def product_basket_lift(staged: DataFrame) -> DataFrame:
+    """Every product pair bought together, with its support, confidence both ways and lift.
+
+    A lift above 1 means that the two are bought together more often than if customers
+    chose them independently. Baskets of a single product count in all shares.
+    """
+    items = materialize(basket_items(staged))
+    total = F.lit(items.select(*BASKET).distinct().count()).cast("double")
+    together, a, b = (F.col(c).cast("double") for c in ("baskets", "support_a", "support_b"))
+    return _pairs_with_support(items, 1).select(
+        "product_a", "product_b", "baskets",
+        (together / total).alias("support"),
+        (together / a).alias("confidence_ab"),
+        (together / b).alias("confidence_ba"),
+        ((together / total) / ((a / total) * (b / total))).alias("lift"),
+    )
+
+
 REVENUE_REPORT_KEYS = {
     "report_revenue_by_category": ("product_id", "dim_product"),
     "report_customers_by_country": ("customer_id", "dim_customer"),
@@ -492,6 +519,25 @@ SELECT product_a, product_b, baskets, sa.n AS support_a, sb.n AS support_b,
 FROM pairs JOIN support sa ON sa.p = product_a JOIN support sb ON sb.p = product_b
 """
 
+PRODUCT_BASKET_LIFT_SQL = """
+WITH items AS (
+  SELECT DISTINCT sale_customer_id AS c, sale_date AS d, store_name AS s, store_city AS t,
+         sale_product_id AS p
+  FROM staged_sales
+  WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL AND store_name IS NOT NULL
+    AND store_city IS NOT NULL AND sale_product_id IS NOT NULL),
+total AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM (SELECT DISTINCT c, d, s, t FROM items)),
+support AS (SELECT p, CAST(count(*) AS DOUBLE) AS n FROM items GROUP BY p),
+pairs AS (
+  SELECT a.p AS product_a, b.p AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.c = b.c AND a.d = b.d AND a.s = b.s AND a.t = b.t AND a.p < b.p
+  GROUP BY a.p, b.p)
+SELECT product_a, product_b, baskets, baskets / total.n AS support,
+       baskets / sa.n AS confidence_ab, baskets / sb.n AS confidence_ba,
+       (baskets / total.n) / ((sa.n / total.n) * (sb.n / total.n)) AS lift
+FROM pairs JOIN support sa ON sa.p = product_a JOIN support sb ON sb.p = product_b CROSS JOIN total
+"""
+
 CALENDAR_DATES_SQL = STAR_TABLES_SQL + """,
 days AS (
   SELECT CAST(unnest(generate_series(CAST(min(sale_date) AS TIMESTAMP), CAST(max(sale_date) AS TIMESTAMP),

@@ -8,6 +8,9 @@ warehouse folder (see `starmart.session.default_warehouse`).
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
@@ -15,6 +18,7 @@ from starmart.plans import pipeline as P
 from starmart.plans import warehouse as W
 from starmart.plans import customers as C
 from starmart.plans import demand as DM
+from starmart.plans import exports as X
 from starmart.plans import history as H
 from starmart.plans import loads as Ld
 from starmart.plans import landing_jobs as L
@@ -22,9 +26,10 @@ from starmart.plans import quality as Qa
 from starmart.plans import recommendations as Rc
 from starmart.plans import report_changes as RC
 from starmart.plans import reports as R
+from starmart.plans import repurchase as Rp
 from starmart.plans import sketches as Sk
 from starmart.plans import star as S
-from starmart.session import default_warehouse
+from starmart.session import default_warehouse, table_path
 from starmart.sinks import reports as RS
 from starmart.sinks.warehouse import Warehouse, derived
 
@@ -315,6 +320,10 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.product_pairs(staged(spark, data_dir))
 
 
+def product_basket_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.product_basket_lift(staged(spark, data_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _star_for(spark, data_dir, {"dim_product", "dim_customer", "dim_date"},
                   {"dim_product": ["product_id", "category", "rating"],
@@ -370,6 +379,30 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Rc.product_recommendations(_warehouse(spark, data_dir, "recommendations"), staged(spark, data_dir))
 
 
+def repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every customer's chance of buying again within 90 days, and the forecast's error."""
+    return Rp.store_forecast(_warehouse(spark, data_dir, "repurchase"), staged(spark, data_dir))
+
+
+# ---------------------------------------------------------------- exports
+
+def staged_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the staged sales as CSV files into a new folder under the warehouse folder."""
+    folder = table_path(default_warehouse(spark), f"exports/staged-{uuid.uuid4().hex}")
+    return X.export_staged_csv(staged(spark, data_dir), folder)
+
+
+def sales_anonymous_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Stores all sales without personal data; without a secret, each export gets new person keys."""
+    customers, sales = _warehouse(spark, data_dir, "customers"), staged(spark, data_dir)
+    master = C.customer_master(customers, sales)
+    change = _warehouse(spark, data_dir, "anonymous").change()
+    people = customers.read("customer_person")
+    export = change.replace("sales", X.anonymous_sales(sales, people, master, secret or secrets.token_hex(24)))
+    change.commit()
+    return export
+
+
 # ---------------------------------------------------------------- warehouse loads
 
 def store_upsert_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ ANALYTICS_SQL = {
     "customer_rfm": A.CUSTOMER_RFM_SQL,
     "customer_cohorts": A.CUSTOMER_COHORTS_SQL,
     "product_pairs": A.PRODUCT_PAIRS_SQL,
+    "product_basket_lift": A.PRODUCT_BASKET_LIFT_SQL,
     "calendar_dates": A.CALENDAR_DATES_SQL,
 }
 
