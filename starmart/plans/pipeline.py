@@ -69,8 +69,7 @@ def build_star(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Build, check and store the seven star tables; one row count per stored table."""
     change = warehouse.change()
     _store_star(change, staged)
-    change.notes["sources of the star"] = fingerprint(staged)
-    change.commit()
+    change.commit_derived("the star", fingerprint(staged))
     return _counts(staged.sparkSession, {n: change.rows(n) for n in STAR_TABLES}, "table_name")
 
 
@@ -102,7 +101,7 @@ def build_reports(star: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame
     """Compute the nine reports over the star and store each under its name."""
     change = warehouse.change()
     _store_reports(change, star)
-    change.commit()
+    change.commit_derived("the reports")
     return _counts(warehouse.spark, {n: change.rows(n) for n in R.REPORT_NAMES}, "report_name")
 
 

@@ -31,7 +31,7 @@ from starmart.plans import sketches as Sk
 from starmart.plans import star as S
 from starmart.session import default_warehouse, table_path
 from starmart.sinks import reports as RS
-from starmart.sinks.warehouse import Warehouse, derived
+from starmart.sinks.warehouse import Warehouse, derived, until_committed
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -399,7 +399,7 @@ def sales_anonymous_export(spark: SparkSession, data_dir: str, secret: str | Non
     change = _warehouse(spark, data_dir, "anonymous").change()
     people = customers.read("customer_person")
     export = change.replace("sales", X.anonymous_sales(sales, people, master, secret or secrets.token_hex(24)))
-    change.commit()
+    change.commit_derived("sales")
     return export
 
 
@@ -435,21 +435,25 @@ def _load_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in ("staged_sales", "landing_files", "wh_store", "wh_supplier")]
 
 
+@until_committed
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact of all landed sales, after adding those of new files."""
     return Ld.append_facts(_warehouse(spark, data_dir, "facts"), *_load_sources(spark, data_dir))
 
 
+@until_committed
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brings new landing files into all warehouse tables at once; one row for each file."""
     return Ld.warehouse_load(_warehouse(spark, data_dir, "load"), *_load_sources(spark, data_dir))
 
 
+@until_committed
 def warehouse_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads landing files month by month and takes the last month back."""
     return Ld.undo_last_load(_warehouse(spark, data_dir, "monthly"), *_load_sources(spark, data_dir))
 
 
+@until_committed
 def landing_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landing files, set aside with their first bad record."""
     return Ld.file_quarantine(_warehouse(spark, data_dir, "quarantine"), landing(spark, data_dir))
@@ -479,10 +483,12 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.build_reports(star, _warehouse(spark, data_dir, "reports"))
 
 
+@until_committed
 def staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ld.staged_append(_warehouse(spark, data_dir, "append"), staged(spark, data_dir), landing(spark, data_dir))
 
 
+@until_committed
 def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.csv_to_reports(staged(spark, data_dir), landing(spark, data_dir), _warehouse(spark, data_dir, "refresh"))
 

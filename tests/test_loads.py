@@ -14,7 +14,7 @@ from starmart.plans import history as H
 from starmart.plans import loads as L
 from starmart.plans import recommendations as R
 from starmart.queries import _load_sources, landing_ingest, staged
-from starmart.sinks.warehouse import Change, ConflictError, Warehouse
+from starmart.sinks.warehouse import Change, ConflictError, Warehouse, derived, until_committed
 
 
 def cents(x):
@@ -92,6 +92,36 @@ def test_versions(spark, workdir):
     assert wh.restore(1) == 3 and wh.read("t").count() == 3 and wh.version()["notes"] == {} and wh.restore(1) == 3
 
 
+def test_derived_tables_of_jobs_that_run_side_by_side(spark, workdir):
+    wh, source = Warehouse(spark, workdir), spark.range(3)
+
+    def slow(df):
+        derived(wh, "other", lambda d: d, source)  # another job commits while this one computes
+        derived(wh, "slow", lambda d: d.limit(1), source)
+        return df
+
+    assert derived(wh, "slow", slow, source).count() == 3
+    assert wh.rows() == {"other": 3, "slow": 3}
+
+
+def test_a_load_starts_over_after_a_conflict(spark, workdir):
+    wh, tries = Warehouse(spark, workdir), []
+
+    @until_committed
+    def load():
+        change = wh.change()
+        if not tries:
+            first = wh.change()
+            first.append("t", spark.range(2))
+            first.commit()
+        tries.append(change.rows("t"))
+        change.append("t", spark.range(2, 3))
+        change.commit()
+        return wh.read("t")
+
+    assert load().count() == 3 and tries == [0, 2]
+
+
 def store_versions(stores, updates):
     ids = {}
     for r in sorted(stores, key=lambda r: r.store_id):
