@@ -82,6 +82,5 @@ def product_recommendations(warehouse: Warehouse, staged: DataFrame) -> DataFram
         found = recommend(bought, fit(bought)) if not bought.isEmpty() else recommend(bought, None)
         change.replace("product_recommendations", found)
         change.replace("recommendation_quality", quality(bought))
-        change.notes["sources of product_recommendations"] = now
-        change.commit()
+        change.commit_derived("product_recommendations", now)
     return warehouse.read("product_recommendations")

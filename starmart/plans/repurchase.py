@@ -87,6 +87,5 @@ def store_forecast(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     change, now = warehouse.change(), fingerprint(staged)
     if now is None or change.notes.get("sources of repurchase_forecast") != now:
         change.replace("repurchase_error", forecast_error(change.replace("repurchase_forecast", repurchase_forecast(staged))))
-        change.notes["sources of repurchase_forecast"] = now
-        change.commit()
+        change.commit_derived("repurchase_forecast", now)
     return warehouse.read("repurchase_forecast")

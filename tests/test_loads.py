@@ -104,6 +104,19 @@ def test_derived_tables_of_jobs_that_run_side_by_side(spark, workdir):
     assert wh.rows() == {"other": 3, "slow": 3}
 
 
+def test_customer_masters_built_side_by_side(spark, tiny, workdir, monkeypatch):
+    wh, sales, build, other = Warehouse(spark, workdir), staged(spark, tiny), C.person_master, []
+
+    def slow(*tables):
+        if not other:
+            other.append(None)
+            other[0] = C.customer_master(wh, sales).count()
+        return build(*tables)
+
+    monkeypatch.setattr(C, "person_master", slow)
+    assert C.customer_master(wh, sales).count() == other[0] == wh.rows()["customer_master"] > 0
+
+
 def test_a_load_starts_over_after_a_conflict(spark, workdir):
     wh, tries = Warehouse(spark, workdir), []
 
