@@ -1,7 +1,7 @@
 """Landing CSV files: split each delivered file into records, type them, accept or reject.
 
 A landing row holds one whole CSV file (`file_name`, `arrived_at`, `body`). Files are
-split into records inside the tasks that read them (`mapInPandas`, one pass per file,
+split into records inside the tasks that read them (`mapInArrow`, one pass per file,
 no shuffle), because a record may span lines and Spark's CSV reader cannot be pointed
 at a string column. A file stays one row, its records an array: typing and validation
 are Spark higher-order functions over that array, so they run in the JVM, and a file
@@ -16,7 +16,7 @@ import sys
 from collections.abc import Iterator
 from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ _QUOTED_WITH_REST = re.compile(r'"((?:[^"]|"")*+)"((?:[^,\r\n]|\r(?!\n))*)(?=,|\
 
 _SEPARATOR = re.compile(r",|\r\n|\n|\Z")
 
+# Characters of file text that a task splits before it passes the records on.
+TEXT_AT_ONCE = 2_000_000
+RECORDS = pa.list_(pa.list_(pa.string()))
+
 
 def placed_records(body: str) -> Iterator[tuple[int, int, list[str | None]]]:
     """The records of CSV text with their places: start, end and fields, header included.
@@ -103,13 +107,28 @@ FILE_SPLIT_SCHEMA = T.StructType(
 )
 
 
-def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        records = [split_records(body or "")[1:] for body in pdf["body"]]
-        yield pd.DataFrame(
-            {"file_name": pdf["file_name"], "arrived_at": pdf["arrived_at"], "records": records},
-            columns=["file_name", "arrived_at", "records"],
-        )
+def _portions(bodies: pa.Array) -> Iterator[tuple[int, list[list[list[str | None]]]]]:
+    """The files' records (header skipped) in runs of bounded text, each with its first file's place.
+
+    As Python strings, fields take many times the memory of their text.
+    """
+    start, size, held = 0, 0, []
+    for i, value in enumerate(bodies):
+        body = value.as_py() or ""
+        if held and size + len(body) > TEXT_AT_ONCE:
+            yield start, held
+            start, size, held = i, 0, []
+        held.append(split_records(body)[1:])
+        size += len(body)
+    if held:
+        yield start, held
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, records in _portions(batch["body"]):
+            names, times = (batch[c].slice(start, len(records)) for c in ("file_name", "arrived_at"))
+            yield pa.RecordBatch.from_arrays([names, times, pa.array(records, RECORDS)], names=FILE_SPLIT_SCHEMA.names)
 
 
 def split_files(landing: DataFrame) -> DataFrame:
@@ -118,7 +137,7 @@ def split_files(landing: DataFrame) -> DataFrame:
     Keeping a file in one row lets the acceptance of the whole file be decided inside
     that row, with no grouping, which also works on a stream.
     """
-    return landing.select("file_name", "arrived_at", "body").mapInPandas(
+    return landing.select("file_name", "arrived_at", "body").mapInArrow(
         _split_files, FILE_SPLIT_SCHEMA
     )
 
@@ -169,14 +188,14 @@ def rejected_file_rows(typed_files: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.StringType())
-def record_text(body: pd.Series, record_no: pd.Series) -> pd.Series:
+@F.arrow_udf(T.StringType())
+def record_text(body: pa.Array, record_no: pa.Array) -> pa.Array:
     """The text of a record, numbered from 1 after the header, exactly as it stands in the body."""
     def cut(text: str, number: int) -> str | None:
-        place = next(islice(placed_records(text), int(number), None), None)
+        place = next(islice(placed_records(text), number, None), None)
         return None if place is None else text[place[0]:place[1]]
 
-    return pd.Series([cut(b, n) for b, n in zip(body, record_no)], dtype=object)
+    return pa.array((cut(b.as_py(), n.as_py()) for b, n in zip(body, record_no)), pa.string())
 
 
 # The splitter runs in Python workers; ship it by value so executors need no install.

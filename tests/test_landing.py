@@ -8,11 +8,12 @@ import decimal
 import io
 import re
 
+import pyarrow as pa
 import pytest
 
 from starmart import queries as Q
 from starmart.schema import STAGED_FIELDS
-from starmart.sources.landing import split_records
+from starmart.sources.landing import _split_files, split_records
 from pyspark.sql import types as T
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -141,3 +142,12 @@ def test_numbers_and_dates_do_not_take_a_line_end(spark):
         parse_int_text("n"), parse_decimal_text("n", T.DecimalType(5, 2)), parse_date_text("d"), parse_int_text("ok")
     ).first()
     assert tuple(row) == (None, None, None, 12)
+
+
+def test_large_batches_of_files_leave_in_portions():
+    """Memory follows the text split at once, not the number of files that arrive together."""
+    body = "h\n" + "1,a\n" * 200_000
+    batch = pa.RecordBatch.from_pydict({"file_name": list("abcd"), "arrived_at": [1, 2, 3, 4], "body": [body, None, body, body]})
+    parts = list(_split_files(iter([batch])))
+    assert [p["file_name"].to_pylist() for p in parts] == [["a", "b", "c"], ["d"]]
+    assert [len(r) for p in parts for r in p["records"]] == [200_000, 0, 200_000, 200_000]
