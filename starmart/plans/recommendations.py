@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.best_matches import best_matches
 from starmart.session import materialize
 from starmart.sinks.warehouse import Warehouse, fingerprint
 
@@ -33,22 +34,18 @@ def fit(bought: DataFrame) -> ALSModel:
     ).fit(bought)
 
 
-def recommend(bought: DataFrame, model: ALSModel, most: int = RECOMMENDED) -> DataFrame:
+def recommend(bought: DataFrame, model: ALSModel | None, most: int = RECOMMENDED) -> DataFrame:
     """The `most` best products for every customer that they have not bought.
 
     Whoever bought n products finds enough new ones among their n + most best. Customers
     are taken in classes by n, each up to twice as large as the class before, so a few with
     very many purchases do not lengthen the lists of all others.
     """
-    sizes = bought.groupBy("customer_id").agg(F.length(F.bin(F.count(F.lit(1)))).alias("digits"))
-    sizes = materialize(sizes)
-    found = None
-    for (digits,) in sizes.select("digits").distinct().orderBy("digits").collect():  # a row for each power of two
-        best = model.recommendForUserSubset(sizes.where(F.col("digits") == digits).select("customer_id"), 2**digits - 1 + most)
-        found = best if found is None else found.unionByName(best)
-    if found is None:
+    if model is None:
         return bought.select("customer_id", F.lit(0).alias("rank"), "product_id", F.lit(0.0).alias("score"))
-    listed = found.select("customer_id", F.explode("recommendations").alias("r")).select("customer_id", "r.product_id", F.col("r.rating").cast("double").alias("score"))
+    digits = F.length(F.bin(F.count(F.lit(1))))
+    sizes = bought.groupBy(F.col("customer_id").alias("id")).agg((F.pow(F.lit(2), digits) - 1 + most).cast("long").alias("wanted"))
+    listed = best_matches(model.userFactors.join(sizes, "id"), model.itemFactors).toDF("customer_id", "product_id", "score")
     new = listed.join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
