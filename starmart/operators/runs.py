@@ -10,57 +10,10 @@ and the number of runs started before it) is computed on a small per-bucket tabl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def mark_runs(
-    df: DataFrame,
-    key: str,
-    buckets: list[Column],
-    tail: str,
-    values: list[str],
-) -> DataFrame:
-    """Add `run_no` (1, 2, ... per key) and `run_start` to every row.
-
-    Rows are ordered per `key` by the bucket expressions, then `tail`; the bucket
-    expressions must be a prefix of that order (coarser first). A row starts a new
-    run when its `values` differ (null-safe) from the previous row's.
-    """
-    bucket_names = [f"_b{i}" for i in range(len(buckets))]
-    rows = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)]).withColumn(
-        "_v", F.struct(*[F.col(v) for v in values])
-    )
-    part = [key, *bucket_names]
-    w_in = Window.partitionBy(*part).orderBy(tail)
-    rows = rows.withColumn("_prev_in", F.lag("_v").over(w_in)).withColumn(
-        "_first_in", F.row_number().over(w_in) == 1
-    )
-
-    # Per (key, bucket): last value, to hand to the next bucket of the same key.
-    per_bucket = rows.groupBy(*part).agg(F.max_by("_v", F.col(tail)).alias("_last"))
-    w_b = Window.partitionBy(key).orderBy(*bucket_names)
-    per_bucket = per_bucket.select(*part, F.lag("_last").over(w_b).alias("_prev_bucket"))
-
-    rows = rows.join(per_bucket, part)
-    prev = F.when(F.col("_first_in"), F.col("_prev_bucket")).otherwise(F.col("_prev_in"))
-    rows = rows.withColumn("run_start", prev.isNull() | ~F.col("_v").eqNullSafe(prev))
-
-    # Runs started before each bucket, then inside the bucket up to the row.
-    starts = rows.groupBy(*part).agg(F.count_if("run_start").alias("_starts"))
-    starts = starts.select(
-        *part,
-        (F.sum("_starts").over(w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_starts")).alias("_offset"),
-    )
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.join(starts, part).withColumn(
-        "run_no",
-        (F.col("_offset") + F.sum(F.col("run_start").cast("long")).over(w_run)).cast("int"),
-    )
-    return rows.drop("_v", "_prev_in", "_first_in", "_prev_bucket", "_offset", *bucket_names)
-
-
 def runs_history(
     df: DataFrame,
     key: str,
@@ -74,14 +27,45 @@ def runs_history(
 
     Order is (date_col, tail); buckets are the date and blocks of `id_block` tail
     values. valid_from is the date of the run's first row; valid_to is the next run's
-    valid_from, found by an equi-join on (key, run + 1), not a window over the key.
+    valid_from. The rows are shuffled and sorted once: only rows that differ from the one
+    before them in their bucket, and each bucket's first, can begin a run, and whether a
+    bucket's first row does is known from one row per bucket. Rows without a key, date or
+    tail are left out.
     """
-    marked = mark_runs(df, key, [F.col(date_col), F.floor(F.col(tail) / id_block)], tail, values)
-    runs = marked.groupBy(key, "run_no").agg(
-        F.min_by(F.struct(*[F.col(v) for v in values], F.col(date_col).alias("_from")),
-                 F.struct(date_col, tail)).alias("_r"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select(key, F.col("run_no").alias(run_name), *[F.col(f"_r.{v}").alias(v) for v in values],
-             F.col("_r._from").alias("valid_from"), "rows")
-    nxt = runs.select(key, (F.col(run_name) - 1).alias(run_name), F.col("valid_from").alias("valid_to"))
-    return runs.join(nxt, [key, run_name], "left")
+    bucket = [key, "_day", "_block"]
+    rows = df.select(
+        key, F.col(date_col).alias("_day"), F.floor(F.col(tail) / id_block).alias("_block"),
+        F.col(tail).alias("_tail"), F.struct(*values).alias("_v"),
+    ).where(F.col(key).isNotNull() & F.col("_day").isNotNull() & F.col("_block").isNotNull())
+    inside = Window.partitionBy(*bucket).orderBy("_tail")
+    rows = rows.select("*", F.row_number().over(inside).alias("_row"), F.lag("_v").over(inside).alias("_before"))
+    changes = (F.col("_row") > 1) & ~F.col("_v").eqNullSafe(F.col("_before"))
+
+    across = Window.partitionBy(key).orderBy("_day", "_block")
+    so_far = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = rows.groupBy(*bucket).agg(
+        F.min_by("_v", "_row").alias("_first"), F.max_by("_v", "_row").alias("_last"), F.max("_row").alias("_rows"),
+        F.count_if(changes).alias("_changes"), F.min(F.when(changes, F.col("_row"))).alias("_change"),
+    ).withColumn("_previous", F.lag("_last").over(across))
+    opens = F.col("_previous").isNull() | ~F.col("_first").eqNullSafe(F.col("_previous"))
+    buckets = buckets.withColumn("_opens", opens.cast("int")).withColumn("_runs", F.col("_changes") + F.col("_opens")).select(
+        *bucket, "_opens", "_runs",
+        (F.sum("_runs").over(so_far) - F.col("_runs")).alias("_runs_before"),
+        (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_rows_before"),
+        F.when(F.col("_opens") == 1, 1).otherwise(F.col("_change")).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy(key)).alias("_all"),
+    ).where(F.col("_runs") > 0)
+    buckets = buckets.select(
+        *bucket, "_opens", "_runs_before", "_rows_before", F.lead("_day").over(across).alias("_next_day"),
+        F.coalesce(F.lead(F.col("_rows_before") + F.col("_start")).over(across), F.col("_all") + 1).alias("_next_start"),
+    )
+
+    starts = rows.where((F.col("_row") == 1) | changes).select(
+        *bucket, "_v", "_row", F.row_number().over(inside).alias("_nth"), F.lead("_row").over(inside).alias("_next_row")
+    )
+    return starts.join(buckets, bucket).where((F.col("_row") > 1) | (F.col("_opens") == 1)).select(
+        key, (F.col("_runs_before") + F.col("_nth") - 1 + F.col("_opens")).cast("int").alias(run_name),
+        *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_day").alias("valid_from"),
+        (F.coalesce(F.col("_rows_before") + F.col("_next_row"), F.col("_next_start")) - F.col("_rows_before") - F.col("_row")).alias("rows"),
+        F.when(F.col("_next_row").isNotNull(), F.col("_day")).otherwise(F.col("_next_day")).alias("valid_to"),
+    )
