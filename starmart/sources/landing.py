@@ -125,6 +125,7 @@ def _portions(bodies: pa.Array) -> Iterator[tuple[int, list[list[list[str | None
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of files with their records in place of their bodies."""
     for batch in batches:
         for start, records in _portions(batch["body"]):
             names, times = (batch[c].slice(start, len(records)) for c in ("file_name", "arrived_at"))

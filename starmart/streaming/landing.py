@@ -15,8 +15,10 @@ no shuffle. Progress lives in each query's checkpoint folder:
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from starmart.functions.scalar import utc_date
 from starmart.plans.landing_jobs import body_digest
 from starmart.schema import STAGED_COLUMNS
 from starmart.sources.landing import (
+    FILE_SPLIT_SCHEMA,
+    _split_files,
     accepted_file_records,
     rejected_file_rows,
     split_files,
@@ -155,6 +159,10 @@ def read_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- resend filter
 
+# Bodies pass through the state function in pieces of so many characters, since Spark hands
+# Python thousands of rows at a time, however long they are.
+PIECE = 2_000
+
 _KEPT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -162,6 +170,14 @@ _KEPT_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
+_PIECE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("piece", T.StringType()),
+        T.StructField("is_last", T.BooleanType()),
+    ]
+)
 _SEEN_SCHEMA = T.StructType([T.StructField("last_arrival_us", T.LongType())])
 
 
@@ -171,54 +187,90 @@ def _resend_filter(window_us: int):
             state.remove()
             return
         last = state.get[0] if state.exists else None
-        # All copies have one body; only their names and times are held and put in order.
-        body, copies = None, []
+        # All copies have one body, which is held once; their names and times are put in order.
+        pieces, copies = {}, []
         for pdf in frames:
-            body = pdf["body"].iloc[0]
-            copies += zip(pdf["_us"].tolist(), pdf["file_name"], pdf["arrived_at"])
-        keep = []
+            pieces.update(zip(pdf["place"].tolist(), pdf["piece"]))
+            first = pdf[pdf["place"] == 0]
+            copies += zip(first["_us"].tolist(), first["file_name"], first["arrived_at"])
+        body = [pieces[i] for i in range(len(pieces))]
         for now, name, arrived in sorted(copies, key=lambda c: c[:2]):
             if last is None or now - last > window_us:
-                keep.append((name, arrived, body))
+                yield pd.DataFrame({
+                    "file_name": name, "arrived_at": arrived, "piece": body, "is_last": [False] * (len(body) - 1) + [True],
+                })
             last = now
-        if keep:
-            yield pd.DataFrame(keep, columns=["file_name", "arrived_at", "body"])
         state.update((last,))
         state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
 
     return step
 
 
-def resend_filtered(
-    stream: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS, watermark: str = "1 hour"
-) -> DataFrame:
-    """The stream without files whose body repeats, within the window, the previous copy.
-
-    State holds one arrival time per body fingerprint and expires once the watermark
-    passes that time plus the window, since no later copy can then be skipped. Files
-    must arrive in order of arrival time, up to the watermark delay.
-    """
+def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole files from their pieces, which follow each other in order."""
+    held = []
+    for batch in batches:
+        files = []
+        for name, arrived, piece, is_last in zip(batch["file_name"], batch["arrived_at"], batch["piece"].to_pylist(), batch["is_last"].to_pylist()):
+            held.append(piece)
+            if is_last:
+                files.append((name.as_py(), arrived, None if piece is None else "".join(held)))
+                held = []
+        if files:
+            names, times, bodies = zip(*files)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(times, batch["arrived_at"].type), pa.array(bodies, pa.string())],
+                names=_KEPT_SCHEMA.names,
+            )
+
+
+def _kept_pieces(stream: DataFrame, window_seconds: int, watermark: str) -> DataFrame:
+    """The pieces of all files that are not skipped, each file's in one run of rows."""
+    # An empty or missing body is one piece.
+    pieces = F.when(F.length("body") > 0, F.regexp_extract_all("body", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
     keyed = (
         stream.withColumn("_digest", body_digest())
         .withColumn("_us", F.unix_micros("arrived_at"))
         .withWatermark("arrived_at", watermark)
+        .select("_digest", "_us", "file_name", "arrived_at", F.posexplode(F.coalesce(pieces, F.array("body"))).alias("place", "piece"))
     )
     return keyed.groupBy("_digest").applyInPandasWithState(
         _resend_filter(window_seconds * 1_000_000),
-        _KEPT_SCHEMA,
+        _PIECE_SCHEMA,
         _SEEN_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
 
 
+def resend_filtered(
+    stream: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS, watermark: str = "1 hour"
+) -> DataFrame:
+    """The stream without files whose body repeats, within the window, the previous copy.
+
+    State holds one arrival time per body fingerprint and expires once the watermark
+    passes that time plus the window, since no later copy can then be skipped. Files
+    must arrive in order of arrival time, up to the watermark delay.
+    """
+    return _kept_pieces(stream, window_seconds, watermark).mapInArrow(_join_pieces, _KEPT_SCHEMA)
+
+
+def resend_filtered_records(
+    stream: DataFrame, window_seconds: int = RESEND_WINDOW_SECONDS, watermark: str = "1 hour"
+) -> DataFrame:
+    """`split_files` of the files that `resend_filtered` keeps, in one Python worker instead of two."""
+    return _kept_pieces(stream, window_seconds, watermark).mapInArrow(
+        lambda batches: _split_files(_join_pieces(batches)), FILE_SPLIT_SCHEMA
+    )
+
+
 def start_resend_filtered_ingest(
     stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
     window_seconds: int = RESEND_WINDOW_SECONDS,
 ) -> StreamingQuery:
     """Ingest accepted records of files that are not recent re-deliveries, exactly once."""
-    kept = resend_filtered(stream, window_seconds)
-    rows = accepted_file_records(type_files(split_files(kept))).select(
+    kept = resend_filtered_records(stream, window_seconds)
+    rows = accepted_file_records(type_files(kept)).select(
         "file_name", "record_no", "id_csv", *STAGED_COLUMNS
     )
     return _run(

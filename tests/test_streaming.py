@@ -109,3 +109,28 @@ def test_resends_are_judged_in_order_of_arrival(spark, workdir):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert {r.file_name for r in S.read_sink(spark, f"{workdir}/out").collect()} == {"early.csv"}
+
+
+def test_long_bodies_reach_the_resend_filter_in_pieces(spark, workdir, monkeypatch):
+    # Made-up deliveries: long bodies with line ends and letters outside the basic plane, an empty one, and a copy.
+    t0 = dt.datetime(2024, 3, 10)
+    rows = [(f"{i}.csv", t0 + dt.timedelta(hours=i), f"{i},\U0001f408\r\n" * 3000 * i) for i in range(3)]
+    rows.append(("copy.csv", t0 + dt.timedelta(hours=5), rows[2][2]))
+    spark.createDataFrame(rows, S.LANDING_SCHEMA).coalesce(1).write.parquet(f"{workdir}/inbox")
+    build, most = S._resend_filter, S.PIECE
+
+    def watched(window_us):
+        step = build(window_us)
+
+        def short(frames):
+            for pdf in frames:
+                assert pdf["piece"].str.len().max() <= most
+                yield pdf
+
+        return lambda key, frames, state: step(key, short(frames), state)
+
+    monkeypatch.setattr(S, "_resend_filter", watched)
+    kept = S.resend_filtered(S.landing_stream(spark, f"{workdir}/inbox"))
+    kept.writeStream.format("parquet").option("path", f"{workdir}/out").option("checkpointLocation", f"{workdir}/ck") \
+        .trigger(availableNow=True).start().awaitTermination()
+    assert sorted(map(tuple, S.read_sink(spark, f"{workdir}/out").collect())) == sorted(rows[:3])
