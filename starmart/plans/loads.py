@@ -69,7 +69,7 @@ def quarantine(change: Change, landing: DataFrame, parsed: ParsedLanding) -> Non
     # Few files are rejected; their names are joined with the bodies, not the other way round.
     found = lookup(landing.select("file_name", "body"), rejected, ["file_name"], "inner")
     change.append(QUARANTINE, found.select(
-        "file_name", "arrived_at", "record_no", "reason", record_text("body", "record_no").alias("record_text"), "body",
+        "file_name", "arrived_at", "record_no", "reason", record_text(F.col("body"), F.col("record_no")).alias("record_text"), "body",
     ))
 
 

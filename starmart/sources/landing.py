@@ -1,12 +1,14 @@
 """Landing CSV files: split each delivered file into records, type them, accept or reject.
 
-A landing row holds one whole CSV file (`file_name`, `arrived_at`, `body`). Files are
-split into records inside the tasks that read them (`mapInArrow`, one pass per file,
-no shuffle), because a record may span lines and Spark's CSV reader cannot be pointed
-at a string column. A file stays one row, its records an array: typing and validation
-are Spark higher-order functions over that array, so they run in the JVM, and a file
-is accepted (every record has all fields and every value parses) or rejected with its
-first bad record without any grouping. The same plan works on a stream.
+A landing row holds one whole CSV file (`file_name`, `arrived_at`, `body`). A record may
+span lines and Spark's CSV reader cannot be pointed at a string column, so records and
+fields are cut out by Spark's regular expressions, in the tasks that read the files: no
+shuffle, and no Python workers whose memory would grow with the files. A file stays one
+row, its records an array: typing and validation are higher-order functions over that
+array, and a file is accepted (every record has all fields and every value parses) or
+rejected with its first bad record without any grouping. The same plan works on a stream.
+
+`split_records` is the same splitter for text that is in a Python worker already.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,13 +39,23 @@ _QUOTED_WITH_REST = re.compile(r'"((?:[^"]|"")*+)"((?:[^,\r\n]|\r(?!\n))*)(?=,|\
 
 _SEPARATOR = re.compile(r",|\r\n|\n|\Z")
 
+# The same rules for Spark, one field at a time: a quoted field with any text up to the next
+# separator; a quote that is never closed, with all text after it; or a run without a quote
+# in front. Nothing matched is given back, so long fields need no stack.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE = r'(?:[^"]++|"")*+'
+_ANY_FIELD = rf'(?>"{_INSIDE}"{_PLAIN}|"[\s\S]*+|{_PLAIN})'
+_RECORD = rf"(?!\z)((?:{_ANY_FIELD},)*+{_ANY_FIELD})(?:\r\n|\n|\z)"
+# What stands inside the quotes of a field, and behind them.
+_QUOTED_PARTS = rf'\A"({_INSIDE})"?([\s\S]*+)'
+
 # Characters of file text that a task splits before it passes the records on.
 TEXT_AT_ONCE = 2_000_000
 RECORDS = pa.list_(pa.list_(pa.string()))
 
 
-def placed_records(body: str) -> Iterator[tuple[int, int, list[str | None]]]:
-    """The records of CSV text with their places: start, end and fields, header included.
+def split_records(body: str) -> list[list[str | None]]:
+    """The records of CSV text as lists of fields; the header line is included.
 
     A record ends before the LF or CRLF behind it. An unquoted empty field is None and a
     quoted empty field is ''. A quote that is never closed makes the rest of the text one
@@ -52,8 +63,9 @@ def placed_records(body: str) -> Iterator[tuple[int, int, list[str | None]]]:
     to the next separator. A stray quote inside an unquoted field is kept as text up to
     the next separator.
     """
+    records: list[list[str | None]] = []
     fields: list[str | None] = []
-    start, pos, n = 0, 0, len(body)
+    pos, n = 0, len(body)
     while pos < n:
         m = _FIELD.match(body, pos)
         if m is not None:
@@ -74,15 +86,31 @@ def placed_records(body: str) -> Iterator[tuple[int, int, list[str | None]]]:
             term = _SEPARATOR.match(body, stop)[0]
         pos = stop + len(term)
         if term != ",":
-            yield start, stop, fields
-            start, fields = pos, []
+            records.append(fields)
+            fields = []
         elif pos == n:
-            yield start, n, [*fields, None]
+            records.append([*fields, None])
+    return records
 
 
-def split_records(body: str) -> list[list[str | None]]:
-    """The records of CSV text as lists of fields; the header line is included."""
-    return [fields for _, _, fields in placed_records(body)]
+def record_texts(body: Column) -> Column:
+    """The records of CSV text as they stand there, header included; no text has none."""
+    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_RECORD), F.lit(1))
+
+
+def _field_value(raw: Column) -> Column:
+    """A field without its quotes; null if nothing stands there."""
+    inside, rest = (F.regexp_extract(raw, _QUOTED_PARTS, i) for i in (1, 2))
+    return F.when(raw == "", None).when(~raw.startswith('"'), raw).otherwise(
+        F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+    )
+
+
+def record_fields(text: Column) -> Column:
+    """The fields of one record's text, by the rules of `split_records`."""
+    # With a comma before every field, none is an empty match.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_ANY_FIELD})"), F.lit(1))
+    return F.transform(raw, _field_value)
 
 
 _REASON = {"int": "bad_integer", "decimal": "bad_decimal", "date": "bad_date"}
@@ -138,9 +166,8 @@ def split_files(landing: DataFrame) -> DataFrame:
     Keeping a file in one row lets the acceptance of the whole file be decided inside
     that row, with no grouping, which also works on a stream.
     """
-    return landing.select("file_name", "arrived_at", "body").mapInArrow(
-        _split_files, FILE_SPLIT_SCHEMA
-    )
+    records = F.filter(record_texts(F.col("body")), lambda _, i: i > 0)
+    return landing.select("file_name", "arrived_at", F.transform(records, record_fields).alias("records"))
 
 
 def _typed_record(fields: Column, index: Column) -> Column:
@@ -160,9 +187,10 @@ def _typed_record(fields: Column, index: Column) -> Column:
 
 def type_files(files: DataFrame) -> DataFrame:
     """Per file: typed records, whether all parse, and the first bad record and reason."""
+    # Out of a generator, the records are made once; else filters on them would make them again.
     typed = files.select(
         "file_name", "arrived_at",
-        F.transform("records", lambda r, i: _typed_record(r, i)).alias("typed"),
+        F.explode(F.array(F.transform("records", lambda r, i: _typed_record(r, i)))).alias("typed"),
     )
     bad = F.filter("typed", lambda r: r["reason"].isNotNull())
     return typed.select(
@@ -189,17 +217,12 @@ def rejected_file_rows(typed_files: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf(T.StringType())
-def record_text(body: pa.Array, record_no: pa.Array) -> pa.Array:
+def record_text(body: Column, record_no: Column) -> Column:
     """The text of a record, numbered from 1 after the header, exactly as it stands in the body."""
-    def cut(text: str, number: int) -> str | None:
-        place = next(islice(placed_records(text), number, None), None)
-        return None if place is None else text[place[0]:place[1]]
-
-    return pa.array((cut(b.as_py(), n.as_py()) for b, n in zip(body, record_no)), pa.string())
+    return F.get(record_texts(body), record_no)
 
 
-# The splitter runs in Python workers; ship it by value so executors need no install.
+# The resend filter splits in Python workers; ship it by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LANDING_OUTPUT_COLUMNS = ["file_name", "record_no", "id_csv"] + [n for n, _ in STAGED_FIELDS]

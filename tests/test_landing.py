@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import decimal
 import io
+import itertools
 import re
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ import pytest
 
 from starmart import queries as Q
 from starmart.schema import STAGED_FIELDS
-from starmart.sources.landing import _split_files, split_records
+from pyspark.sql import functions as F
+from starmart.sources.landing import _split_files, record_text, split_files, split_records
 from pyspark.sql import types as T
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -151,3 +153,23 @@ def test_large_batches_of_files_leave_in_portions():
     parts = list(_split_files(iter([batch])))
     assert [p["file_name"].to_pylist() for p in parts] == [["a", "b", "c"], ["d"]]
     assert [len(r) for p in parts for r in p["records"]] == [200_000, 0, 200_000, 200_000]
+
+
+def test_files_are_split_without_python_workers_by_the_same_rules(spark):
+    # Made-up CSV text: all short runs of quotes, separators and letters, and some very long fields.
+    signs = ['"', ",", "\n", "\r", "a", '""', "\r\n", "\u00e9 "]
+    bodies = ["".join(p) for n in range(5) for p in itertools.product(signs, repeat=n)]
+    bodies += [None, "h\n" + "," * 100_000, 'h\n"' + 'a""' * 100_000, 'h\n"' + "x,\n" * 100_000, "h\n" + "\r" * 100_000]
+    landing = spark.createDataFrame(enumerate(bodies), "file_name string, body string").withColumn("arrived_at", F.current_timestamp())
+    files = split_files(landing)
+    plan = files._jdf.queryExecution().optimizedPlan().toString()
+    assert "Python" not in plan and "InArrow" not in plan
+    got = {int(r.file_name): r.records for r in files.collect()}
+    assert got == {i: split_records(body or "")[1:] for i, body in enumerate(bodies)}
+
+
+def test_the_text_of_a_record_is_cut_out_as_it_stands(spark):
+    # Made-up CSV text.
+    body = 'h\r\n1,"a ""b"",\r\nc" \r\n\n2,"open\n'
+    texts = spark.createDataFrame([(body, n) for n in (1, 2, 3, 4, None)], "body string, n int").select(record_text(F.col("body"), F.col("n")))
+    assert [r[0] for r in texts.collect()] == ['1,"a ""b"",\r\nc" ', "", '2,"open\n', None, None]
