@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.scalar import utc_date
-from starmart.session import materialize
+from starmart.session import stored
 from starmart.sources.landing import (
     LANDING_OUTPUT_COLUMNS,
-    accepted_file_records,
-    rejected_file_rows,
+    file_and_record_rows,
     split_files,
     type_files,
 )
@@ -20,36 +19,41 @@ from starmart.sources.landing import (
 
 @dataclass
 class ParsedLanding:
-    """Parsed landing files: one row per file with its typed records and verdict."""
+    """Parsed landing files: the rows of `file_and_record_rows`."""
 
-    files: DataFrame
+    rows: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """Every file and whether it was accepted."""
+        first = F.col("record_no").isNull() | (F.col("record_no") == 1)
+        return self.rows.where(first).select("file_name", "arrived_at", "accepted")
 
     @property
     def accepted(self) -> DataFrame:
         """Records of accepted files, one row each, with arrived_at."""
-        return accepted_file_records(self.files)
+        return self.rows.where(F.col("record_no").isNotNull()).drop("accepted", "bad_record_no", "reason")
 
     @property
     def rejected(self) -> DataFrame:
         """Rejected files with the first bad record and its reason."""
-        return rejected_file_rows(self.files)
+        return self.rows.where(~F.col("accepted")).select(
+            "file_name", "arrived_at", F.col("bad_record_no").alias("record_no"), "reason"
+        )
 
 
 def parse_landing(landing: DataFrame, checkpoint: bool = True) -> ParsedLanding:
     """Split and type every landing file once, accepting or rejecting each.
 
-    Each file stays one row, so accepting or rejecting it needs no grouping and no
-    join. A table read as fewer partitions than the cluster has cores is spread out
-    first, so that splitting is not left to a handful of tasks. With `checkpoint`, the
-    typed files are stored in the checkpoint folder, so the Python splitting runs
-    once even though rejects, counts and accepted rows all read them.
+    Each file stays one row until then, so accepting or rejecting it needs no grouping and
+    no join. Files are spread over the cluster first: a table's few large row groups, or one
+    month of them, would leave the splitting to a handful of tasks. With `checkpoint`, the
+    rows are stored by the checkpoint folder, so files are split once even though rejects,
+    counts and accepted rows all read them.
     """
-    files = landing.select("file_name", "arrived_at", "body")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_name")
-    typed = type_files(split_files(files))
-    return ParsedLanding(materialize(typed) if checkpoint else typed)
+    files = landing.select("file_name", "arrived_at", "body").repartition("file_name")
+    rows = file_and_record_rows(type_files(split_files(files)))
+    return ParsedLanding(stored(rows, "landing") if checkpoint else rows)
 
 
 def landing_ingest(parsed: ParsedLanding) -> DataFrame:

@@ -209,6 +209,19 @@ def accepted_file_records(typed_files: DataFrame) -> DataFrame:
     return rows.select("file_name", "arrived_at", *[F.col(f"r.{n}").alias(n) for n in fields])
 
 
+def file_and_record_rows(typed_files: DataFrame) -> DataFrame:
+    """One row per record of accepted files; a file without any, or rejected, has one row too.
+
+    `bad_record_no` and `reason` tell the first bad record of a rejected file.
+    """
+    rows = typed_files.select(
+        "file_name", "arrived_at", "accepted", F.col("first_bad.record_no").alias("bad_record_no"),
+        F.col("first_bad.reason").alias("reason"), F.explode_outer(F.when(F.col("accepted"), F.col("typed"))).alias("r"),
+    )
+    fields = ["record_no", "id_csv"] + [n for n, _ in STAGED_FIELDS]
+    return rows.select(*rows.columns[:-1], *[F.col(f"r.{n}").alias(n) for n in fields])
+
+
 def rejected_file_rows(typed_files: DataFrame) -> DataFrame:
     """Rejected files with their first bad record and its reason."""
     return typed_files.where(~F.col("accepted")).select(

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from starmart import queries as Q
+from starmart.plans.landing_jobs import parse_landing
 from starmart.schema import STAGED_FIELDS
 from pyspark.sql import functions as F
 from starmart.sources.landing import _split_files, record_text, split_files, split_records
@@ -173,3 +174,27 @@ def test_the_text_of_a_record_is_cut_out_as_it_stands(spark):
     body = 'h\r\n1,"a ""b"",\r\nc" \r\n\n2,"open\n'
     texts = spark.createDataFrame([(body, n) for n in (1, 2, 3, 4, None)], "body string, n int").select(record_text(F.col("body"), F.col("n")))
     assert [r[0] for r in texts.collect()] == ['1,"a ""b"",\r\nc" ', "", '2,"open\n', None, None]
+
+
+def test_parsed_files_keep_one_row_each_beside_their_records(spark):
+    # Made-up files: two without any record, one of them listed twice, and one rejected.
+    bodies = {"none.csv": None, "head.csv": "h\n", "bad.csv": "h\n" + "," * 49 + "\n1,2\n", "good.csv": "h\n" + ("," * 49 + "\n") * 3}
+    names = [*bodies, "head.csv"]
+    landing = spark.createDataFrame([(n, dt.datetime(2024, 1, 2), bodies[n]) for n in names], "file_name string, arrived_at timestamp, body string")
+    for checkpoint in (True, False):
+        parsed = parse_landing(landing, checkpoint)
+        assert sorted((r.file_name, r.accepted) for r in parsed.files.collect()) == [
+            ("bad.csv", False), ("good.csv", True), ("head.csv", True), ("head.csv", True), ("none.csv", True)]
+        assert sorted((r.file_name, r.record_no) for r in parsed.accepted.collect()) == [("good.csv", n) for n in (1, 2, 3)]
+        assert [(r.file_name, r.record_no, r.reason) for r in parsed.rejected.collect()] == [("bad.csv", 2, "field_count")]
+
+
+def test_files_that_lie_in_one_row_group_are_split_by_all_tasks(spark):
+    # Made-up files in a table that is read as many partitions, all but one of them empty.
+    landing = spark.range(100).select(F.col("id").cast("string").alias("file_name"), F.current_timestamp().alias("arrived_at"), F.lit("h\n").alias("body"))
+    rows = parse_landing(landing.repartition(16, F.lit(1)), checkpoint=False).rows
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
