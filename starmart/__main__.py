@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         out = P.build_reports(P.read_star(warehouse), warehouse)
     elif args.job == "staged_append":
         L.staged_append(warehouse, staged, landing)
-        out = spark.createDataFrame([("staged_sales", warehouse.rows()["staged_sales"])], "table_name string, row_count bigint")
+        out = P.row_counts(spark, {"staged_sales": warehouse.rows()["staged_sales"]}, "table_name")
     else:
         out = P.csv_to_reports(staged, landing, warehouse)
     out.show(truncate=False)

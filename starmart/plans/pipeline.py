@@ -29,8 +29,10 @@ DIMENSION_KEYS = {
 }
 
 
-def _counts(spark: SparkSession, counts: dict[str, int], name_col: str) -> DataFrame:
-    return spark.createDataFrame(list(counts.items()), f"{name_col} string, row_count bigint")
+def row_counts(spark: SparkSession, counts: dict[str, int], name_col: str) -> DataFrame:
+    """One row per table. Rows given as a list would start a Python worker on every core."""
+    rows = [F.struct(F.lit(name).alias(name_col), F.lit(n).cast("bigint").alias("row_count")) for name, n in counts.items()]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------- star
@@ -70,7 +72,7 @@ def build_star(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     change = warehouse.change()
     _store_star(change, staged)
     change.commit_derived("the star", fingerprint(staged))
-    return _counts(staged.sparkSession, {n: change.rows(n) for n in STAR_TABLES}, "table_name")
+    return row_counts(staged.sparkSession, {n: change.rows(n) for n in STAR_TABLES}, "table_name")
 
 
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -102,7 +104,7 @@ def build_reports(star: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame
     change = warehouse.change()
     _store_reports(change, star)
     change.commit_derived("the reports")
-    return _counts(warehouse.spark, {n: change.rows(n) for n in R.REPORT_NAMES}, "report_name")
+    return row_counts(warehouse.spark, {n: change.rows(n) for n in R.REPORT_NAMES}, "report_name")
 
 
 # ---------------------------------------------------------------- everything
@@ -129,4 +131,4 @@ def csv_to_reports(staged: DataFrame, landing: DataFrame, warehouse: Warehouse)
             store(change, change.read(STAGED).select(*STAGED_NAMES) if source == STAGED else read_star(warehouse))
             change.notes[f"{source} behind {last}"] = now
             change.commit()
-    return _counts(warehouse.spark, {n: change.rows(n) for n in [STAGED, *STAR_TABLES, *R.REPORT_NAMES]}, "table_name")
+    return row_counts(warehouse.spark, {n: change.rows(n) for n in [STAGED, *STAR_TABLES, *R.REPORT_NAMES]}, "table_name")

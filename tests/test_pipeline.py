@@ -148,3 +148,10 @@ def test_fact_rows_bear_the_ids_of_the_load(spark, tiny, workdir):
     again = {(r.file_name, r.record_no): r.sale_id for r in L.append_facts(parts, st, land, *dims).collect()}
     assert first.items() <= again.items() and len(set(again.values())) == len(again)
     assert set(again.values()) == {r.id for r in parts.read(L.STAGED).where("file_name IS NOT NULL").collect()}
+
+
+def test_counts_of_tables_need_no_python_worker(spark):
+    counts = P.row_counts(spark, {"b": 2**40, "a": 0}, "table_name")
+    assert "PythonRDD" not in counts._jdf.queryExecution().toRdd().toDebugString()
+    assert counts.dtypes == [("table_name", "string"), ("row_count", "bigint")]
+    assert [tuple(r) for r in counts.collect()] == [("b", 2**40), ("a", 0)]
