@@ -155,3 +155,13 @@ def test_counts_of_tables_need_no_python_worker(spark):
     assert "PythonRDD" not in counts._jdf.queryExecution().toRdd().toDebugString()
     assert counts.dtypes == [("table_name", "string"), ("row_count", "bigint")]
     assert [tuple(r) for r in counts.collect()] == [("b", 2**40), ("a", 0)]
+
+
+def test_an_empty_stored_table_is_read_without_python_workers(spark, wh):
+    change = wh.change()
+    change.replace("empty", spark.sql("SELECT 1 AS n, array(struct('a' AS s)) AS l, 1.5BD AS d, current_timestamp() AS t").limit(0))
+    change.commit()
+    table = wh.read("empty")
+    assert "PythonRDD" not in table._jdf.queryExecution().toRdd().toDebugString()
+    assert table.dtypes == [("n", "int"), ("l", "array<struct<s:string>>"), ("d", "decimal(2,1)"), ("t", "timestamp")]
+    assert table.collect() == []
